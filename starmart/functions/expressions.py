@@ -94,3 +94,21 @@ def month_start(d: str | Column) -> Column:
 
 def event_date(ts: str | Column) -> Column:
     return col(ts).cast("date")
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-free timestamp, with no zone applied."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), col(ts))
+
+
+def ntz_to_instant(ts: str | Column) -> Column:
+    """The zone-free clock reading as a UTC instant (for APIs that need TIMESTAMP, e.g. watermarks)."""
+    return F.timestamp_micros(ntz_micros(ts))
+
+
+def instant_to_ntz(ts: str | Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(ts)), F.expr(_EPOCH_NTZ))

@@ -206,3 +206,24 @@ def active_base_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
     subs = f.subscribers.filter(F.col("subscriber_id").isNotNull() & (F.col("subscriber_id") != ""))
     return (marts.active_base(subs, months).filter("active > 0")
             .select("month_start", F.col("active").alias("active_subscribers")))
+
+
+def arpu_by_region_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return marts.arpu_by_region_monthly(warehouse(spark, feed_dir))
+
+
+def arpu_month_over_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return marts.arpu_month_over_month(marts.kpi_monthly(warehouse(spark, feed_dir)))
+
+
+def network_traffic_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return marts.network_traffic_rollup(warehouse(spark, feed_dir))
+
+
+def feed_csv_round_trip(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write all twelve feeds as CSV folders, read them back typed, and count differences."""
+    from starmart.schemas import ALL_FEEDS
+    from starmart.session import new_run_dir
+    from starmart.sources.csv import csv_round_trip
+    f = Feeds(spark, feed_dir)
+    return csv_round_trip(spark, {n: f[n] for n in ALL_FEEDS}, ALL_FEEDS, new_run_dir(spark, "csv_round_trip"))

@@ -97,3 +97,17 @@ def apply_defaults(df: DataFrame, decl: Table) -> DataFrame:
     missing = {c.name: F.lit(decl.defaults[c.name]).cast(c.dtype)
                for c in decl.columns if c.name not in df.columns and c.name in decl.defaults}
     return df.withColumns(missing) if missing else df
+
+
+def catalogue_flags(tariffs: DataFrame, services: DataFrame) -> DataFrame:
+    """(catalogue, code, flag) of every catalogue row, with declared defaults filling an absent flag.
+
+    ``tariffs`` may lack ``is_active`` (default true) and ``services`` may lack
+    ``is_recurring`` (default false); a present column keeps its values, NULLs included.
+    """
+    t = apply_defaults(tariffs, WAREHOUSE["dim_tariff"])
+    s = apply_defaults(services, WAREHOUSE["dim_service"])
+    return (t.select(F.lit("tariffs").alias("catalogue"), F.col("tariff_code").alias("code"),
+                     F.col("is_active").alias("flag"))
+            .unionByName(s.select(F.lit("services").alias("catalogue"), F.col("service_code").alias("code"),
+                                  F.col("is_recurring").alias("flag"))))

@@ -188,3 +188,50 @@ def mart_view_counts(wh: Warehouse) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def arpu_by_region_monthly(wh: Warehouse) -> DataFrame:
+    """Monthly usage revenue, distinct subscribers and ARPU by the subscriber's country and region."""
+    fu = wh["fact_usage"]
+    d = wh["dim_date"].select("date_key", "year", "month")
+    per_sub = (fu.select("date_key", "subscriber_key", "revenue_amount")
+               .join(bounded_broadcast(d), "date_key")
+               .groupBy("year", "month", "subscriber_key").agg(F.sum("revenue_amount").alias("revenue")))
+    geo = wh["dim_geo"].select("geo_key", "country", "region")
+    subs = wh["dim_subscriber"].select("subscriber_key", "geo_key").join(bounded_broadcast(geo), "geo_key", "left")
+    g = (per_sub.join(subs, "subscriber_key")
+         .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+                  "country", "region")
+         .agg(F.count(F.lit(1)).alias("active_subscribers"),
+              F.sum("revenue").cast("decimal(28,4)").alias("revenue")))
+    return g.withColumn("arpu", div_round(F.col("revenue"), as_decimal_int("active_subscribers"), 4)
+                        .cast("decimal(28,4)"))
+
+
+def arpu_month_over_month(kpi: DataFrame) -> DataFrame:
+    """ARPU change from the previous calendar month per tariff name and segment of the KPI mart."""
+    prev = kpi.select(
+        F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year")).cast("smallint").alias("year"),
+        F.when(F.col("month") == 12, F.lit(1)).otherwise(F.col("month") + 1).cast("smallint").alias("month"),
+        "tariff_name", "segment", F.col("arpu").alias("prev_arpu"))
+    j = kpi.select("year", "month", "tariff_name", "segment", "arpu").join(
+        prev, ["year", "month", "tariff_name", "segment"], "left")
+    change = F.when(F.col("prev_arpu").isNotNull() & (F.col("prev_arpu") != 0),
+                    F.round(F.lit(100).cast("decimal(3,0)") * (F.col("arpu") - F.col("prev_arpu"))
+                            / F.col("prev_arpu"), 2))
+    return j.withColumn("change_pct", change.cast("decimal(38,2)"))
+
+
+def network_traffic_rollup(wh: Warehouse) -> DataFrame:
+    """Monthly traffic by technology and region with technology, month and grand subtotals."""
+    from starmart.operators.analytics import network_traffic_rollup as rollup
+    fk = wh["fact_network_kpi"]
+    per_cell = (fk.groupBy("month_key", "cell_key")
+                .agg(F.sum("traffic_mb").alias("traffic_mb"), F.count(F.lit(1)).alias("readings")))
+    cells = wh["dim_cell_site"].select("cell_key", "technology", "geo_key")
+    geo = wh["dim_geo"].select("geo_key", "region")
+    enriched = (per_cell.join(bounded_broadcast(cells), "cell_key")
+                .join(bounded_broadcast(geo), "geo_key", "left")
+                .select(F.make_date((F.col("month_key") / 100).cast("int"), F.col("month_key") % 100, F.lit(1))
+                        .alias("month_start"), "technology", "region", "traffic_mb", "readings"))
+    return rollup(enriched)
