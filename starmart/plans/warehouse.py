@@ -90,8 +90,13 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def _write_fact(df: DataFrame, path: str, entity_key: str) -> DataFrame:
-    """Month-partitioned, date-clustered fact files."""
-    (df.repartitionByRange("date_key", entity_key)
+    """Month-partitioned, date-sorted fact files.
+
+    The rebalance hint groups rows by month_key so each writer task produces
+    files for few months, while adaptive execution splits oversized months
+    into evenly sized tasks and merges small ones; no sampling pass is needed.
+    """
+    (df.hint("rebalance", "month_key")
        .sortWithinPartitions("month_key", "date_key", entity_key)
        .write.mode("error").partitionBy("month_key").parquet(path))
     return df.sparkSession.read.parquet(path)
@@ -114,6 +119,8 @@ def stage_feeds(feeds: Feeds, stage_dir: str | None = None) -> dict[str, DataFra
 
 
 def build_dimensions(staged: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Write the eight dimensions. Repeated business keys are caught by the
+    uniqueness check that gates publishing, so they are not checked twice here."""
     bounds = dims.date_bounds(staged["usage_events"], staged["billing"], staged["payments"],
                               staged["network_kpi"], staged["subscribers"])
     d = {"dim_date": _write(dims.dim_date(bounds), f"{out}/dim_date"),
@@ -121,11 +128,12 @@ def build_dimensions(staged: dict[str, DataFrame], out: str) -> dict[str, DataFr
                                           staged["network_kpi"]), f"{out}/dim_time")}
     geo = _write(dims.dim_geo(staged["subscribers"], staged["cell_sites"]), f"{out}/dim_geo")
     d["dim_geo"] = geo
-    d["dim_subscriber"] = _write(dims.dim_subscriber(staged["subscribers"], geo), f"{out}/dim_subscriber")
-    d["dim_tariff"] = _write(dims.dim_tariff(staged["tariffs"]), f"{out}/dim_tariff")
-    d["dim_service"] = _write(dims.dim_service(staged["services"]), f"{out}/dim_service")
-    d["dim_channel"] = _write(dims.dim_channel(staged["channels"]), f"{out}/dim_channel")
-    d["dim_cell_site"] = _write(dims.dim_cell_site(staged["cell_sites"], geo), f"{out}/dim_cell_site")
+    d["dim_subscriber"] = _write(dims.dim_subscriber(staged["subscribers"], geo, check=False),
+                                 f"{out}/dim_subscriber")
+    d["dim_tariff"] = _write(dims.dim_tariff(staged["tariffs"], check=False), f"{out}/dim_tariff")
+    d["dim_service"] = _write(dims.dim_service(staged["services"], check=False), f"{out}/dim_service")
+    d["dim_channel"] = _write(dims.dim_channel(staged["channels"], check=False), f"{out}/dim_channel")
+    d["dim_cell_site"] = _write(dims.dim_cell_site(staged["cell_sites"], geo, check=False), f"{out}/dim_cell_site")
     return d
 
 
