@@ -51,40 +51,27 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(child_table, column_name, parent_table, orphan_count) for the declared references.
 
-    Parents small enough to broadcast are all checked in one pass over their
-    child: a chain of broadcast left joins and a single aggregation. A parent
-    too large to broadcast is checked with an anti join after reducing the
-    child to (key, rows), so the shuffle moves distinct keys, not child rows.
-    A NULL key passes.
+    A parent small enough to broadcast is checked with a map-side anti join
+    straight over the child's key column. A larger parent is checked after
+    reducing the child to (key, rows), so the shuffle moves distinct keys,
+    not child rows. A NULL key passes.
     """
     parts = []
-    by_child: dict[str, list[tuple[str, str, str]]] = {}
     for child, col, parent, pcol in FOREIGN_KEYS:
-        by_child.setdefault(child, []).append((col, parent, pcol))
-    for child, refs in by_child.items():
-        df = tables[child].select(*{c for c, _, _ in refs})
-        small, large = [], []
-        for i, (col, parent, pcol) in enumerate(refs):
-            par = tables[parent].select(F.col(pcol).alias(f"_k{i}")).distinct()
-            b = bounded_broadcast(par)
-            (small if b is not par else large).append((i, col, parent, b))
-        for i, col, parent, b in small:
-            df = df.join(b.withColumn(f"_hit{i}", F.lit(True)), F.col(col) == F.col(f"_k{i}"), "left")
-        if small:
-            agg = df.agg(*[F.count_if(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"o{i}")
-                           for i, col, _, _ in small])
-            stack = ", ".join(f"'{col}', '{parent}', o{i}" for i, col, parent, _ in small)
-            parts.append(agg.selectExpr(f"'{child}' AS child_table",
-                                        f"stack({len(small)}, {stack}) AS (column_name, parent_table, orphan_count)"))
-        for i, col, parent, par in large:
-            keys = (tables[child].filter(F.col(col).isNotNull())
-                    .groupBy(F.col(col).alias(f"_k{i}")).agg(F.count(F.lit(1)).alias("_n")))
-            orphans = keys.join(par, f"_k{i}", "left_anti")
-            parts.append(orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_count"))
-                         .select(F.lit(child).alias("child_table"), F.lit(col).alias("column_name"),
-                                 F.lit(parent).alias("parent_table"), "orphan_count"))
-    return _union(parts).select("child_table", "column_name", "parent_table",
-                                F.col("orphan_count").cast("long").alias("orphan_count"))
+        par = tables[parent].select(F.col(pcol).alias("_k"))
+        small = bounded_broadcast(par)
+        keys = tables[child].filter(F.col(col).isNotNull())
+        if small is not par:
+            orphans = keys.select(F.col(col).alias("_k")).join(small, "_k", "left_anti")
+            count = orphans.agg(F.count(F.lit(1)).alias("orphan_count"))
+        else:
+            grouped = keys.groupBy(F.col(col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+            count = (grouped.join(par, "_k", "left_anti")
+                     .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_count")))
+        parts.append(count.select(F.lit(child).alias("child_table"), F.lit(col).alias("column_name"),
+                                  F.lit(parent).alias("parent_table"),
+                                  F.col("orphan_count").cast("long").alias("orphan_count")))
+    return _union(parts)
 
 
 def _bound_violation(c: str, dtype: T.DataType, max_len: int | None):

@@ -11,6 +11,7 @@ date within it so date filters prune folders and row groups.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,20 @@ def _write_fact(df: DataFrame, path: str, entity_key: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def run_concurrently(tasks: dict[str, callable]) -> dict:
+    """Run independent Spark actions as concurrent jobs of one session.
+
+    Each task is a zero-argument callable that submits its own jobs; Spark
+    schedules their stages side by side, which keeps executors busy when one
+    job alone cannot fill them. Any exception is raised after all finish.
+    """
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def stage_feeds(feeds: Feeds, stage_dir: str | None = None) -> dict[str, DataFrame]:
     """Read the nine feeds under their declared types.
 
@@ -123,48 +138,80 @@ def build_dimensions(staged: dict[str, DataFrame], out: str) -> dict[str, DataFr
     uniqueness check that gates publishing, so they are not checked twice here."""
     bounds = dims.date_bounds(staged["usage_events"], staged["billing"], staged["payments"],
                               staged["network_kpi"], staged["subscribers"])
-    d = {"dim_date": _write(dims.dim_date(bounds), f"{out}/dim_date"),
-         "dim_time": _write(dims.dim_time(staged["usage_events"], staged["billing"], staged["payments"],
-                                          staged["network_kpi"]), f"{out}/dim_time")}
-    geo = _write(dims.dim_geo(staged["subscribers"], staged["cell_sites"]), f"{out}/dim_geo")
-    d["dim_geo"] = geo
-    d["dim_subscriber"] = _write(dims.dim_subscriber(staged["subscribers"], geo, check=False),
-                                 f"{out}/dim_subscriber")
-    d["dim_tariff"] = _write(dims.dim_tariff(staged["tariffs"], check=False), f"{out}/dim_tariff")
-    d["dim_service"] = _write(dims.dim_service(staged["services"], check=False), f"{out}/dim_service")
-    d["dim_channel"] = _write(dims.dim_channel(staged["channels"], check=False), f"{out}/dim_channel")
-    d["dim_cell_site"] = _write(dims.dim_cell_site(staged["cell_sites"], geo, check=False), f"{out}/dim_cell_site")
-    return d
+    first = run_concurrently({
+        "dim_date": lambda: _write(dims.dim_date(bounds), f"{out}/dim_date"),
+        "dim_time": lambda: _write(dims.dim_time(staged["usage_events"], staged["billing"], staged["payments"],
+                                                 staged["network_kpi"]), f"{out}/dim_time"),
+        "dim_geo": lambda: _write(dims.dim_geo(staged["subscribers"], staged["cell_sites"]), f"{out}/dim_geo"),
+        "dim_tariff": lambda: _write(dims.dim_tariff(staged["tariffs"], check=False), f"{out}/dim_tariff"),
+        "dim_service": lambda: _write(dims.dim_service(staged["services"], check=False), f"{out}/dim_service"),
+        "dim_channel": lambda: _write(dims.dim_channel(staged["channels"], check=False), f"{out}/dim_channel"),
+    })
+    geo = first["dim_geo"]
+    # Subscribers and cells resolve their places against the geography just written.
+    second = run_concurrently({
+        "dim_subscriber": lambda: _write(dims.dim_subscriber(staged["subscribers"], geo, check=False),
+                                         f"{out}/dim_subscriber"),
+        "dim_cell_site": lambda: _write(dims.dim_cell_site(staged["cell_sites"], geo, check=False),
+                                        f"{out}/dim_cell_site"),
+    })
+    return {**first, **second}
 
 
 def build_facts(staged: dict[str, DataFrame], d: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    fu = facts.fact_usage(staged["usage_events"], d["dim_subscriber"], d["dim_tariff"], d["dim_service"],
-                          d["dim_cell_site"])
-    f = {"fact_usage": _write_fact(fu, f"{out}/fact_usage", "subscriber_key")}
-    q = facts.usage_quarantine(staged["usage_events"], d["dim_subscriber"], d["dim_service"])
-    q.write.mode("error").parquet(f"{out}/usage_quarantine")
-    fb = facts.fact_billing(staged["billing"], d["dim_subscriber"], d["dim_tariff"])
-    f["fact_billing"] = _write_fact(fb, f"{out}/fact_billing", "subscriber_key")
-    fp = facts.fact_payment(staged["payments"], d["dim_subscriber"], d["dim_channel"])
-    f["fact_payment"] = _write_fact(fp, f"{out}/fact_payment", "subscriber_key")
-    fk = facts.fact_network_kpi(staged["network_kpi"], d["dim_cell_site"])
-    f["fact_network_kpi"] = _write_fact(fk, f"{out}/fact_network_kpi", "cell_key")
-    return f
+    """Write the four facts and the usage quarantine, each from the written dimensions."""
+    def quarantine():
+        q = facts.usage_quarantine(staged["usage_events"], d["dim_subscriber"], d["dim_service"])
+        q.write.mode("error").parquet(f"{out}/usage_quarantine")
+
+    written = run_concurrently({
+        "fact_usage": lambda: _write_fact(
+            facts.fact_usage(staged["usage_events"], d["dim_subscriber"], d["dim_tariff"], d["dim_service"],
+                             d["dim_cell_site"]), f"{out}/fact_usage", "subscriber_key"),
+        "fact_billing": lambda: _write_fact(
+            facts.fact_billing(staged["billing"], d["dim_subscriber"], d["dim_tariff"]),
+            f"{out}/fact_billing", "subscriber_key"),
+        "fact_payment": lambda: _write_fact(
+            facts.fact_payment(staged["payments"], d["dim_subscriber"], d["dim_channel"]),
+            f"{out}/fact_payment", "subscriber_key"),
+        "fact_network_kpi": lambda: _write_fact(
+            facts.fact_network_kpi(staged["network_kpi"], d["dim_cell_site"]), f"{out}/fact_network_kpi",
+            "cell_key"),
+        "usage_quarantine": quarantine,
+    })
+    written.pop("usage_quarantine")
+    return written
+
+
+def violation_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each contract check as rows of (check, table_name, column_name, detail, violations)."""
+    return {
+        "type_bounds": contracts.type_bound_violations(staged, FEEDS).filter("violations > 0").selectExpr(
+            "'type_bounds' AS check", "feed_name AS table_name", "column_name", "CAST(NULL AS STRING) AS detail",
+            "violations"),
+        "not_null": contracts.not_null_violations(tables).filter("null_count > 0").selectExpr(
+            "'not_null' AS check", "table_name", "column_name", "CAST(NULL AS STRING) AS detail",
+            "null_count AS violations"),
+        "unique": contracts.unique_violations(tables).selectExpr(
+            "'unique' AS check", "table_name", "column_name", "key_value AS detail", "occurrences AS violations"),
+        "foreign_key": contracts.foreign_key_violations(tables).filter("orphan_count > 0").selectExpr(
+            "'foreign_key' AS check", "child_table AS table_name", "column_name", "parent_table AS detail",
+            "orphan_count AS violations"),
+    }
 
 
 def run_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame]) -> None:
-    """Fail with :class:`CheckFailed` when any contract is broken."""
-    problems = []
-    bounds = contracts.type_bound_violations(staged, FEEDS).filter("violations > 0").collect()
-    problems += [f"{r.feed_name}.{r.column_name}: {r.violations} values out of bounds" for r in bounds]
-    nulls = contracts.not_null_violations(tables).filter("null_count > 0").collect()
-    problems += [f"{r.table_name}.{r.column_name}: {r.null_count} NULLs" for r in nulls]
-    dup = contracts.unique_violations(tables).limit(20).collect()
-    problems += [f"{r.table_name}.{r.column_name}: {r.key_value!r} repeats" for r in dup]
-    fk = contracts.foreign_key_violations(tables).filter("orphan_count > 0").collect()
-    problems += [f"{r.child_table}.{r.column_name}: {r.orphan_count} orphans" for r in fk]
-    if problems:
-        raise CheckFailed("; ".join(problems))
+    """Fail with :class:`CheckFailed` when any contract is broken (up to 20 problems per check).
+
+    The four checks are independent and run as concurrent jobs.
+    """
+    found = run_concurrently({k: (lambda df=df: df.limit(20).collect())
+                              for k, df in violation_checks(tables, staged).items()})
+    rows = [r for k in ("type_bounds", "not_null", "unique", "foreign_key") for r in found[k]]
+    if rows:
+        raise CheckFailed("; ".join(
+            f"{r.check} {r.table_name}.{r.column_name}"
+            + (f" ({r.detail})" if r.detail is not None else "") + f": {r.violations}" for r in rows))
 
 
 def load_warehouse(spark: SparkSession, feed_dir: str, target: str, fmt: str = "parquet",
