@@ -110,12 +110,18 @@ def dim_cell_site(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def subscriber_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Type-1 upsert of subscriber_updates into the subscriber dimension built from subscribers."""
-    from starmart.plans.subscriber_merge import apply_subscriber_batch
+    """Type-1 upsert of subscriber_updates into the subscriber dimension built from subscribers.
+
+    The new dimension version is written and published atomically; the
+    result is read back from the published version.
+    """
+    from starmart.plans.subscriber_merge import publish_subscriber_batch
+    from starmart.session import new_run_dir
     f = Feeds(spark, feed_dir)
     geo = materialize(dims.dim_geo(f.subscribers, f.cell_sites))
     current = materialize(dims.dim_subscriber(f.subscribers, geo))
-    new_dim, new_geo = apply_subscriber_batch(current, geo, f.subscriber_updates)
+    new_dim, new_geo = publish_subscriber_batch(spark, new_run_dir(spark, "subscriber_dimension"), current, geo,
+                                                f.subscriber_updates)
     return dims.with_place(new_dim, new_geo)
 
 

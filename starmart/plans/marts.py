@@ -216,9 +216,11 @@ def arpu_month_over_month(kpi: DataFrame) -> DataFrame:
         "tariff_name", "segment", F.col("arpu").alias("prev_arpu"))
     j = kpi.select("year", "month", "tariff_name", "segment", "arpu").join(
         prev, ["year", "month", "tariff_name", "segment"], "left")
+    # Narrow decimal operands keep 14 fraction digits in the quotient, so the single
+    # rounding to 2 places is exact.
+    delta = (F.col("arpu") - F.col("prev_arpu")).cast("decimal(20,4)")
     change = F.when(F.col("prev_arpu").isNotNull() & (F.col("prev_arpu") != 0),
-                    F.round(F.lit(100).cast("decimal(3,0)") * (F.col("arpu") - F.col("prev_arpu"))
-                            / F.col("prev_arpu"), 2))
+                    F.round(F.lit(100).cast("decimal(3,0)") * delta / F.col("prev_arpu").cast("decimal(20,4)"), 2))
     return j.withColumn("change_pct", change.cast("decimal(38,2)"))
 
 
