@@ -71,6 +71,10 @@ def fact_usage(usage: DataFrame, dim_subscriber: DataFrame, dim_tariff: DataFram
     return row_keys(out, "usage_key")
 
 
+def usage_quarantine_schema() -> str:
+    return "event_id string, event_ts timestamp_ntz, subscriber_id string, service_code string, reason string"
+
+
 def usage_quarantine(usage: DataFrame, dim_subscriber: DataFrame, dim_service: DataFrame) -> DataFrame:
     """Usage rows the usage fact drops, with reason 'subscriber' or else 'service'."""
     j = _joined_usage(usage, dim_subscriber, dim_service)

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.operators import contracts, dimensions as dims, facts
 from starmart.schemas import FACTS, DIMENSIONS, FEEDS, LOAD_FEEDS
@@ -54,6 +55,12 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return "".join(r.value for r in spark.read.text(path).collect()).strip()
 
 
+def stored_schema(name: str) -> T.StructType:
+    from starmart.schemas import WAREHOUSE
+    schema = WAREHOUSE[name].schema
+    return schema.add("month_key", T.IntegerType()) if name in FACTS else schema
+
+
 class Warehouse:
     """A published warehouse version: eight dimensions and four facts as Parquet."""
 
@@ -63,8 +70,9 @@ class Warehouse:
         self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """A stored table read under its declared schema (facts add their month_key partition)."""
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(f"{self.root}/{name}")
+            self._frames[name] = self.spark.read.schema(stored_schema(name)).parquet(f"{self.root}/{name}")
         return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -77,7 +85,7 @@ class Warehouse:
         return {n: self.table(n) for n in DIMENSIONS}
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/usage_quarantine")
+        return self.spark.read.schema(facts.usage_quarantine_schema()).parquet(f"{self.root}/usage_quarantine")
 
     @staticmethod
     def current(spark: SparkSession, target: str) -> "Warehouse | None":
@@ -214,6 +222,26 @@ def run_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame]) -> No
             + (f" ({r.detail})" if r.detail is not None else "") + f": {r.violations}" for r in rows))
 
 
+def init_warehouse(spark: SparkSession, target: str) -> Warehouse:
+    """Create the twelve warehouse tables, empty and with their declared schemas, if no
+    version is published yet; otherwise return the current version unchanged."""
+    current = Warehouse.current(spark, target)
+    if current is not None:
+        return current
+    from starmart.schemas import WAREHOUSE
+    version = f"v-{uuid.uuid4().hex}"
+    for name in WAREHOUSE:
+        schema = stored_schema(name)
+        writer = spark.createDataFrame([], schema).write.mode("error")
+        if name in FACTS:
+            writer = writer.partitionBy("month_key")
+        writer.parquet(f"{target.rstrip('/')}/{version}/{name}")
+    spark.createDataFrame([], facts.usage_quarantine_schema()).write.mode("error").parquet(
+        f"{target.rstrip('/')}/{version}/usage_quarantine")
+    _write_text(spark, f"{target.rstrip('/')}/{POINTER}", version)
+    return Warehouse(spark, f"{target.rstrip('/')}/{version}")
+
+
 def load_warehouse(spark: SparkSession, feed_dir: str, target: str, fmt: str = "parquet",
                    feeds: Feeds | None = None, publish_views: bool = True) -> Warehouse:
     """Full refresh of the warehouse at ``target`` from the feeds in ``feed_dir``.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import marts
-from starmart.plans.warehouse import CheckFailed, Warehouse, fact_row_counts, load_warehouse
+from starmart.plans.warehouse import CheckFailed, Warehouse, fact_row_counts, init_warehouse, load_warehouse
 from starmart.sources.feeds import FeedError
 from starmart.jobs import load as load_jobs
 
@@ -69,3 +69,18 @@ def test_facts_are_month_partitioned(spark, sf0001):
     for name in ("fact_usage", "fact_billing", "fact_payment", "fact_network_kpi"):
         dirs = [p for p in os.listdir(os.path.join(wh.root, name)) if p.startswith("month_key=")]
         assert dirs, name
+
+
+def test_init_creates_empty_tables_once(spark, scratch):
+    wh = init_warehouse(spark, f"{scratch}/wh")
+    assert all(df.count() == 0 for df in wh.tables().values())
+    assert init_warehouse(spark, f"{scratch}/wh").root == wh.root
+    assert wh["dim_tariff"].schema["is_active"].dataType.simpleString() == "boolean"
+
+
+def test_subscriber_months_law(spark, sf001):
+    from starmart.jobs import feeds as feed_jobs
+    per_month = {r.month_start: r["count"] for r in
+                 feed_jobs.subscriber_months(spark, sf001).groupBy("month_start").count().collect()}
+    base = {r.month_start: r.active_subscribers for r in load_jobs.active_base_monthly(spark, sf001).collect()}
+    assert per_month == {m: n for m, n in base.items() if m in per_month or (m.year in (2024, 2025, 2026))}
