@@ -243,24 +243,28 @@ def cell_traffic_anomalies(network_kpi: DataFrame, cell_sites: DataFrame, lookba
 def outage_usage_impact(windows: DataFrame, usage: DataFrame, network_kpi: DataFrame) -> DataFrame:
     """Usage and readings on each outage window's cell while it lasted.
 
-    An open window runs to the latest reading. Events meet only the windows of
-    their own cell (an equi-join on cell_id plus a time range), so each event
-    pairs with at most the few windows of its cell.
+    An open window runs to the latest reading. Windows are exploded into the
+    days they span and met by an equi-join on (cell, day) plus the exact time
+    range, so each event pairs only with the windows covering its own day.
     """
+    from starmart.operators.enrich import _days_covered
     latest = network_kpi.agg(F.max("kpi_ts")).first()[0]
-    w = windows.select("outage_id", "cell_id", "start_ts", "end_ts",
-                       F.coalesce(F.col("end_ts"), F.lit(latest).cast("timestamp_ntz")).alias("_until"))
-    wb = bounded_broadcast(w.select("outage_id", F.col("cell_id").alias("_cell"), "start_ts", "_until"))
-    u = (usage.join(wb, (usage.cell_id == wb._cell) & (usage.event_ts >= wb.start_ts)
-                    & (usage.event_ts <= wb._until))
-         .groupBy("outage_id").agg(F.count(F.lit(1)).alias("usage_events"),
-                                   F.count_distinct("subscriber_id").alias("subscribers")))
-    r = (network_kpi.join(wb, (network_kpi.cell_id == wb._cell) & (network_kpi.kpi_ts >= wb.start_ts)
-                          & (network_kpi.kpi_ts <= wb._until))
+    until = F.coalesce(F.col("end_ts"), F.lit(latest).cast("timestamp_ntz"))
+    w = windows.select("outage_id", F.col("cell_id").alias("_cell"), F.col("start_ts").alias("_from"),
+                       until.alias("_until"), F.explode(_days_covered(F.col("start_ts"), until)).alias("_day"))
+    u = usage.filter(F.col("cell_id").isNotNull())
+    ue = (u.join(w, (u.cell_id == w._cell) & (u.event_ts.cast("date") == w._day)
+                 & (u.event_ts >= w._from) & (u.event_ts <= w._until))
+          .groupBy("outage_id").agg(F.count(F.lit(1)).alias("usage_events"),
+                                    F.count_distinct("subscriber_id").alias("subscribers")))
+    k = network_kpi.filter(F.col("cell_id").isNotNull())
+    r = (k.join(w, (k.cell_id == w._cell) & (k.kpi_ts.cast("date") == w._day)
+                & (k.kpi_ts >= w._from) & (k.kpi_ts <= w._until))
          .groupBy("outage_id").agg(F.count(F.lit(1)).alias("readings"),
                                    _sum0("call_drops", "long").alias("dropped_calls")))
     z = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    return (w.join(u, "outage_id", "left").join(r, "outage_id", "left")
+    return (windows.select("outage_id", "cell_id", "start_ts", "end_ts")
+            .join(ue, "outage_id", "left").join(r, "outage_id", "left")
             .select("outage_id", "cell_id", "start_ts", "end_ts", z("usage_events"), z("subscribers"),
                     z("readings"), z("dropped_calls")))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -243,20 +243,51 @@ def monthly_fee_run(subscriptions: DataFrame, subscribers: DataFrame, start: dt.
                     amount.alias("amount"), F.lit("monthly_fee").alias("charge_type"))
 
 
+# ---------------------------------------------------------------- intervals
+
+def _days_covered(start: Column, end: Column) -> Column:
+    """Array of the calendar dates from start to end, both included (empty when reversed)."""
+    lo, hi = start.cast("date"), end.cast("date")
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+
+
+def _months_covered(start: Column, end: Column) -> Column:
+    """Array of the month starts of the months from start to end, both included."""
+    lo, hi = F.trunc(start.cast("date"), "month"), F.trunc(end.cast("date"), "month")
+    return F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array().cast("array<date>"))
+
+
 # ---------------------------------------------------------------- outages
 
+def outage_counts(points: DataFrame, windows: DataFrame, latest) -> DataFrame:
+    """(cell_id, ts, n): how many windows of the cell contain each distinct (cell_id, ts).
+
+    Windows are exploded into the days they cover (an open window up to
+    ``latest``) and met by an equi-join on (cell, day); each point pairs only
+    with the windows covering its own day, however many windows or readings a
+    single cell has.
+    """
+    w = windows.filter(F.col("cell_id").isNotNull()).select(
+        F.col("cell_id").alias("_cell"), "start_ts", "end_ts",
+        F.explode(_days_covered(F.col("start_ts"), F.coalesce(F.col("end_ts"), F.lit(latest)))).alias("_day"))
+    pts = points.select("cell_id", "ts", F.col("ts").cast("date").alias("_day"))
+    hit = pts.join(w, (pts.cell_id == w._cell) & (pts._day == w._day)
+                   & (w.start_ts <= pts.ts) & (w.end_ts.isNull() | (pts.ts <= w.end_ts)))
+    return hit.groupBy("cell_id", "ts").agg(F.count(F.lit(1)).alias("n"))
+
+
 def outage_tagging(readings: DataFrame, windows: DataFrame) -> DataFrame:
     """Flag readings inside an outage window of their own cell; never multiplies rows.
 
-    Windows are gathered into one small array per cell, joined by cell_id, and
-    counted with a higher-order filter, so each reading stays one row.
+    Window counts are computed once per distinct (cell, reading time) and
+    joined back on that unique key.
     """
-    per_cell = (windows.groupBy(F.col("cell_id").alias("_cell"))
-                .agg(F.collect_list(F.struct("start_ts", "end_ts")).alias("_w")))
-    j = readings.join(bounded_broadcast(per_cell), readings.cell_id == per_cell._cell, "left")
-    ts = F.col("kpi_ts")
-    hits = F.filter("_w", lambda w: (w.start_ts <= ts) & (w.end_ts.isNull() | (ts <= w.end_ts)))
-    n = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(F.size(hits)).cast("long")
+    latest = readings.agg(F.max("kpi_ts")).first()[0]
+    points = readings.filter(F.col("cell_id").isNotNull()).select("cell_id", F.col("kpi_ts").alias("ts")).distinct()
+    counts = outage_counts(points, windows, latest).withColumnRenamed("cell_id", "_c").withColumnRenamed("ts", "_t")
+    j = readings.join(counts, (readings.cell_id == counts._c) & (readings.kpi_ts == counts._t), "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return j.select("kpi_id", "kpi_ts", "cell_id", (n > 0).alias("in_outage"), n.alias("outage_count"))
 
 
@@ -266,26 +297,27 @@ def usage_tariff_asof(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """For each usage row, the subscription in force on its date (latest valid_from, then
     smallest subscription_id) and whether the recorded tariff agrees.
 
-    Each subscriber's subscriptions are gathered once into an array sorted by
-    precedence, and the event picks the first one in force with a
-    higher-order filter, so usage rows are never multiplied.
+    The choice depends only on (subscriber, date), so it is made once per
+    distinct pair: subscriptions are exploded into the months they cover and
+    met by an equi-join on (subscriber, month), the best candidate per pair is
+    ranked among the few that overlap, and the unique (subscriber, date)
+    mapping is joined back to the usage rows.
     """
-    per_sub = (subscriptions.groupBy(F.col("subscriber_id").alias("_sid"))
-               .agg(F.collect_list(F.struct(
-                    F.col("valid_from"), F.col("valid_to"), F.col("subscription_id"),
-                    F.col("tariff_code"))).alias("_s")))
-    ordered = F.array_sort("_s", lambda a, b: F.when(a.valid_from > b.valid_from, -1)
-                           .when(a.valid_from < b.valid_from, 1)
-                           .when(a.subscription_id < b.subscription_id, -1)
-                           .when(a.subscription_id > b.subscription_id, 1).otherwise(0))
-    per_sub = per_sub.select("_sid", ordered.alias("_s"))
-    j = usage.join(bounded_broadcast(per_sub), usage.subscriber_id == per_sub._sid, "left")
     d = F.col("event_ts").cast("date")
-    in_force = F.filter("_s", lambda s: (s.valid_from <= d)
-                        & (s.valid_to.isNull() | (d <= s.valid_to)))
-    pick = F.try_element_at(in_force, F.lit(1))
-    tariff = pick.getField("tariff_code")
+    latest = usage.agg(F.max(d)).first()[0]
+    keys = usage.filter(F.col("subscriber_id").isNotNull()).select("subscriber_id", d.alias("_d")).distinct()
+    subs = (subscriptions.filter(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from")))
+            .select(F.col("subscriber_id").alias("_sid"), "subscription_id", F.col("tariff_code").alias("_tariff"),
+                    "valid_from", "valid_to",
+                    F.explode(_months_covered(F.col("valid_from"),
+                                              F.coalesce(F.col("valid_to"), F.lit(latest)))).alias("_m")))
+    cand = keys.join(subs, (keys.subscriber_id == subs._sid) & (F.trunc(keys._d, "month") == subs._m)
+                     & (subs.valid_from <= keys._d) & (subs.valid_to.isNull() | (keys._d <= subs.valid_to)))
+    w = Window.partitionBy("subscriber_id", "_d").orderBy(F.col("valid_from").desc(), F.col("subscription_id"))
+    best = (cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+            .select(F.col("subscriber_id").alias("_s"), F.col("_d").alias("_day"), "subscription_id", "_tariff"))
+    j = usage.join(best, (usage.subscriber_id == best._s) & (d == best._day), "left")
+    tariff = F.col("_tariff")
     matches = F.when(F.col("tariff_code").isNotNull() & tariff.isNotNull(), F.col("tariff_code") == tariff)
-    return j.select("event_id", "event_ts", "subscriber_id", "tariff_code",
-                    pick.getField("subscription_id").alias("subscription_id"),
+    return j.select("event_id", "event_ts", "subscriber_id", "tariff_code", "subscription_id",
                     tariff.alias("subscribed_tariff"), matches.alias("tariff_matches"))
