@@ -319,26 +319,61 @@ def payment_retry_success(payments: DataFrame, within_hours: int = 24) -> DataFr
 # ---------------------------------------------------------------- subscriptions
 
 def tariff_migration_matrix(subscriptions: DataFrame) -> DataFrame:
-    w = Window.partitionBy("subscriber_id").orderBy("valid_from", "subscription_id")
-    s = subscriptions.withColumn("_prev", F.lag("tariff_code").over(w)).withColumn("_n", F.row_number().over(w))
-    moves = s.filter((F.col("_n") > 1) & ~F.col("_prev").eqNullSafe(F.col("tariff_code")))
-    return (moves.groupBy(F.trunc("valid_from", "month").alias("month_start"),
-                          F.col("_prev").alias("from_tariff"), F.col("tariff_code").alias("to_tariff"))
+    """Monthly counts of tariff changes between consecutive subscriptions of a subscriber.
+
+    Subscriptions are ordered by (valid_from, subscription_id) inside
+    (subscriber, month of valid_from) partitions. The first one of a month
+    takes its predecessor from a one-row-per-bucket summary (the last
+    subscription of the subscriber's previous non-empty month), so no task
+    holds all subscriptions of one subscriber.
+    """
+    s = subscriptions.select("subscriber_id", "subscription_id", "tariff_code", "valid_from",
+                             F.trunc("valid_from", "month").alias("_b"))
+    order = F.struct("valid_from", "subscription_id")
+    last = (s.groupBy("subscriber_id", "_b")
+            .agg(F.max_by(F.struct(F.col("tariff_code").alias("t")), order).alias("_last")))
+    wb = Window.partitionBy("subscriber_id").orderBy("_b")
+    last = last.withColumn("_before", F.lag("_last").over(wb)).select("subscriber_id", "_b", "_before")
+    wi = Window.partitionBy("subscriber_id", "_b").orderBy("valid_from", "subscription_id")
+    j = s.join(last, ["subscriber_id", "_b"])
+    inner_prev = F.lag(F.struct(F.col("tariff_code").alias("t"))).over(wi)
+    prev = F.coalesce(inner_prev, F.col("_before"))
+    moves = (j.withColumn("_prev", prev).filter(F.col("_prev").isNotNull())
+             .filter(~F.col("_prev.t").eqNullSafe(F.col("tariff_code"))))
+    return (moves.groupBy(F.col("_b").alias("month_start"), F.col("_prev.t").alias("from_tariff"),
+                          F.col("tariff_code").alias("to_tariff"))
             .agg(F.count(F.lit(1)).alias("migrations")))
 
 
 def subscription_intervals_merged(subscriptions: DataFrame) -> DataFrame:
-    """Merge each subscriber's subscriptions into maximal covered periods (gaps and islands)."""
+    """Merge each subscriber's subscriptions into maximal covered periods (gaps and islands).
+
+    Periods that overlap or touch (next start on or before the day after the
+    latest end so far) join. The latest end so far and the island number are
+    both running values; each is computed inside (subscriber, month of
+    valid_from) partitions and offset by a prefix over one-row-per-month
+    summaries, so no task holds all subscriptions of one subscriber.
+    """
     open_end = F.lit(dt.date(9999, 12, 31))
     s = subscriptions.filter(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from")))
-    s = s.select("subscriber_id", "subscription_id", "valid_from", F.coalesce("valid_to", open_end).alias("_to"))
-    w = Window.partitionBy("subscriber_id").orderBy("valid_from", "_to", "subscription_id")
-    prev_end = F.max("_to").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    s = s.select("subscriber_id", "subscription_id", "valid_from", F.coalesce("valid_to", open_end).alias("_to"),
+                 F.trunc("valid_from", "month").alias("_b"))
+    wb = Window.partitionBy("subscriber_id").orderBy("_b")
+    wi = Window.partitionBy("subscriber_id", "_b").orderBy("valid_from", "_to", "subscription_id")
+    ends = s.groupBy("subscriber_id", "_b").agg(F.max("_to").alias("_bmax"))
+    ends = ends.withColumn("_end_before", F.max("_bmax").over(wb.rowsBetween(Window.unboundedPreceding, -1)))
+    s = s.join(ends.select("subscriber_id", "_b", "_end_before"), ["subscriber_id", "_b"])
+    inner = F.max("_to").over(wi.rowsBetween(Window.unboundedPreceding, -1))
+    prev_end = F.greatest(inner, F.col("_end_before"))
     s = s.withColumn("_start", (prev_end.isNull() | (F.col("valid_from") > F.date_add(prev_end, 1))).cast("int"))
-    s = s.withColumn("_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    g = s.groupBy("subscriber_id", "_island").agg(F.min("valid_from").alias("covered_from"),
-                                                  F.max("_to").alias("_end"),
-                                                  F.count(F.lit(1)).alias("subscriptions"))
+    s = s.withColumn("_local", F.sum("_start").over(wi.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = s.groupBy("subscriber_id", "_b").agg(F.sum("_start").alias("_n"))
+    starts = starts.withColumn("_off", F.coalesce(F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+                                                  F.lit(0)))
+    s = s.join(starts.select("subscriber_id", "_b", "_off"), ["subscriber_id", "_b"])
+    g = (s.groupBy("subscriber_id", (F.col("_off") + F.col("_local")).alias("_island"))
+         .agg(F.min("valid_from").alias("covered_from"), F.max("_to").alias("_end"),
+              F.count(F.lit(1)).alias("subscriptions")))
     return g.select("subscriber_id", "covered_from",
                     F.when(F.col("_end") == open_end, F.lit(None).cast("date")).otherwise(F.col("_end"))
                     .alias("covered_to"), "subscriptions")

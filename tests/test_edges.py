@@ -345,3 +345,45 @@ def test_subscription_intervals_merge_touching(spark):
                                           ("4", "S", "T3", d(2024, 5, 1), d(2024, 4, 1))])
     got = sorted(tuple(r) for r in an.subscription_intervals_merged(subs).collect())
     assert got == [("S", d(2024, 1, 1), d(2024, 3, 1), 2), ("S", d(2024, 3, 5), None, 1)]
+
+
+def test_intervals_and_migrations_match_brute_force(spark):
+    import random
+    rnd = random.Random(11)
+    rows = []
+    for i in range(600):
+        s = "HOT" if i < 400 else f"S{i % 37}"
+        start = d(2023, 1, 1) + dt.timedelta(days=rnd.randrange(1200))
+        end = None if rnd.random() < 0.1 else start + dt.timedelta(days=rnd.randrange(-5, 90))
+        rows.append((f"X{i:04d}", s, rnd.choice(["T01", "T02", None]), start, end))
+    subs = frame(spark, "subscriptions", rows)
+    # Brute force: merge covered days per subscriber.
+    expect = []
+    by_sub = {}
+    for r in rows:
+        if r[4] is None or r[4] >= r[3]:
+            by_sub.setdefault(r[1], []).append(r)
+    far = d(9999, 12, 31)
+    for s, rs in by_sub.items():
+        rs.sort(key=lambda r: (r[3], r[4] or far, r[0]))
+        cur = None
+        for r in rs:
+            e = r[4] or far
+            if cur is None or r[3] > cur[1] + dt.timedelta(days=1):
+                cur = [r[3], e, 0]
+                expect.append((s, cur))
+            cur[1] = max(cur[1], e)
+            cur[2] += 1
+    want = sorted((s, c[0], None if c[1] == far else c[1], c[2]) for s, c in expect)
+    got = sorted(tuple(r) for r in an.subscription_intervals_merged(subs).collect())
+    assert got == want
+    moves = {}
+    for s in {r[1] for r in rows}:
+        rs = sorted((r for r in rows if r[1] == s), key=lambda r: (r[3], r[0]))
+        for a, b in zip(rs, rs[1:]):
+            if a[2] != b[2]:
+                k = (d(b[3].year, b[3].month, 1), a[2], b[2])
+                moves[k] = moves.get(k, 0) + 1
+    got = {(r.month_start, r.from_tariff, r.to_tariff): r.migrations
+           for r in an.tariff_migration_matrix(subs).collect()}
+    assert got == moves
