@@ -369,7 +369,7 @@ def test_intervals_and_migrations_match_brute_force(spark):
         cur = None
         for r in rs:
             e = r[4] or far
-            if cur is None or r[3] > cur[1] + dt.timedelta(days=1):
+            if cur is None or (cur[1] != far and r[3] > cur[1] + dt.timedelta(days=1)):
                 cur = [r[3], e, 0]
                 expect.append((s, cur))
             cur[1] = max(cur[1], e)
