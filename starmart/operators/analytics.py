@@ -42,6 +42,12 @@ def top_n_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Colum
     return first.withColumn(rank_col, F.row_number().over(w2)).filter(F.col(rank_col) <= n)
 
 
+def hour_bucket(ts: Column) -> Column:
+    """Whole hours since 1970-01-01 of a zone-free timestamp, read from its clock parts."""
+    days = F.datediff(ts.cast("date"), F.lit(dt.date(1970, 1, 1))).cast("long")
+    return days * 24 + F.hour(ts)
+
+
 def _ym(ts: str) -> list[Column]:
     return [F.year(ts).alias("year"), F.month(ts).alias("month")]
 
@@ -381,7 +387,7 @@ def subscription_intervals_merged(subscriptions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- usage over time
 
-def data_sessions(usage: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
+def data_sessions(usage: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each subscriber's DATA events into sessions separated by more than ``gap_minutes``.
 
     Events are ordered inside (subscriber, time bucket) partitions. The first
@@ -390,7 +396,7 @@ def data_sessions(usage: DataFrame, gap_minutes: int = 30, bucket: str = "hour")
     earlier buckets, both from one-row-per-bucket summaries.
     """
     e = (usage.filter((F.col("service_code") == "DATA") & non_blank("subscriber_id"))
-         .select("subscriber_id", "event_ts", "traffic_mb", F.date_trunc(bucket, "event_ts").alias("_b")))
+         .select("subscriber_id", "event_ts", "traffic_mb", hour_bucket(F.col("event_ts")).alias("_b")))
     per_bucket = e.groupBy("subscriber_id", "_b").agg(F.max("event_ts").alias("_bmax"))
     wb = Window.partitionBy("subscriber_id").orderBy("_b")
     per_bucket = per_bucket.withColumn("_prev_bmax", F.lag("_bmax").over(wb))

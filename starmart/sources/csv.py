@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.expressions import ntz_micros
 from starmart.schemas import Table
 
 # A value that never occurs in a feed, so only a truly empty unquoted field reads as NULL.
@@ -35,11 +36,18 @@ def _render(c: Column, dtype: T.DataType) -> Column:
         return c
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("True")).when(~c, F.lit("False"))
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        # Built from clock parts so no session time zone is involved.
+        micros = ntz_micros(c) % 1000000
+        base = F.format_string("%s %02d:%02d:%02d", c.cast("date").cast("string"), F.hour(c), F.minute(c),
+                               F.second(c))
+        return (F.when(c.isNull(), F.lit(None).cast("string"))
+                .when(micros != 0, F.concat(base, F.format_string(".%06d", micros))).otherwise(base))
+    if isinstance(dtype, T.TimestampType):
         return F.when(F.date_format(c, "SSSSSS") != "000000", F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")).otherwise(
             F.date_format(c, "yyyy-MM-dd HH:mm:ss"))
     if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
+        return c.cast("string")
     return c.cast("string")
 
 

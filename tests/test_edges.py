@@ -238,7 +238,7 @@ def test_sessions_across_bucket_edges_match_brute_force(spark):
     rows = [(f"u{i}", x, "S1", "T01", "DATA", None, None, D("1.0000"), D("1.0000"), None) for i, x in enumerate(times)]
     rows += [("dup", times[3], "S1", "T01", "DATA", None, None, None, None, None)]
     got = sorted((r.session_start, r.session_end, r.events, r.traffic_mb)
-                 for r in an.data_sessions(frame(spark, "usage_events", rows), 30, "hour").collect())
+                 for r in an.data_sessions(frame(spark, "usage_events", rows), 30).collect())
     expect, cur = [], None
     events = sorted([(x, D("1.0000")) for x in times] + [(times[3], None)], key=lambda e: e[0])
     for x, mb in events:
@@ -387,3 +387,26 @@ def test_intervals_and_migrations_match_brute_force(spark):
     got = {(r.month_start, r.from_tariff, r.to_tariff): r.migrations
            for r in an.tariff_migration_matrix(subs).collect()}
     assert got == moves
+
+
+def test_zone_free_under_a_daylight_saving_session(spark, scratch):
+    from starmart.sources.csv import csv_round_trip
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on 2024-03-10 does not exist in New York; zone-free values must survive anyway.
+        times = [ts(2024, 3, 10, 1, 50), ts(2024, 3, 10, 2, 15), ts(2024, 3, 10, 2, 40), ts(2024, 11, 3, 1, 30)]
+        rows = [(f"u{i}", x, "S1", "T01", "DATA", None, None, D("1.0000"), D("1.0000"), None)
+                for i, x in enumerate(times)]
+        usage = frame(spark, "usage_events", rows)
+        got = sorted((r.session_start, r.session_end, r.events) for r in an.data_sessions(usage, 30).collect())
+        assert got == [(times[0], times[2], 3), (times[3], times[3], 1)]
+        out = {r.feed_name: r.mismatched_rows
+               for r in csv_round_trip(spark, {"usage_events": usage}, ALL_FEEDS, scratch).collect()}
+        assert out == {"usage_events": 0}
+        hours = {r.kpi_ts: r.in_outage for r in enrich.outage_tagging(
+            frame(spark, "network_kpi", [("k", times[1], "C", None, 1, 1, 0)]),
+            frame(spark, "outage_windows", [("o", "C", times[1], times[1], "x")])).collect()}
+        assert hours == {times[1]: True}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
