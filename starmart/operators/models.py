@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import non_blank
@@ -131,37 +131,46 @@ def subscriber_segmentation(subscribers: DataFrame, usage: DataFrame, payments:
                       "data_share", "voice_share", "sms_share", "payments", "fail_rate")
 
 
-def revenue_forecast(usage: DataFrame, horizon: int = 6) -> DataFrame:
-    """Forecast monthly usage revenue per service for the next ``horizon`` months.
+def revenue_forecast(usage: DataFrame, horizon: int = 6, history_until: dt.date | None = None) -> DataFrame:
+    """Forecast monthly usage revenue per service for the ``horizon`` months after the history.
 
-    Multiplicative model per service: a seasonal index per calendar month
-    (mean of month / 12-month centred level, here the yearly mean) and a
-    linear trend fitted with ``regr_slope`` / ``regr_intercept`` on the
-    deseasonalised series. Everything is a grouped aggregate over the
-    monthly series, which has one row per service and month.
+    Classical multiplicative decomposition per service, all as grouped
+    aggregates over the monthly series (one row per service and month): an
+    exponential trend (``regr_slope`` / ``regr_intercept`` on log revenue); a
+    seasonal index per calendar month, the mean ratio of revenue to that
+    trend, normalised to average 1; and the trend refitted on the
+    deseasonalised series. ``history_until`` cuts the history at a month,
+    which is how the model is backtested on held-out months.
     """
-    m = (usage.groupBy("service_code", F.trunc(F.col("event_ts").cast("date"), "month").alias("month_start"))
+    month = F.trunc(F.col("event_ts").cast("date"), "month")
+    u = usage if history_until is None else usage.filter(month <= F.lit(history_until))
+    m = (u.groupBy("service_code", month.alias("month_start"))
          .agg(F.coalesce(F.sum("revenue_amount"), F.lit(0)).cast("double").alias("revenue")))
-    first = m.groupBy("service_code").agg(F.min("month_start").alias("_first"), F.max("month_start").alias("_last"))
-    m = m.join(first, "service_code").withColumn("t", F.months_between("month_start", "_first").cast("int"))
-    yearly = m.groupBy("service_code", F.year("month_start").alias("_y")).agg(F.avg("revenue").alias("_ym"))
-    m = m.join(yearly, (m.service_code == yearly.service_code) & (F.year(m.month_start) == yearly._y)) \
-        .drop(yearly.service_code)
-    season = (m.groupBy("service_code", F.month("month_start").alias("_mo"))
-              .agg(F.avg(F.col("revenue") / F.col("_ym")).alias("season")))
-    m = m.join(season, (m.service_code == season.service_code) & (F.month(m.month_start) == season._mo)) \
-        .drop(season.service_code)
-    fit = (m.withColumn("_des", F.col("revenue") / F.col("season"))
-           .groupBy("service_code", "_last", "_first")
+    span = m.groupBy("service_code").agg(F.min("month_start").alias("_first"), F.max("month_start").alias("_last"))
+    m = m.join(span, "service_code").withColumn("t", F.months_between("month_start", "_first").cast("double"))
+    m = m.withColumn("_log", F.when(F.col("revenue") > 0, F.log(F.col("revenue"))))
+    trend0 = m.groupBy("service_code").agg(F.regr_slope("_log", "t").alias("_b0"),
+                                           F.regr_intercept("_log", "t").alias("_a0"))
+    m = m.join(trend0, "service_code")
+    level = F.exp(F.col("_a0") + F.col("_b0") * F.col("t"))
+    m = m.withColumn("_ratio", F.when(level > 0, F.col("revenue") / level))
+    season = m.groupBy("service_code", F.month("month_start").alias("_mo")).agg(F.avg("_ratio").alias("_raw"))
+    per_svc = Window.partitionBy("service_code")
+    season = season.withColumn("season", F.coalesce(F.col("_raw") / F.avg("_raw").over(per_svc), F.lit(1.0)))
+    m = m.join(season.select("service_code", "_mo", "season"),
+               ["service_code"]).filter(F.month("month_start") == F.col("_mo"))
+    fit = (m.withColumn("_des", F.when(F.col("revenue") > 0, F.log(F.col("revenue") / F.col("season"))))
+           .groupBy("service_code", "_first", "_last")
            .agg(F.regr_slope("_des", "t").alias("slope"), F.regr_intercept("_des", "t").alias("intercept")))
-    fut = fit.select("service_code", "slope", "intercept", "_first",
-                     F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "_last")
-    fut = fut.withColumn("month_start", F.add_months("_last", F.col("h")))
-    fut = fut.withColumn("t", F.months_between("month_start", "_first").cast("int"))
-    fut = fut.join(season.withColumnRenamed("service_code", "_svc"),
+    fut = fit.select("service_code", "slope", "intercept", "_first", "_last",
+                     F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    fut = (fut.withColumn("month_start", F.add_months("_last", F.col("h")))
+           .withColumn("t", F.months_between("month_start", "_first").cast("double")))
+    fut = fut.join(season.select(F.col("service_code").alias("_svc"), "_mo", "season"),
                    (fut.service_code == F.col("_svc")) & (F.month(fut.month_start) == F.col("_mo")), "left")
-    pred = (F.col("intercept") + F.col("slope") * F.col("t")) * F.coalesce(F.col("season"), F.lit(1.0))
+    idx = F.coalesce(F.col("season"), F.lit(1.0))
+    pred = F.exp(F.col("intercept") + F.col("slope") * F.col("t")) * idx
     return fut.select("service_code", "month_start", F.col("h").alias("months_ahead"),
-                      F.round(F.greatest(pred, F.lit(0.0)), 4).cast("decimal(28,4)").alias("forecast_revenue"),
-                      F.round(F.col("slope"), 4).alias("trend_per_month"),
-                      F.round(F.coalesce(F.col("season"), F.lit(1.0)), 4).alias("seasonal_index"))
+                      F.round(pred, 4).cast("decimal(28,4)").alias("forecast_revenue"),
+                      F.round(F.exp(F.col("slope")) - 1, 6).alias("growth_per_month"),
+                      F.round(idx, 4).alias("seasonal_index"))

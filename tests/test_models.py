@@ -43,3 +43,48 @@ def test_churn_score_ranks_holdout(spark, data_dir):
     if len(pos) >= 30 and len(neg) >= 30:
         wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
         assert wins / (len(pos) * len(neg)) >= 0.65
+
+
+def test_forecast_beats_flat_baseline_on_held_out_months(spark, sf001):
+    import datetime as dt
+    from starmart.operators import models
+    usage = Feeds(spark, sf001).usage
+    month = F.trunc(F.col("event_ts").cast("date"), "month")
+    actual = {(r.service_code, r.m): float(r.rev) for r in
+              usage.groupBy("service_code", month.alias("m")).agg(F.sum("revenue_amount").alias("rev")).collect()
+              if r.rev is not None and r.service_code in ("VOICE", "SMS", "DATA")}
+    months = sorted({m for _, m in actual})
+
+    def shift(d, k):
+        n = d.year * 12 + d.month - 1 + k
+        return dt.date(n // 12, n % 12 + 1, 1)
+
+    last = months[-1]
+    cut = shift(last, -6)
+    assert months[0] <= shift(cut, -11)
+    fc = {(r.service_code, r.month_start): float(r.forecast_revenue)
+          for r in models.revenue_forecast(usage, 6, cut).collect()}
+    model_err, flat_err = [], []
+    for svc in ("VOICE", "SMS", "DATA"):
+        past = [v for (s, m), v in actual.items() if s == svc and shift(cut, -11) <= m <= cut]
+        flat = sum(past) / len(past)
+        for k in range(1, 7):
+            target = shift(cut, k)
+            a = actual[(svc, target)]
+            model_err.append(abs(fc[(svc, target)] - a) / a)
+            flat_err.append(abs(flat - a) / a)
+    assert len(model_err) == 18
+    assert sum(model_err) < 0.8 * sum(flat_err)
+
+
+def test_segmentation_separates_subscribers(spark, sf001):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    out = feed_jobs.subscriber_segmentation(spark, sf001)
+    subs = Feeds(spark, sf001).subscribers.filter("subscriber_id IS NOT NULL AND subscriber_id <> ''")
+    assert out.count() == subs.count() == out.select("subscriber_id").distinct().count()
+    cols = ["data_share", "voice_share", "sms_share", "events", "revenue", "payments", "fail_rate"]
+    vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(out.fillna(0))
+    vec = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
+    score = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(vec)
+    assert out.select("cluster").distinct().count() >= 3 and score > 0.1
