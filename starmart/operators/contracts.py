@@ -56,8 +56,12 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     reducing the child to (key, rows), so the shuffle moves distinct keys,
     not child rows. A NULL key passes.
     """
+    return _anti_join_counts(tables, FOREIGN_KEYS)
+
+
+def _anti_join_counts(tables: dict[str, DataFrame], refs) -> DataFrame:
     parts = []
-    for child, col, parent, pcol in FOREIGN_KEYS:
+    for child, col, parent, pcol in refs:
         par = tables[parent].select(F.col(pcol).alias("_k"))
         small = bounded_broadcast(par)
         keys = tables[child].filter(F.col(col).isNotNull())
@@ -74,6 +78,51 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def row_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """NOT NULL and foreign-key violations with one scan per table.
+
+    Returns (check, table_name, column_name, detail, violations) with a row
+    for every declared NOT NULL column (check ``not_null``) and every
+    declared reference (check ``foreign_key``, detail = parent table), zero
+    counts included. The reference checks whose parent keys fit a broadcast
+    are probed in the same pass as the NULL counts: the child is left-joined
+    to each broadcast set of distinct parent keys, and a single aggregate
+    counts NULLs and misses together, so a fact is read once, not once per
+    column. References to a larger parent keep the shuffle-based check of
+    :func:`foreign_key_violations`, which moves distinct keys only.
+    """
+    parts = []
+    for name, decl in WAREHOUSE.items():
+        df = tables[name]
+        refs = [(c, parent, pc) for child, c, parent, pc in FOREIGN_KEYS if child == name]
+        wide, probed, big = df, [], []
+        for c, parent, pc in refs:
+            # Named by parent, so one broadcast of a parent serves every child that refers to it.
+            par = (tables[parent].select(F.col(pc).alias(f"_k_{parent}")).distinct()
+                   .withColumn(f"_hit_{parent}", F.lit(True)))
+            small = bounded_broadcast(par)
+            if small is par:
+                big.append((name, c, parent, pc))
+                continue
+            wide = wide.join(small, F.col(c) == F.col(f"_k_{parent}"), "left")
+            probed.append((c, parent))
+        exprs = [F.count_if(F.col(c).isNull()).alias(f"_nn_{c}") for c in decl.not_null]
+        exprs += [F.count_if(F.col(c).isNotNull() & F.col(f"_hit_{parent}").isNull()).alias(f"_fk_{c}")
+                  for c, parent in probed]
+        if exprs:
+            cells = ([f"'not_null', '{c}', CAST(NULL AS STRING), `_nn_{c}`" for c in decl.not_null]
+                     + [f"'foreign_key', '{c}', '{parent}', `_fk_{c}`" for c, parent in probed])
+            parts.append(wide.agg(*exprs).selectExpr(
+                f"stack({len(cells)}, {', '.join(cells)}) AS (check, column_name, detail, violations)",
+                f"'{name}' AS table_name"))
+        if big:
+            parts.append(_anti_join_counts(tables, big).selectExpr(
+                "'foreign_key' AS check", "column_name", "parent_table AS detail", "orphan_count AS violations",
+                "child_table AS table_name"))
+    return _union(parts).select("check", "table_name", "column_name", "detail",
+                                F.col("violations").cast("long").alias("violations"))
+
+
 def _bound_violation(c: str, dtype: T.DataType, max_len: int | None):
     if max_len is not None and isinstance(dtype, T.StringType):
         return F.count_if(F.char_length(F.col(c)) > max_len)

@@ -24,9 +24,11 @@ SMALL_TABLE_BYTES = 8 * 1024 * 1024
 def estimated_size(df: DataFrame) -> int:
     """The optimizer's size estimate of a plan, in bytes (no job is run)."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return 1 << 62
+    # Py4J hands the estimate back as a Python int; a JVM big integer is converted by its text.
+    return size if isinstance(size, int) else int(size.toString())
 
 
 def bounded_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

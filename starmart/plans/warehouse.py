@@ -192,34 +192,38 @@ def build_facts(staged: dict[str, DataFrame], d: dict[str, DataFrame], out: str)
 
 
 def violation_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Each contract check as rows of (check, table_name, column_name, detail, violations)."""
+    """Each contract check as rows of (check, table_name, column_name, detail, violations).
+
+    NOT NULL and reference checks share one scan per table
+    (:func:`contracts.row_violations`); uniqueness needs its own shuffle by key.
+    """
     return {
         "type_bounds": contracts.type_bound_violations(staged, FEEDS).filter("violations > 0").selectExpr(
             "'type_bounds' AS check", "feed_name AS table_name", "column_name", "CAST(NULL AS STRING) AS detail",
             "violations"),
-        "not_null": contracts.not_null_violations(tables).filter("null_count > 0").selectExpr(
-            "'not_null' AS check", "table_name", "column_name", "CAST(NULL AS STRING) AS detail",
-            "null_count AS violations"),
+        "rows": contracts.row_violations(tables).filter("violations > 0"),
         "unique": contracts.unique_violations(tables).selectExpr(
             "'unique' AS check", "table_name", "column_name", "key_value AS detail", "occurrences AS violations"),
-        "foreign_key": contracts.foreign_key_violations(tables).filter("orphan_count > 0").selectExpr(
-            "'foreign_key' AS check", "child_table AS table_name", "column_name", "parent_table AS detail",
-            "orphan_count AS violations"),
     }
 
 
 def run_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame]) -> None:
-    """Fail with :class:`CheckFailed` when any contract is broken (up to 20 problems per check).
+    """Fail with :class:`CheckFailed` when any contract is broken.
 
-    The four checks are independent and run as concurrent jobs.
+    Each check is summarised to at most one row per declared column or key
+    (repeated keys become a count with the smallest example), so every summary
+    is collected whole in a single job; the three jobs run concurrently.
     """
-    found = run_concurrently({k: (lambda df=df: df.limit(20).collect())
-                              for k, df in violation_checks(tables, staged).items()})
-    rows = [r for k in ("type_bounds", "not_null", "unique", "foreign_key") for r in found[k]]
+    checks = violation_checks(tables, staged)
+    checks["unique"] = (checks["unique"].groupBy("check", "table_name", "column_name")
+                        .agg(F.min("detail").alias("detail"), F.count(F.lit(1)).alias("violations")))
+    found = run_concurrently({k: (lambda df=df: df.collect()) for k, df in checks.items()})
+    rows = [r for k in ("type_bounds", "rows", "unique") for r in found[k]]
     if rows:
         raise CheckFailed("; ".join(
             f"{r.check} {r.table_name}.{r.column_name}"
-            + (f" ({r.detail})" if r.detail is not None else "") + f": {r.violations}" for r in rows))
+            + (f" ({'e.g. ' if r.check == 'unique' else ''}{r.detail})" if r.detail is not None else "")
+            + f": {r.violations}" for r in rows))
 
 
 def init_warehouse(spark: SparkSession, target: str) -> Warehouse:

@@ -84,3 +84,26 @@ def test_subscriber_months_law(spark, sf001):
                  feed_jobs.subscriber_months(spark, sf001).groupBy("month_start").count().collect()}
     base = {r.month_start: r.active_subscribers for r in load_jobs.active_base_monthly(spark, sf001).collect()}
     assert per_month == {m: n for m, n in base.items() if m in per_month or (m.year in (2024, 2025, 2026))}
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_one_pass_row_checks_equal_separate_checks(spark, sf0001, monkeypatch, broadcast):
+    from starmart.operators import contracts
+    if not broadcast:
+        monkeypatch.setattr(contracts, "bounded_broadcast", lambda df: df)
+    tables = dict(load_jobs.warehouse(spark, sf0001).tables())
+    usage = tables["fact_usage"]
+    # Odd rows: an orphan tariff key, a NULL subscriber key, and a repeated parent key.
+    bad = usage.limit(2).withColumn("tariff_key", F.lit(10 ** 6)).unionByName(
+        usage.limit(1).withColumn("subscriber_key", F.lit(None).cast("int")))
+    tables["fact_usage"] = usage.unionByName(bad)
+    tables["dim_tariff"] = tables["dim_tariff"].unionByName(tables["dim_tariff"].limit(1))
+    fused = {(r.check, r.table_name, r.column_name, r.detail): r.violations
+             for r in contracts.row_violations(tables).collect()}
+    separate = {("not_null", r.table_name, r.column_name, None): r.null_count
+                for r in contracts.not_null_violations(tables).collect()}
+    separate.update({("foreign_key", r.child_table, r.column_name, r.parent_table): r.orphan_count
+                     for r in contracts.foreign_key_violations(tables).collect()})
+    assert fused == separate
+    assert fused[("foreign_key", "fact_usage", "tariff_key", "dim_tariff")] == 2
+    assert fused[("not_null", "fact_usage", "subscriber_key", None)] == 1
