@@ -51,15 +51,20 @@ def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(child_table, column_name, parent_table, orphan_count) for the declared references.
 
-    A parent small enough to broadcast is checked with a map-side anti join
-    straight over the child's key column. A larger parent is checked after
-    reducing the child to (key, rows), so the shuffle moves distinct keys,
-    not child rows. A NULL key passes.
+    References whose parent keys fit a broadcast are probed together in one
+    scan of the child (see :func:`row_violations`); a larger parent is
+    checked after reducing the child to (key, rows), so the shuffle moves
+    distinct keys, not child rows. A NULL key passes.
     """
-    return _anti_join_counts(tables, FOREIGN_KEYS)
+    return (row_violations(tables).filter(F.col("check") == "foreign_key")
+            .select(F.col("table_name").alias("child_table"), "column_name",
+                    F.col("detail").alias("parent_table"), F.col("violations").alias("orphan_count")))
 
 
 def _anti_join_counts(tables: dict[str, DataFrame], refs) -> DataFrame:
+    """Orphan counts with one anti join per reference: a map-side anti join
+    when the parent fits a broadcast, else the child reduced to (key, rows)
+    first."""
     parts = []
     for child, col, parent, pcol in refs:
         par = tables[parent].select(F.col(pcol).alias("_k"))

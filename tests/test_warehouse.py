@@ -89,6 +89,7 @@ def test_subscriber_months_law(spark, sf001):
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_one_pass_row_checks_equal_separate_checks(spark, sf0001, monkeypatch, broadcast):
     from starmart.operators import contracts
+    from starmart.schemas import FOREIGN_KEYS
     if not broadcast:
         monkeypatch.setattr(contracts, "bounded_broadcast", lambda df: df)
     tables = dict(load_jobs.warehouse(spark, sf0001).tables())
@@ -103,7 +104,11 @@ def test_one_pass_row_checks_equal_separate_checks(spark, sf0001, monkeypatch, b
     separate = {("not_null", r.table_name, r.column_name, None): r.null_count
                 for r in contracts.not_null_violations(tables).collect()}
     separate.update({("foreign_key", r.child_table, r.column_name, r.parent_table): r.orphan_count
-                     for r in contracts.foreign_key_violations(tables).collect()})
+                     for r in contracts._anti_join_counts(tables, FOREIGN_KEYS).collect()})
     assert fused == separate
+    orphans = {(r.child_table, r.column_name, r.parent_table): r.orphan_count
+               for r in contracts.foreign_key_violations(tables).collect()}
+    assert orphans == {k[1:]: v for k, v in separate.items() if k[0] == "foreign_key"}
+    assert len(orphans) == len(FOREIGN_KEYS)
     assert fused[("foreign_key", "fact_usage", "tariff_key", "dim_tariff")] == 2
     assert fused[("not_null", "fact_usage", "subscriber_key", None)] == 1
