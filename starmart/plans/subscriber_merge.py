@@ -29,17 +29,17 @@ def publish_subscriber_batch(spark, root: str, current: DataFrame, geo: DataFram
     """Apply ``batch`` and publish the result as a new version under ``root``.
 
     The batch is validated first, the new geography and dimension are written
-    to a fresh version folder, and only then does the ``CURRENT`` pointer move,
+    to a fresh version folder, and only then is the version published,
     so readers see either the old or the new version, never a mix. Returns the
     published (dimension, geography) read back from storage.
     """
     import uuid
 
-    from starmart.plans.warehouse import POINTER, _write_text
+    from starmart.plans.warehouse import publish_version
 
     new_dim, new_geo = apply_subscriber_batch(current, geo, batch)
     version = f"v-{uuid.uuid4().hex}"
     new_geo.write.mode("error").parquet(f"{root}/{version}/dim_geo")
     new_dim.write.mode("error").parquet(f"{root}/{version}/dim_subscriber")
-    _write_text(spark, f"{root}/{POINTER}", version)
+    publish_version(spark, root, version)
     return (spark.read.parquet(f"{root}/{version}/dim_subscriber"), spark.read.parquet(f"{root}/{version}/dim_geo"))

@@ -1,7 +1,7 @@
 """The warehouse load: feeds → staged feeds → dimensions → facts → checks → publish.
 
 Each load writes a brand-new version folder under the target and only then
-moves the ``CURRENT`` pointer to it, so a failed or interrupted load leaves the
+adds a publish record naming it, so a failed or interrupted load leaves the
 previous warehouse untouched, and a rerun simply starts a new version.
 Dimensions are written before the facts that refer to them, and facts are
 written partitioned by a yyyymm ``month_key``, range-clustered and sorted by
@@ -10,6 +10,7 @@ date within it so date filters prune folders and row groups.
 
 from __future__ import annotations
 
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,7 +23,9 @@ from starmart.schemas import FACTS, DIMENSIONS, FEEDS, LOAD_FEEDS
 from starmart.session import path_exists
 from starmart.sources.feeds import Feeds
 
-POINTER = "CURRENT"
+# Folder of publish records: one small file per publish, named so that the
+# latest sorts last; the newest record names the current version.
+POINTER = "_published"
 
 
 class CheckFailed(RuntimeError):
@@ -35,24 +38,35 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file by writing a sibling and renaming it over."""
-    fs, target = _hadoop_fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
+def publish_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` the current version under ``root``.
+
+    A new record file is written under a temporary name and renamed to its
+    final, never used name, so readers see the whole record or none of it.
+    Nothing is overwritten or deleted; earlier records stay as history.
+    """
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    records = f"{root.rstrip('/')}/{POINTER}"
+    fs, final = _hadoop_fs(spark, f"{records}/{name}")
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{records}/.{name}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(version.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise RuntimeError(f"could not publish {path}")
+    if not fs.rename(tmp, final):
+        raise RuntimeError(f"could not publish {version} under {root}")
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The version named by the newest publish record under ``root``, if any."""
+    records = f"{root.rstrip('/')}/{POINTER}"
+    if not path_exists(spark, records):
+        return None
+    fs, path = _hadoop_fs(spark, records)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(path))
+    names = [n for n in names if not n.startswith(".")]
+    if not names:
         return None
-    return "".join(r.value for r in spark.read.text(path).collect()).strip()
+    return "".join(r.value for r in spark.read.text(f"{records}/{names[-1]}").collect()).strip()
 
 
 def stored_schema(name: str) -> T.StructType:
@@ -89,7 +103,7 @@ class Warehouse:
 
     @staticmethod
     def current(spark: SparkSession, target: str) -> "Warehouse | None":
-        version = _read_text(spark, f"{target.rstrip('/')}/{POINTER}")
+        version = current_version(spark, target)
         return Warehouse(spark, f"{target.rstrip('/')}/{version}") if version else None
 
 
@@ -242,7 +256,7 @@ def init_warehouse(spark: SparkSession, target: str) -> Warehouse:
         writer.parquet(f"{target.rstrip('/')}/{version}/{name}")
     spark.createDataFrame([], facts.usage_quarantine_schema()).write.mode("error").parquet(
         f"{target.rstrip('/')}/{version}/usage_quarantine")
-    _write_text(spark, f"{target.rstrip('/')}/{POINTER}", version)
+    publish_version(spark, target, version)
     return Warehouse(spark, f"{target.rstrip('/')}/{version}")
 
 
@@ -261,7 +275,7 @@ def load_warehouse(spark: SparkSession, feed_dir: str, target: str, fmt: str = "
     d = build_dimensions(staged, out)
     f = build_facts(staged, d, out)
     run_checks({**d, **f}, staged)
-    _write_text(spark, f"{target}/{POINTER}", version)
+    publish_version(spark, target, version)
     wh = Warehouse(spark, out)
     if publish_views:
         from starmart.plans.marts import publish_marts

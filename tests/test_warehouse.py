@@ -23,6 +23,9 @@ def test_full_load_twice_gives_identical_tables(spark, sf0001, scratch):
     b = load_warehouse(spark, sf0001, f"{scratch}/wh")
     assert a.root != b.root
     assert Warehouse.current(spark, f"{scratch}/wh").root == b.root
+    # Publishing adds a record and overwrites none; both versions stay readable.
+    records = [n for n in os.listdir(f"{scratch}/wh/_published") if not n.startswith(".")]
+    assert len(records) == 2 and os.path.isdir(a.root)
     for name in ("dim_subscriber", "dim_geo", "dim_cell_site", "dim_date", "dim_time"):
         assert sorted(map(tuple, a[name].collect())) == sorted(map(tuple, b[name].collect()))
     drop_keys = lambda df: sorted(map(tuple, df.drop("usage_key").collect()))
