@@ -23,9 +23,13 @@ class DuplicateKeyError(RuntimeError):
 
 
 def require_unique(df: DataFrame, key: str, what: str) -> None:
-    """Fail when a non-blank business key repeats (one aggregation job)."""
+    """Fail when a non-blank business key repeats, naming the five smallest repeats.
+
+    The ordered top five is taken per partition and merged, so the check is a
+    single job whatever the number of partitions.
+    """
     dup = (df.filter(non_blank(key)).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-           .filter("n > 1").select(key).limit(5).collect())
+           .filter("n > 1").select(key).orderBy(key).limit(5).collect())
     if dup:
         raise DuplicateKeyError(f"{what}: repeated {key} {[r[0] for r in dup]}")
 
