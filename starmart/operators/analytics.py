@@ -390,27 +390,32 @@ def subscription_intervals_merged(subscriptions: DataFrame) -> DataFrame:
 def data_sessions(usage: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each subscriber's DATA events into sessions separated by more than ``gap_minutes``.
 
-    Events are ordered inside (subscriber, time bucket) partitions. The first
-    event of a bucket looks back at the last event time of the subscriber's
-    previous non-empty bucket, and session numbers are offset by the starts of
-    earlier buckets, both from one-row-per-bucket summaries.
+    Events are ordered inside (subscriber, time bucket) partitions, where every
+    event but a bucket's first is classified from its predecessor. A
+    one-row-per-bucket summary (first and last time, starts after the first)
+    then decides, from the previous non-empty bucket's last time, whether the
+    first event starts a session, and gives each bucket the number of starts
+    before it. The summary is joined back to the events once.
     """
     e = (usage.filter((F.col("service_code") == "DATA") & non_blank("subscriber_id"))
          .select("subscriber_id", "event_ts", "traffic_mb", hour_bucket(F.col("event_ts")).alias("_b")))
-    per_bucket = e.groupBy("subscriber_id", "_b").agg(F.max("event_ts").alias("_bmax"))
-    wb = Window.partitionBy("subscriber_id").orderBy("_b")
-    per_bucket = per_bucket.withColumn("_prev_bmax", F.lag("_bmax").over(wb))
-    e = e.join(per_bucket.select("subscriber_id", "_b", "_prev_bmax"), ["subscriber_id", "_b"])
     wi = Window.partitionBy("subscriber_id", "_b").orderBy("event_ts")
-    prev = F.coalesce(F.lag("event_ts").over(wi), F.col("_prev_bmax"))
-    gap = F.col("event_ts") > prev + F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    e = e.withColumn("_start", (prev.isNull() | gap).cast("int"))
+    prev = F.lag("event_ts").over(wi)
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    # 1 where an event after the bucket's first starts a session; 0 for the bucket's first event.
+    e = e.withColumn("_start", (prev.isNotNull() & (F.col("event_ts") > prev + gap)).cast("int"))
     e = e.withColumn("_local", F.sum("_start").over(wi.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = e.groupBy("subscriber_id", "_b").agg(F.sum("_start").alias("_n"))
-    starts = starts.withColumn("_off", F.coalesce(
-        F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    e = e.join(starts.select("subscriber_id", "_b", "_off"), ["subscriber_id", "_b"])
-    e = e.withColumn("_session", F.col("_off") + F.col("_local"))
+    wb = Window.partitionBy("subscriber_id").orderBy("_b")
+    per_bucket = (e.groupBy("subscriber_id", "_b")
+                  .agg(F.min("event_ts").alias("_bmin"), F.max("event_ts").alias("_bmax"),
+                       F.sum("_start").alias("_inner")))
+    prev_max = F.lag("_bmax").over(wb)
+    first_starts = (prev_max.isNull() | (F.col("_bmin") > prev_max + gap)).cast("int")
+    per_bucket = per_bucket.withColumn("_first", first_starts)
+    per_bucket = per_bucket.withColumn("_off", F.coalesce(
+        F.sum(F.col("_first") + F.col("_inner")).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    e = e.join(per_bucket.select("subscriber_id", "_b", "_first", "_off"), ["subscriber_id", "_b"])
+    e = e.withColumn("_session", F.col("_off") + F.col("_first") + F.col("_local"))
     return (e.groupBy("subscriber_id", "_session")
             .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"),
                  F.count(F.lit(1)).alias("events"), _sum0("traffic_mb").alias("traffic_mb"))
