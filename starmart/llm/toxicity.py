@@ -74,7 +74,7 @@ class ToxicityModel:
 def _fit(kept: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, rounds: int = 300, rate: float = 0.05,
          shrink: float = 2e-4) -> ToxicityModel:
     """Full-batch Adam on log loss; ``rows`` hold places in ``kept``."""
-    lengths = np.array([len(r) for r in rows])
+    lengths = np.array([len(r) for r in rows], int)
     of_row, at = np.repeat(np.arange(len(rows)), lengths), np.concatenate([*rows, np.zeros(0, int)]).astype(int)
     n, m = len(rows), len(kept)
     random = np.random.default_rng(7)
