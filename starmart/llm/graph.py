@@ -37,25 +37,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def member_filter(keys: DataFrame, column: str) -> tuple:
+def member_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> tuple:
     """A filter of fixed size for the longs in a column: it passes all of them, and few others while they are few.
 
     It keeps texts that a join would drop out of the shuffle.
     """
-    place = F.shiftrightunsigned(F.col(column), 64 - FILTER_BITS)
+    place = F.shiftrightunsigned(F.col(column), 64 - bits)
     maps = (keys.select(place.alias("place"))
             .groupBy(F.expr("place div 32768").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.expr("place % 32768")).alias("bits")))
-    # At most 2**FILTER_BITS bits in all.
+    # At most 2**bits bits in all.
     return tuple((r.bucket, bytes(r.bits)) for r in maps.collect())
 
 
-def filter_bits(found: tuple) -> np.ndarray:
+def filter_bits(found: tuple, bits: int = FILTER_BITS) -> np.ndarray:
     """The filter as one array of bits, in bytes."""
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    out = np.zeros(1 << bits - 3, np.uint8)
     for bucket, part in found:
-        bits[bucket * len(part):(bucket + 1) * len(part)] = np.frombuffer(part, np.uint8)
-    return bits
+        out[bucket * len(part):(bucket + 1) * len(part)] = np.frombuffer(part, np.uint8)
+    return out
+
+
+def are_members(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the keys (as unsigned 64-bit numbers) pass the filter."""
+    place = keys >> np.uint64(64 - len(bits).bit_length() - 2)
+    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
 def passes(found: tuple, key: Column, spark) -> Column:
@@ -64,7 +70,6 @@ def passes(found: tuple, key: Column, spark) -> Column:
 
     @F.arrow_udf("boolean")
     def member(keys: pa.Array) -> pa.Array:
-        place = keys.to_numpy(zero_copy_only=False).view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-        return pa.array(shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1)
+        return pa.array(are_members(shared.value, keys.to_numpy(zero_copy_only=False).view(np.uint64)))
 
     return member(key)

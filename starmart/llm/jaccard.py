@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart.llm import textbytes as tb
-from starmart.llm.graph import connected_components, member_filter, passes
+from starmart.llm.graph import are_members, connected_components, filter_bits, member_filter, passes
 from starmart.session import materialize, new_run_dir
 
 # Counters of the frequency estimate (4 MB, whatever the input), and how they are cut up for adding.
@@ -33,6 +33,9 @@ MOST_LEVELS, CHECK_COST = 8, 40
 # Documents are compared first with others under so many of their prefix tokens.
 FIRST_KEYS = 8
 
+# Bits of the filter for prefix tokens that may occur twice (16 MB, whatever the input).
+TOKEN_BITS = 27
+
 SKETCH = "row long, doc_id {id}, n int, set long, slice int, counts binary"
 
 
@@ -86,21 +89,43 @@ def prefix(tokens: np.ndarray, counts: np.ndarray, noise: float, percent: int) -
     return tokens[order[:shortest + level - 1]], level, int((frequency <= 1.5 * noise + 3).sum())
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray) -> Iterator[tuple]:
+    """(row, size of the set, level, share of rare tokens, prefix) of each document with tokens, a list for each batch."""
     noise = float(np.median(counts))
-    seeds = np.arange(1, FIRST_KEYS + 1, dtype=np.uint64)[:, None] * np.uint64(0xD6E8FEB86659FD93)
     for batch in batches:
         out = []
         for row, found in zip(batch["row"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
             if len(found):
                 tokens, level, rare = prefix(found, counts, noise, percent)
-                first = np.unique(tokens[np.argmin(tb.mixed(tokens ^ seeds), 1)])
-                out.append((row, len(found), level, rare / len(found), tokens.view(np.int64), first.view(np.int64)))
-        row, n, level, rare, tokens, first = zip(*out, strict=True) if out else [[]] * 6
+                out.append((row, len(found), level, rare / len(found), tokens))
+        if out:
+            yield tuple(zip(*out, strict=True))
+
+
+def _first_keys(batches, words: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A few tokens of each prefix, chosen by hash."""
+    seeds = np.arange(1, FIRST_KEYS + 1, dtype=np.uint64)[:, None] * np.uint64(0xD6E8FEB86659FD93)
+    for row, n, _, rare, tokens in _prefixes(batches, words, percent, counts):
+        first = [np.unique(t[np.argmin(tb.mixed(t ^ seeds), 1)]).view(np.int64) for t in tokens]
+        yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array(rare, pa.float64()),
+                                          pa.array(first, pa.list_(pa.int64()))], ["row", "n", "rare", "first"])
+
+
+def _places(batches, words: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Places of all prefix tokens in the token filter."""
+    for *_, tokens in _prefixes(batches, words, percent, counts):
+        place = np.concatenate(tokens) >> np.uint64(64 - TOKEN_BITS)
+        yield pa.RecordBatch.from_arrays([place.astype(np.int32)], ["place"])
+
+
+def _met_tokens(batches, words: int, percent: int, counts: np.ndarray, met: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Prefix tokens, with their positions, that may occur in another prefix."""
+    for row, n, level, _, tokens in _prefixes(batches, words, percent, counts):
+        at = [np.flatnonzero(are_members(met, t)) for t in tokens]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array(level, pa.int32()), pa.array(rare, pa.float64()),
-             pa.array(tokens, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))],
-            ["row", "n", "level", "rare", "tokens", "first"])
+            [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array(level, pa.int32()),
+             pa.array([t[i].view(np.int64) for t, i in zip(tokens, at, strict=True)], pa.list_(pa.int64())),
+             pa.array([i.astype(np.int32) for i in at], pa.list_(pa.int32()))], ["row", "n", "level", "tokens", "at"])
 
 
 def _linked(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -149,15 +174,11 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     profiles = profiles.where("slice is null").select("row", "doc_id", "n", "set")
     counts = spark.sparkContext.broadcast(np.concatenate([np.frombuffer(r.counts, np.int64) for r in parts]))
     texts = texts.select("row", "text")
-    texts.mapInArrow(lambda b: _prefixes(b, words, percent, counts.value),
-                     "row long, n int, level int, rare double, tokens array<long>, first array<long>"
-                     ).write.parquet(f"{folder}/prefixes")
-    prefixes = spark.read.parquet(f"{folder}/prefixes")
     # One document stands for all with the same set.
     sets = materialize(profiles.where("n > 0").groupBy("n", "set").agg(F.min("row").alias("row"), F.min("doc_id").alias("least")))
 
-    keys = (prefixes.join(sets.select("row"), "row", "left_semi").dropDuplicates(["row"])
-            .select("row", "n", "rare", F.explode("first").alias("token")))
+    keys = (texts.mapInArrow(lambda b: _first_keys(b, words, percent, counts.value), "row long, n int, rare double, first array<long>")
+            .join(sets.select("row"), "row", "left_semi").select("row", "n", "rare", F.explode("first").alias("token")))
     typical = materialize(keys.groupBy("token").agg(F.min(F.struct("rare", "row", "n")).alias("other"), F.count("*").alias("times"))
                           .where("times > 1").select("token", F.col("other.row").alias("b"), F.col("other.n").alias("m")))
     pairs = (keys.join(typical, "token").where(F.col("row") != F.col("b"))
@@ -165,9 +186,14 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     links = materialize(_linked(texts, pairs, words, percent))
     groups = connected_components(links)
 
-    tokens = (prefixes.join(sets.select("row"), "row", "left_semi").dropDuplicates(["row"])
-              .join(groups.withColumnRenamed("node", "row"), "row", "left")
-              .select("row", "n", "level", F.coalesce("component", "row").alias("group"), F.posexplode("tokens").alias("at", "token")))
+    met = (texts.mapInArrow(lambda b: _places(b, words, percent, counts.value), "place int").groupBy("place").count().where("count > 1")
+           .select(F.shiftleft(F.col("place").cast("long"), 64 - TOKEN_BITS).alias("token")))
+    met = spark.sparkContext.broadcast(filter_bits(member_filter(met, "token", TOKEN_BITS), TOKEN_BITS))
+    tokens = (texts.mapInArrow(lambda b: _met_tokens(b, words, percent, counts.value, met.value),
+                               "row long, n int, level int, tokens array<long>, at array<int>").where("size(tokens) > 0")
+              .join(sets.select("row"), "row", "left_semi").join(groups.withColumnRenamed("node", "row"), "row", "left")
+              .select("row", "n", "level", F.coalesce("component", "row").alias("group"), F.explode(F.arrays_zip("tokens", "at")).alias("of"))
+              .select("row", "n", "level", "group", F.col("of.tokens").alias("token"), F.col("of.at").alias("at")))
     a, b = tokens.alias("a"), tokens.alias("b")
     level = F.least("a.level", "b.level")
     needed = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-9)

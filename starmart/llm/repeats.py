@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import textbytes as tb
-from starmart.llm.graph import FILTER_BITS, filter_bits, member_filter
+from starmart.llm.graph import are_members, filter_bits, member_filter, passes
 from starmart.session import materialize, new_run_dir
 
 # Words of an anchor, and of a longer prefix.
-PREFIX, LONG_PREFIX = 8, 20
+PREFIX, LONG_PREFIX = 12, 20
 # Text pieces under one prefix before it is made longer.
 GROUP_PIECES = 20_000
 # Words whose suffixes a task orders at once; a task adds whole groups until there are so many.
@@ -71,8 +71,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int, repeated: np.ndarray
             starts, ends, hashes, first_word, found = anchors(data, offsets, window)
             if not len(found[0]):
                 continue
-            place = found[1].view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-            known = repeated[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+            known = are_members(repeated, found[1].view(np.uint64))
             row, prefix, lowest, highest, anchor = (x[known] for x in found)
             piece = tb.mixed(tb.span_hashes(hashes, lowest, highest + window) + (anchor - lowest).astype(np.uint64))
             texts = []
@@ -151,7 +150,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     Bit i of windows says that the ``window`` words from word at + i on occur elsewhere too,
     in the same document or another. Words are split at white space and compared as they
-    are. A row given twice counts once; shorter and null texts have no windows.
+    are. A row given twice repeats itself; shorter and null texts have no windows.
     ``window`` is at least 28 and at most 63 + PREFIX.
     """
     spark = documents.sparkSession
@@ -165,7 +164,8 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
      .write.option("compression", "zstd").parquet(folder))
     pieces = spark.read.parquet(folder)
     kept = pieces.where("text is not null").select("prefix", "piece", "anchor", "text")
-    large = kept.groupBy("prefix").count().where(F.col("count") > GROUP_PIECES).select("prefix", F.lit(True).alias("large"))
+    # A prefix that only looks large to the filter is made longer too, which changes no result.
+    large = member_filter(kept.groupBy("prefix").count().where(F.col("count") > GROUP_PIECES), "prefix")
     # Windows reach over at least LONG_PREFIX words from the anchor's start, or back from its end.
     half = window - LONG_PREFIX
     words = F.split(F.trim(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " ")), " ")
@@ -175,9 +175,12 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
                                                    LONG_PREFIX)).alias("prefix"),
                       F.lit(0).alias("low"), (F.col("anchor") - half - 1).alias("high"))
     whole = F.struct("prefix", F.lit(0).alias("low"), F.lit(window).alias("high"))
-    groups = (kept.join(large, "prefix", "left")
-              .withColumn("part", F.explode(F.when(F.col("large"), F.array(ahead, behind)).otherwise(F.array(whole))))
-              .select("part.*", "piece", "text").where("high >= 0"))
+    groups = kept.select(whole.alias("part"), "piece", "text")
+    if large:
+        parts = F.when(F.col("large"), F.array(ahead, behind)).otherwise(F.array(whole))
+        groups = (kept.withColumn("large", passes(large, F.col("prefix"), spark))
+                  .select(F.explode(parts).alias("part"), "piece", "text"))
+    groups = groups.select("part.*", "piece", "text").where("high >= 0")
     marks = (groups.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(lambda b: _trees(b, window), "piece long, windows long")
              .groupBy("piece").agg(F.bit_or("windows").alias("windows")))
     return (pieces.select("row", "piece", "at").join(materialize(marks), "piece").groupBy("row")
