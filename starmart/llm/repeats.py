@@ -25,7 +25,9 @@ from starmart.llm.graph import are_members, filter_bits, member_filter, passes
 from starmart.session import materialize, new_run_dir
 
 # Words of an anchor, and of a longer prefix.
-PREFIX, LONG_PREFIX = 12, 20
+PREFIX, LONG_PREFIX = 16, 20
+# Bits of the filter for anchors that occur twice (16 MB, whatever the input).
+ANCHOR_BITS = 27
 # Text pieces under one prefix before it is made longer.
 GROUP_PIECES = 20_000
 # Words whose suffixes a task orders at once; a task adds whole groups until there are so many.
@@ -151,13 +153,13 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     Bit i of windows says that the ``window`` words from word at + i on occur elsewhere too,
     in the same document or another. Words are split at white space and compared as they
     are. A row given twice repeats itself; shorter and null texts have no windows.
-    ``window`` is at least 28 and at most 63 + PREFIX.
+    ``window`` is at least 2 * LONG_PREFIX - PREFIX and at most 62 + PREFIX.
     """
     spark = documents.sparkSession
     texts = documents.select(tb.row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
     repeated = (texts.mapInArrow(lambda b: _prefixes(b, window), "prefix long")
                 .groupBy("prefix").count().where("count > 1"))
-    repeated = spark.sparkContext.broadcast(filter_bits(member_filter(repeated, "prefix")))
+    repeated = spark.sparkContext.broadcast(filter_bits(member_filter(repeated, "prefix", ANCHOR_BITS), ANCHOR_BITS))
     folder = new_run_dir(spark, "repeats")
     (texts.mapInArrow(lambda b: _pieces(b, window, repeated.value),
                       "row long, prefix long, piece long, at int, anchor int, text string")
