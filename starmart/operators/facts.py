@@ -23,10 +23,6 @@ from starmart.operators.keys import bounded_broadcast, row_keys
 from starmart.schemas import MONEY, RATIO
 
 
-class LoadError(RuntimeError):
-    """A surviving fact row breaks a NOT NULL or range rule."""
-
-
 def _lookup(dim: DataFrame, code: str, key: str) -> DataFrame:
     return dim.select(F.col(code).alias(f"_{code}"), key)
 
@@ -168,11 +164,3 @@ def with_codes_network(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame
     return (fact.join(bounded_broadcast(c), "cell_key")
             .select("date_key", "time_key", "cell_id", "traffic_mb", "call_attempts", "call_successes",
                     "call_drops", "success_ratio", "drop_ratio"))
-
-
-def require_no_nulls(df: DataFrame, cols: list[str], what: str) -> None:
-    """Fail when any of ``cols`` holds a NULL (one aggregation job)."""
-    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    bad = {c: row[c] for c in cols if row[c]}
-    if bad:
-        raise LoadError(f"{what}: NULL values in NOT NULL columns {bad}")

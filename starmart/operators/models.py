@@ -78,7 +78,7 @@ def churn_prediction(subscribers: DataFrame, usage: DataFrame, payments: DataFra
     feats = (base.join(_usage_features(usage, cutoff), "subscriber_id", "left")
              .join(_payment_features(payments, billing, cutoff), "subscriber_id", "left"))
     feats = feats.withColumn("trend_30", F.col("events_30") * 3.0 / (F.col("events_30_90") + 1.0))
-    feats = feats.fillna(0, subset=[c for c in NUMERIC_FEATURES if c != "days_since_last_event"])
+    feats = feats.fillna(0, subset=[c for c in NUMERIC_FEATURES if not c.startswith("days_since_")])
     feats = feats.fillna(9999, subset=["days_since_last_event", "days_since_payment"])
     feats = feats.withColumns({c: F.col(c).cast("double") for c in NUMERIC_FEATURES})
     stages = [StringIndexer(inputCols=["segment", "customer_type"], outputCols=["seg_i", "ct_i"],
