@@ -103,19 +103,14 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, count
 
 
 def _first_keys(batches, words: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A few tokens of each prefix, chosen by hash."""
+    """A few tokens of each prefix, chosen by hash, and the places of all its tokens in the token filter."""
     seeds = np.arange(1, FIRST_KEYS + 1, dtype=np.uint64)[:, None] * np.uint64(0xD6E8FEB86659FD93)
     for row, n, _, rare, tokens in _prefixes(batches, words, percent, counts):
         first = [np.unique(t[np.argmin(tb.mixed(t ^ seeds), 1)]).view(np.int64) for t in tokens]
-        yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array(rare, pa.float64()),
-                                          pa.array(first, pa.list_(pa.int64()))], ["row", "n", "rare", "first"])
-
-
-def _places(batches, words: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Places of all prefix tokens in the token filter."""
-    for *_, tokens in _prefixes(batches, words, percent, counts):
-        place = np.concatenate(tokens) >> np.uint64(64 - TOKEN_BITS)
-        yield pa.RecordBatch.from_arrays([place.astype(np.int32)], ["place"])
+        places = [(t >> np.uint64(64 - TOKEN_BITS)).astype(np.int32) for t in tokens]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array(rare, pa.float64()), pa.array(first, pa.list_(pa.int64())),
+             pa.array(places, pa.list_(pa.int32()))], ["row", "n", "rare", "first", "places"])
 
 
 def _met_tokens(batches, words: int, percent: int, counts: np.ndarray, met: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -177,7 +172,11 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     # One document stands for all with the same set.
     sets = materialize(profiles.where("n > 0").groupBy("n", "set").agg(F.min("row").alias("row"), F.min("doc_id").alias("least")))
 
-    keys = (texts.mapInArrow(lambda b: _first_keys(b, words, percent, counts.value), "row long, n int, rare double, first array<long>")
+    # Written once, as splitting and hashing the texts costs more than all that follows.
+    first = "row long, n int, rare double, first array<long>, places array<int>"
+    texts.mapInArrow(lambda b: _first_keys(b, words, percent, counts.value), first).write.parquet(f"{folder}/prefixes")
+    prefixes = spark.read.schema(first).parquet(f"{folder}/prefixes")
+    keys = (prefixes.select("row", "n", "rare", "first")
             .join(sets.select("row"), "row", "left_semi").select("row", "n", "rare", F.explode("first").alias("token")))
     typical = materialize(keys.groupBy("token").agg(F.min(F.struct("rare", "row", "n")).alias("other"), F.count("*").alias("times"))
                           .where("times > 1").select("token", F.col("other.row").alias("b"), F.col("other.n").alias("m")))
@@ -186,7 +185,7 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     links = materialize(_linked(texts, pairs, words, percent))
     groups = connected_components(links)
 
-    met = (texts.mapInArrow(lambda b: _places(b, words, percent, counts.value), "place int").groupBy("place").count().where("count > 1")
+    met = (prefixes.select(F.explode("places").alias("place")).groupBy("place").count().where("count > 1")
            .select(F.shiftleft(F.col("place").cast("long"), 64 - TOKEN_BITS).alias("token")))
     met = spark.sparkContext.broadcast(filter_bits(member_filter(met, "token", TOKEN_BITS), TOKEN_BITS))
     tokens = (texts.mapInArrow(lambda b: _met_tokens(b, words, percent, counts.value, met.value),
