@@ -311,8 +311,9 @@ def payment_retry_success(payments: DataFrame, within_hours: int = 24) -> DataFr
         F.explode(F.array(F.col("payment_ts").cast("date"), F.date_sub(F.col("payment_ts").cast("date"), 1)))
         .alias("_b"), F.lit(0).alias("_kind"))
     both = fails.unionByName(succ)
-    w = (Window.partitionBy("subscriber_id", "_b").orderBy("payment_ts", "_kind")
-         .rowsBetween(1, Window.unboundedFollowing))
+    # Latest first, so that the minimum is carried along rather than sought anew for each row.
+    w = (Window.partitionBy("subscriber_id", "_b").orderBy(F.desc("payment_ts"), F.desc("_kind"))
+         .rowsBetween(Window.unboundedPreceding, -1))
     nxt = F.min(F.when(F.col("_kind") == 0, F.col("payment_ts"))).over(w)
     out = both.withColumn("_next", nxt).filter(F.col("_kind") == 1)
     limit = F.col("payment_ts") + F.expr(f"INTERVAL {within_hours} HOURS")

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from starmart.functions.expressions import dec, non_blank
 from starmart.operators.dimensions import require_unique
 from starmart.operators.keys import bounded_broadcast
+from starmart.session import materialize
 
 # Service preference weights by segment, in category order DATA, VOICE, SMS.
 SERVICE_WEIGHTS = {
@@ -106,11 +107,13 @@ def weighted_assign(subscribers: DataFrame, seed: int = 42, weights=None) -> Dat
 def unique_subscribers(subscribers: DataFrame, *cols: str) -> DataFrame:
     """One row per non-blank subscriber_id, so lookups never multiply event rows.
 
-    IDs are unique in a valid feed; should one repeat, the smallest value of
-    each attribute is taken so the result stays deterministic.
+    IDs are unique in a valid feed; should one repeat, its smallest record (by
+    ``cols``, in their order, NULL first) is taken whole. The result is stored:
+    adaptive execution splits a very busy account's events in a join only if the
+    other side comes from a plain scan, not straight from an aggregation.
     """
     subs = subscribers.filter(non_blank("subscriber_id"))
-    return subs.groupBy("subscriber_id").agg(*[F.min(c).alias(c) for c in cols])
+    return materialize(subs.groupBy("subscriber_id").agg(F.min(F.struct(*cols)).alias("_one")).select("subscriber_id", "_one.*"))
 
 
 def events_in_lifetime(usage: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -316,6 +319,8 @@ def usage_tariff_asof(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     w = Window.partitionBy("subscriber_id", "_d").orderBy(F.col("valid_from").desc(), F.col("subscription_id"))
     best = (cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
             .select(F.col("subscriber_id").alias("_s"), F.col("_d").alias("_day"), "subscription_id", "_tariff"))
+    # Stored, so that the join can split the events of a very busy account.
+    best = materialize(best)
     j = usage.join(best, (usage.subscriber_id == best._s) & (d == best._day), "left")
     tariff = F.col("_tariff")
     matches = F.when(F.col("tariff_code").isNotNull() & tariff.isNotNull(), F.col("tariff_code") == tariff)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import shared_dir
+from starmart.session import materialize
 
 # Largest estimated size, in bytes, of a side that may be broadcast.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -51,22 +51,30 @@ def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str, offset
         w = Window.orderBy(*order_cols)
         return df.withColumn(key_col, (base + F.row_number().over(w)).cast("int"))
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    # Materialize once so partition ids and positions stay fixed for both uses below.
-    ranged = ranged.checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    return number_rows(ranged, key_col, base).withColumn(key_col, F.col(key_col).cast("int"))
+
+
+def number_rows(df: DataFrame, key_col: str, offset: Column | int = 0) -> DataFrame:
+    """Add a long ``key_col`` = offset + 1, 2, 3, ... in the order of partitions and of the rows in them.
+
+    The rows are stored once, so partition numbers and positions stay fixed; only
+    the count of each partition is brought together.
+    """
+    placed = materialize(df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()))
+    return _numbered(placed, key_col, offset)
+
+
+def _numbered(placed: DataFrame, key_col: str, offset: Column | int) -> DataFrame:
+    base = offset if isinstance(offset, Column) else F.lit(offset)
     local = F.col("_mid") - (F.col("_pid").cast("long") * F.lit(1 << 33))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_base"))
-    out = (ranged.join(F.broadcast(offsets), "_pid")
-           .withColumn(key_col, (base + F.col("_base") + local + 1).cast("int"))
-           .drop("_pid", "_mid", "_base"))
-    return out
+    return (placed.join(F.broadcast(offsets), "_pid")
+            .withColumn(key_col, (base + F.col("_base") + local + 1).cast("long"))
+            .drop("_pid", "_mid", "_base"))
 
 
 def max_key(df: DataFrame, key_col: str) -> int:

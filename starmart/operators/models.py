@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.expressions import non_blank
+from starmart.session import materialize
+
+# A trend and a season need a year of revenue.
+TREND_MONTHS = 12
 
 
 def _usage_features(usage: DataFrame, cutoff: dt.date) -> DataFrame:
@@ -80,7 +84,8 @@ def churn_prediction(subscribers: DataFrame, usage: DataFrame, payments: DataFra
     feats = feats.withColumn("trend_30", F.col("events_30") * 3.0 / (F.col("events_30_90") + 1.0))
     feats = feats.fillna(0, subset=[c for c in NUMERIC_FEATURES if not c.startswith("days_since_")])
     feats = feats.fillna(9999, subset=["days_since_last_event", "days_since_payment"])
-    feats = feats.withColumns({c: F.col(c).cast("double") for c in NUMERIC_FEATURES})
+    # Stored, as every fitting stage and the scoring read it.
+    feats = materialize(feats.withColumns({c: F.col(c).cast("double") for c in NUMERIC_FEATURES}))
     stages = [StringIndexer(inputCols=["segment", "customer_type"], outputCols=["seg_i", "ct_i"],
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=["seg_i", "ct_i"], outputCols=["seg_v", "ct_v"], handleInvalid="keep"),
@@ -120,6 +125,7 @@ def subscriber_segmentation(subscribers: DataFrame, usage: DataFrame, payments:
         "log_events": F.log1p(F.col("events")),
         "fail_rate": F.col("failed") / F.greatest(F.col("payments"), F.lit(1.0)),
     })
+    f = materialize(f)
     cols = ["data_share", "voice_share", "sms_share", "log_revenue", "log_events", "active_days", "fail_rate",
             "avg_payment"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw"),
@@ -132,45 +138,41 @@ def subscriber_segmentation(subscribers: DataFrame, usage: DataFrame, payments:
 
 
 def revenue_forecast(usage: DataFrame, horizon: int = 6, history_until: dt.date | None = None) -> DataFrame:
-    """Forecast monthly usage revenue per service for the ``horizon`` months after the history.
-
-    Classical multiplicative decomposition per service, all as grouped
-    aggregates over the monthly series (one row per service and month): an
-    exponential trend (``regr_slope`` / ``regr_intercept`` on log revenue); a
-    seasonal index per calendar month, the mean ratio of revenue to that
-    trend, normalised to average 1; and the trend refitted on the
-    deseasonalised series. ``history_until`` cuts the history at a month,
-    which is how the model is backtested on held-out months.
+    """Forecast monthly usage revenue per service for the ``horizon`` months after the latest month of all usage.
+
+    Classical multiplicative decomposition per service over the monthly series
+    (one row per service and month): an exponential trend on log revenue, a
+    seasonal index per calendar month (mean ratio of revenue to that trend,
+    averaging 1), and the trend refitted without the season. A service with
+    revenue in fewer than TREND_MONTHS months gets its average month instead, and
+    events without a service code are a service of their own. ``history_until``
+    cuts the history at a month, to test the model on the months held out.
     """
     month = F.trunc(F.col("event_ts").cast("date"), "month")
-    u = usage if history_until is None else usage.filter(month <= F.lit(history_until))
-    m = (u.groupBy("service_code", month.alias("month_start"))
-         .agg(F.coalesce(F.sum("revenue_amount"), F.lit(0)).cast("double").alias("revenue")))
-    span = m.groupBy("service_code").agg(F.min("month_start").alias("_first"), F.max("month_start").alias("_last"))
-    m = m.join(span, "service_code").withColumn("t", F.months_between("month_start", "_first").cast("double"))
-    m = m.withColumn("_log", F.when(F.col("revenue") > 0, F.log(F.col("revenue"))))
-    trend0 = m.groupBy("service_code").agg(F.regr_slope("_log", "t").alias("_b0"),
-                                           F.regr_intercept("_log", "t").alias("_a0"))
-    m = m.join(trend0, "service_code")
-    level = F.exp(F.col("_a0") + F.col("_b0") * F.col("t"))
-    m = m.withColumn("_ratio", F.when(level > 0, F.col("revenue") / level))
-    season = m.groupBy("service_code", F.month("month_start").alias("_mo")).agg(F.avg("_ratio").alias("_raw"))
-    per_svc = Window.partitionBy("service_code")
-    season = season.withColumn("season", F.coalesce(F.col("_raw") / F.avg("_raw").over(per_svc), F.lit(1.0)))
-    m = m.join(season.select("service_code", "_mo", "season"),
-               ["service_code"]).filter(F.month("month_start") == F.col("_mo"))
-    fit = (m.withColumn("_des", F.when(F.col("revenue") > 0, F.log(F.col("revenue") / F.col("season"))))
-           .groupBy("service_code", "_first", "_last")
-           .agg(F.regr_slope("_des", "t").alias("slope"), F.regr_intercept("_des", "t").alias("intercept")))
-    fut = fit.select("service_code", "slope", "intercept", "_first", "_last",
-                     F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    fut = (fut.withColumn("month_start", F.add_months("_last", F.col("h")))
-           .withColumn("t", F.months_between("month_start", "_first").cast("double")))
-    fut = fut.join(season.select(F.col("service_code").alias("_svc"), "_mo", "season"),
-                   (fut.service_code == F.col("_svc")) & (F.month(fut.month_start) == F.col("_mo")), "left")
-    idx = F.coalesce(F.col("season"), F.lit(1.0))
-    pred = F.exp(F.col("intercept") + F.col("slope") * F.col("t")) * idx
-    return fut.select("service_code", "month_start", F.col("h").alias("months_ahead"),
-                      F.round(pred, 4).cast("decimal(28,4)").alias("forecast_revenue"),
-                      F.round(F.exp(F.col("slope")) - 1, 6).alias("growth_per_month"),
-                      F.round(idx, 4).alias("seasonal_index"))
+    u = usage.filter(month.isNotNull() if history_until is None else month <= F.lit(history_until))
+    m = materialize(u.groupBy("service_code", month.alias("month_start"))
+                    .agg(F.coalesce(F.sum("revenue_amount"), F.lit(0)).cast("double").alias("revenue")))
+    last = F.lit(m.agg(F.max("month_start")).first()[0]).cast("date")
+    service = Window.partitionBy("service_code")
+    positive = F.col("revenue") > 0
+    m = m.withColumn("first", F.min("month_start").over(service))
+    m = m.withColumns({"t": F.months_between("month_start", "first"), "log": F.when(positive, F.log("revenue"))})
+    level = F.exp(F.regr_intercept("log", "t").over(service) + F.regr_slope("log", "t").over(service) * F.col("t"))
+    m = m.withColumn("ratio", F.col("revenue") / level)
+    m = m.withColumn("raw", F.avg("ratio").over(Window.partitionBy("service_code", F.month("month_start"))))
+    m = m.withColumn("season", F.col("raw") / F.avg("raw").over(service))
+    plain = F.when(positive & (F.col("season") > 0), F.log(F.col("revenue") / F.col("season")))
+    fit = m.groupBy("service_code", "first").agg(
+        F.regr_slope(plain, F.col("t")).alias("slope"), F.regr_intercept(plain, F.col("t")).alias("intercept"),
+        F.count_if(positive).alias("months"), F.avg("revenue").alias("average"),
+        F.collect_set(F.struct(F.month("month_start"), "season")).alias("seasons"))
+    fut = (fit.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+           .withColumn("month_start", F.add_months(last, F.col("months_ahead"))))
+    trend = F.col("months") >= TREND_MONTHS
+    index = F.when(trend, F.try_element_at(F.map_from_entries("seasons"), F.month("month_start")))
+    index = F.coalesce(index, F.lit(1.0))
+    fitted = F.exp(F.col("intercept") + F.col("slope") * F.months_between("month_start", "first")) * index
+    return fut.select("service_code", "month_start", "months_ahead",
+                      F.round(F.when(trend, fitted).otherwise(F.col("average")), 4).cast("decimal(28,4)").alias("forecast_revenue"),
+                      F.round(F.when(trend, F.exp("slope") - 1).otherwise(0.0), 6).alias("growth_per_month"),
+                      F.round(index, 4).alias("seasonal_index"))

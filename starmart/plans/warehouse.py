@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from starmart.operators import contracts, dimensions as dims, facts
 from starmart.schemas import FACTS, DIMENSIONS, FEEDS, LOAD_FEEDS
-from starmart.session import path_exists
+from starmart.session import file_system, path_exists
 from starmart.sources.feeds import Feeds
 
 # Folder of publish records: one small file per publish, named so that the
@@ -32,12 +32,6 @@ class CheckFailed(RuntimeError):
     """The new warehouse broke a data contract; nothing was published."""
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def publish_version(spark: SparkSession, root: str, version: str) -> None:
     """Make ``version`` the current version under ``root``.
 
@@ -47,7 +41,7 @@ def publish_version(spark: SparkSession, root: str, version: str) -> None:
     """
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     records = f"{root.rstrip('/')}/{POINTER}"
-    fs, final = _hadoop_fs(spark, f"{records}/{name}")
+    fs, final = file_system(spark, f"{records}/{name}")
     tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{records}/.{name}.tmp")
     out = fs.create(tmp, False)
     out.write(bytearray(version.encode("utf-8")))
@@ -61,7 +55,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     records = f"{root.rstrip('/')}/{POINTER}"
     if not path_exists(spark, records):
         return None
-    fs, path = _hadoop_fs(spark, records)
+    fs, path = file_system(spark, records)
     names = sorted(st.getPath().getName() for st in fs.listStatus(path))
     names = [n for n in names if not n.startswith(".")]
     if not names:

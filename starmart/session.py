@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -18,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Stream state lives on disk, so the number of keys seen isn't bounded by executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -63,21 +65,18 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark resolves ``path`` on, and the path in it.
 
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    A path without a scheme belongs to the session's default file system, as in
+    every read and write.
+    """
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check that works for any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = file_system(spark, path)
     return fs.exists(jpath)
 
 

@@ -88,3 +88,19 @@ def test_segmentation_separates_subscribers(spark, sf001):
     vec = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vec).transform(vec)
     score = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(vec)
     assert out.select("cluster").distinct().count() >= 3 and score > 0.1
+
+
+def test_forecast_covers_every_service(spark, sf0001):
+    from starmart.operators import models
+    usage = Feeds(spark, sf0001).usage
+    nameless = usage.limit(3).withColumn("service_code", F.lit(None).cast("string"))
+    usage = usage.unionByName(nameless)
+    last = usage.agg(F.max(F.trunc(F.col("event_ts").cast("date"), "month"))).first()[0]
+    rows = models.revenue_forecast(usage).collect()
+    services = {r.service_code for r in usage.select("service_code").distinct().collect()}
+    assert None in services and len(rows) == 6 * len(services)
+    assert {(r.service_code, r.months_ahead) for r in rows} == {(s, k) for s in services for k in range(1, 7)}
+    for r in rows:
+        assert (r.month_start.year - last.year) * 12 + r.month_start.month - last.month == r.months_ahead
+        assert r.forecast_revenue is not None and r.growth_per_month is not None and r.seasonal_index is not None
+    assert models.revenue_forecast(usage.limit(0)).count() == 0

@@ -70,3 +70,38 @@ def test_watermarked_revenue_closes_hours(spark, sf001):
     rows = got.collect()
     assert rows and all(r.hour_end <= latest for r in rows)
     assert len({r.hour_start for r in rows}) == len(rows)
+
+
+def test_ingest_numbers_rows_once_across_restarts(spark, sf0001, scratch):
+    wh = load_jobs.warehouse(spark, sf0001)
+    _split_into_files(spark, os.path.join(sf0001, "usage_events.parquet"), f"{scratch}/arrivals", 3)
+    files = sorted(f for f in os.listdir(f"{scratch}/arrivals") if f.endswith(".parquet"))
+    os.makedirs(f"{scratch}/landing")
+    for f in files:
+        shutil.copy(f"{scratch}/arrivals/{f}", f"{scratch}/landing")
+        sj.usage_stream_ingest(spark, f"{scratch}/landing", wh.dims(), f"{scratch}/fact", f"{scratch}/missed", f"{scratch}/ck")
+    fact = spark.read.parquet(f"{scratch}/fact")
+    n = wh["fact_usage"].count()
+    assert fact.select(sj.BATCH_COL).distinct().count() == 3
+    assert sorted(r.usage_key for r in fact.select("usage_key").collect()) == list(range(1, n + 1))
+    assert spark.read.parquet(f"{scratch}/missed").count() == wh.quarantine().count()
+
+
+def test_rows_are_numbered_over_many_partitions(spark):
+    from starmart.operators.keys import _numbered
+    # Partition numbers and row ids as Spark gives them to 5,000 partitions of two rows.
+    placed = spark.range(10_000).selectExpr("int(id div 2) _pid", "(id div 2) * 8589934592 + id % 2 _mid")
+    keys = _numbered(placed, "k", 7).agg(F.min("k"), F.max("k"), F.count_distinct("k")).first()
+    assert tuple(keys) == (8, 10_007, 10_000)
+
+
+def test_paths_belong_to_the_default_file_system(spark, sf0001, scratch):
+    from starmart.plans.warehouse import current_version, publish_version
+    from starmart.session import path_exists
+    os.makedirs(f"{scratch}/wh")
+    other = spark.newSession()
+    other.conf.set("fs.viewfs.mounttable.far.link./in", f"file://{scratch}")
+    other.conf.set("fs.defaultFS", "viewfs://far/")
+    assert path_exists(other, "/in/wh") and not path_exists(other, scratch)
+    publish_version(other, "/in/wh", "v-1")
+    assert current_version(other, "/in/wh") == "v-1" == current_version(spark, f"{scratch}/wh")
