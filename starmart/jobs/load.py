@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 
 from starmart.operators import contracts, dimensions as dims, facts
 from starmart.plans import marts
-from starmart.plans.warehouse import Warehouse, fact_row_counts as _fact_row_counts, load_warehouse
+from starmart.plans.warehouse import (Warehouse, build_candidate, fact_row_counts as _fact_row_counts, load_warehouse,
+                                      publish_candidate, run_checks, table_totals)
 from starmart.schemas import FEEDS, LOAD_FEEDS
 from starmart.session import materialize, shared_dir
 from starmart.sources.feeds import Feeds, row_counts
 
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
+_CANDIDATES: dict[tuple[str, str], tuple[Warehouse, dict[str, DataFrame]]] = {}
+_NETWORK: set[tuple[str, str]] = set()
+# What the network reports and the calendar read, and the feeds behind it.
+NETWORK_TABLES = ("dim_date", "dim_time", "dim_geo", "dim_cell_site", "fact_network_kpi")
+NETWORK_FEEDS = ("cell_sites", "network_kpi")
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
 
 
@@ -34,10 +40,30 @@ def warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
     key = (spark.sparkContext.applicationId, feed_dir)
     with _LOCK:
         if key not in _WAREHOUSES:
-            _WAREHOUSES[key] = load_warehouse(spark, feed_dir, warehouse_target(spark, feed_dir))
+            _WAREHOUSES[key] = publish_candidate(*candidate(spark, feed_dir))
         return _WAREHOUSES[key]
 
 
+def candidate(spark: SparkSession, feed_dir: str) -> tuple[Warehouse, dict[str, DataFrame]]:
+    """The warehouse built from ``feed_dir`` in this session before any check, and its feeds."""
+    key = (spark.sparkContext.applicationId, feed_dir)
+    with _LOCK:
+        if key not in _CANDIDATES:
+            _CANDIDATES[key] = build_candidate(spark, feed_dir, warehouse_target(spark, feed_dir))
+        return _CANDIDATES[key]
+
+
+def network_warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
+    """The warehouse for network reports: only their own tables must pass the checks."""
+    key = (spark.sparkContext.applicationId, feed_dir)
+    with _LOCK:
+        built, staged = candidate(spark, feed_dir)
+        if key not in _NETWORK:
+            run_checks({n: built[n] for n in NETWORK_TABLES}, {n: staged[n] for n in NETWORK_FEEDS})
+            _NETWORK.add(key)
+        return built
+
+
 def warehouse_full_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run a fresh full load and return its audit (rows per fact)."""
     wh = load_warehouse(spark, feed_dir, warehouse_target(spark, feed_dir))
@@ -64,7 +90,7 @@ def dim_date(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def calendar_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.calendar_coverage(warehouse(spark, feed_dir))
+    return marts.calendar_coverage(network_warehouse(spark, feed_dir))
 
 
 def dim_time(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -143,7 +169,7 @@ def fact_payment(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def fact_network_kpi(spark: SparkSession, feed_dir: str) -> DataFrame:
-    wh = warehouse(spark, feed_dir)
+    wh = network_warehouse(spark, feed_dir)
     return facts.with_codes_network(wh["fact_network_kpi"], wh.dims())
 
 
@@ -158,15 +184,15 @@ def fact_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 def check_not_null(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return contracts.not_null_violations(warehouse(spark, feed_dir).tables())
+    return contracts.not_null_violations(candidate(spark, feed_dir)[0].tables())
 
 
 def check_unique(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return contracts.unique_violations(warehouse(spark, feed_dir).tables())
+    return contracts.unique_violations(candidate(spark, feed_dir)[0].tables())
 
 
 def check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return contracts.foreign_key_violations(warehouse(spark, feed_dir).tables())
+    return contracts.foreign_key_violations(candidate(spark, feed_dir)[0].tables())
 
 
 def check_type_bounds(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -185,7 +211,7 @@ def churn_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def network_daily(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.network_daily(warehouse(spark, feed_dir))
+    return marts.network_daily(network_warehouse(spark, feed_dir))
 
 
 def revenue_report(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -197,7 +223,7 @@ def churn_first_months(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def network_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.network_latest(warehouse(spark, feed_dir), 20)
+    return marts.network_latest(network_warehouse(spark, feed_dir), 20)
 
 
 def mart_views(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -223,7 +249,7 @@ def arpu_month_over_month(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def network_traffic_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.network_traffic_rollup(warehouse(spark, feed_dir))
+    return marts.network_traffic_rollup(network_warehouse(spark, feed_dir))
 
 
 def feed_csv_round_trip(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -233,3 +259,13 @@ def feed_csv_round_trip(spark: SparkSession, feed_dir: str) -> DataFrame:
     from starmart.sources.csv import csv_round_trip
     f = Feeds(spark, feed_dir)
     return csv_round_trip(spark, {n: f[n] for n in ALL_FEEDS}, ALL_FEEDS, new_run_dir(spark, "csv_round_trip"))
+
+
+def warehouse_csv_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the nine feeds as CSV, load a warehouse of its own from those files alone, and report its tables."""
+    from starmart.session import new_run_dir
+    from starmart.sources.csv import write_csv_feed
+    feeds, run = Feeds(spark, feed_dir), new_run_dir(spark, "csv_load")
+    for name in LOAD_FEEDS:
+        write_csv_feed(feeds[name], f"{run}/feeds/{name}.csv", FEEDS[name])
+    return table_totals(load_warehouse(spark, f"{run}/feeds", f"{run}/warehouse", fmt="csv", publish_views=False))

@@ -23,10 +23,15 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _declared(tables: dict[str, DataFrame]) -> list[tuple[str, Table]]:
+    """The declarations of the tables given, which may be a part of the warehouse."""
+    return [(name, decl) for name, decl in WAREHOUSE.items() if name in tables]
+
+
 def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, null_count) for every declared NOT NULL column."""
     parts = []
-    for name, decl in WAREHOUSE.items():
+    for name, decl in _declared(tables):
         df = tables[name]
         agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in decl.not_null])
         stack = ", ".join(f"'{c}', `{c}`" for c in decl.not_null)
@@ -39,7 +44,7 @@ def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, key_value, occurrences) for every repeated key value."""
     parts = []
-    for name, decl in WAREHOUSE.items():
+    for name, decl in _declared(tables):
         for key in filter(None, (decl.primary_key, decl.business_key)):
             parts.append(tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
                          .filter("occurrences > 1")
@@ -97,9 +102,9 @@ def row_violations(tables: dict[str, DataFrame]) -> DataFrame:
     :func:`foreign_key_violations`, which moves distinct keys only.
     """
     parts = []
-    for name, decl in WAREHOUSE.items():
+    for name, decl in _declared(tables):
         df = tables[name]
-        refs = [(c, parent, pc) for child, c, parent, pc in FOREIGN_KEYS if child == name]
+        refs = [(c, parent, pc) for child, c, parent, pc in FOREIGN_KEYS if child == name and parent in tables]
         wide, probed, big = df, [], []
         for c, parent, pc in refs:
             # Named by parent, so one broadcast of a parent serves every child that refers to it.
@@ -139,7 +144,7 @@ def _bound_violation(c: str, dtype: T.DataType, max_len: int | None):
 def type_bound_violations(feeds: dict[str, DataFrame], decls: dict[str, Table]) -> DataFrame:
     """(feed_name, column_name, violations) for every string length and decimal bound."""
     parts = []
-    for name in LOAD_FEEDS:
+    for name in filter(feeds.__contains__, LOAD_FEEDS):
         decl = decls[name]
         exprs, cols = [], []
         for c in decl.columns:

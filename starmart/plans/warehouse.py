@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -261,22 +262,40 @@ def load_warehouse(spark: SparkSession, feed_dir: str, target: str, fmt: str = "
     Returns the newly published version. On any error the pointer still names
     the previous version, which stays readable.
     """
-    target = target.rstrip("/")
-    version = f"v-{uuid.uuid4().hex}"
-    out = f"{target}/{version}"
-    feeds = feeds or Feeds(spark, feed_dir, fmt)
-    staged = stage_feeds(feeds, f"{out}/_staged")
-    d = build_dimensions(staged, out)
-    f = build_facts(staged, d, out)
-    run_checks({**d, **f}, staged)
-    publish_version(spark, target, version)
-    wh = Warehouse(spark, out)
+    return publish_candidate(*build_candidate(spark, feed_dir, target, fmt, feeds), publish_views)
+
+
+def build_candidate(spark: SparkSession, feed_dir: str, target: str, fmt: str = "parquet",
+                    feeds: Feeds | None = None) -> tuple[Warehouse, dict[str, DataFrame]]:
+    """Write a new version under ``target`` that is neither checked nor published yet; also returns its staged feeds."""
+    out = f"{target.rstrip('/')}/v-{uuid.uuid4().hex}"
+    staged = stage_feeds(feeds or Feeds(spark, feed_dir, fmt), f"{out}/_staged")
+    build_facts(staged, build_dimensions(staged, out), out)
+    return Warehouse(spark, out), staged
+
+
+def publish_candidate(wh: Warehouse, staged: dict[str, DataFrame], publish_views: bool = True) -> Warehouse:
+    """Publish a version once it has passed every check."""
+    run_checks(wh.tables(), staged)
+    target, version = wh.root.rsplit("/", 1)
+    publish_version(wh.spark, target, version)
     if publish_views:
         from starmart.plans.marts import publish_marts
         publish_marts(wh)
     return wh
 
 
+def table_totals(wh: Warehouse) -> DataFrame:
+    """Rows of each of the twelve tables, and the exact total of each fact's main measure."""
+    measures = {"fact_usage": "revenue_amount", "fact_billing": "amount", "fact_payment": "amount", "fact_network_kpi": "traffic_mb"}
+    parts = []
+    for name, table in wh.tables().items():
+        total = F.coalesce(F.sum(measures[name]), F.lit(0)) if name in measures else F.lit(None)
+        parts.append(table.agg(F.count(F.lit(1)).alias("row_count"), total.cast("decimal(28,4)").alias("measure_total"))
+                     .select(F.lit(name).alias("table_name"), "row_count", "measure_total"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def fact_row_counts(wh: Warehouse) -> DataFrame:
     """The load audit: one row per fact with its row count."""
     parts = [wh[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")

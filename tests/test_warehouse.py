@@ -115,3 +115,32 @@ def test_one_pass_row_checks_equal_separate_checks(spark, sf0001, monkeypatch, b
     assert len(orphans) == len(FOREIGN_KEYS)
     assert fused[("foreign_key", "fact_usage", "tariff_key", "dim_tariff")] == 2
     assert fused[("not_null", "fact_usage", "subscriber_key", None)] == 1
+
+
+def test_csv_load_gives_the_same_tables(spark, sf0001):
+    from starmart.jobs import load
+    from starmart.plans.warehouse import table_totals
+    expected = table_totals(load.warehouse(spark, sf0001)).collect()
+    assert len(expected) == 12 and sorted(load.warehouse_csv_load(spark, sf0001).collect()) == sorted(expected)
+
+
+def test_checks_report_what_the_gate_refuses(spark, sf0001, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+    from starmart.jobs import load
+    from starmart.plans.warehouse import CheckFailed, current_version
+    from starmart.schemas import LOAD_FEEDS
+    for name in LOAD_FEEDS:
+        feed = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "subscribers":
+            # A made-up fault: one subscriber is given twice, without a number.
+            one = feed.filter("subscriber_id LIKE 'SUB%'").limit(1).withColumn("msisdn", F.lit(None).cast("string"))
+            feed = feed.unionByName(one)
+        feed.write.parquet(f"{scratch}/{name}.parquet")
+    nulls = {(r.table_name, r.column_name): r.null_count for r in load.check_not_null(spark, scratch).collect()}
+    assert nulls["dim_subscriber", "msisdn"] >= 1
+    assert [r.occurrences for r in load.check_unique(spark, scratch).filter("column_name = 'subscriber_id'").collect()] == [2]
+    assert load.network_daily(spark, scratch).count() == load.network_daily(spark, sf0001).count()
+    with pytest.raises(CheckFailed):
+        load.warehouse(spark, scratch)
+    assert current_version(spark, load.warehouse_target(spark, scratch)) is None
