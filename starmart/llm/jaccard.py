@@ -4,7 +4,8 @@ Two documents link when their shingle sets are similar enough. Similar sets must
 share tokens among the rarest of each (the prefix), so only prefixes are joined. A
 prefix that is a few tokens longer must share as many more, which spares checks of
 documents that meet by chance; each document takes the length with the lowest
-estimated cost, from the estimated frequencies of its tokens.
+estimated cost, from the estimated frequencies of its tokens. What two prefixes leave
+over bounds what the sets can share beyond them; the prefixes must share the rest.
 
 Groups of copies never become all pairs. Equal sets count as one. A first, light
 round links each document to the most typical one that shares part of its prefix;
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart.llm import textbytes as tb
-from starmart.llm.graph import are_members, connected_components, filter_bits, member_filter, passes
+from starmart.llm.graph import add_members, are_members, connected_components, member_filter, passes
 from starmart.session import materialize, new_run_dir
 
-# Counters of the frequency estimate (4 MB, whatever the input), and how they are cut up for adding.
-COUNTER_BITS, SLICES = 20, 64
+# Counters of the frequency estimate (16 MB, whatever the input), and how they are cut up for adding.
+COUNTER_BITS, SLICES = 22, 64
 # Longest extension of a prefix, and the cost of checking a pair against joining two tokens.
 MOST_LEVELS, CHECK_COST = 8, 40
 # Documents are compared first with others under so many of their prefix tokens.
@@ -63,64 +64,96 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int, schema: pa.Schema)
             [batch["row"], batch["doc_id"], pa.array(sizes, pa.int32()), np.array(sets, np.uint64).view(np.int64),
              pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
     nothing = [pa.nulls(SLICES, field.type) for field in schema][:4]
-    parts = [x.tobytes() for x in np.split(counts, SLICES)]
+    parts = _packed(counts)
     yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())],
                                      schema=schema)
 
 
+def _packed(values: np.ndarray) -> list[bytes]:
+    """An array in compressed slices, so that different tasks can add them up."""
+    return [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(values, SLICES)]
+
+
+def _unpacked(part: bytes, size: int, kind: type) -> np.ndarray:
+    """One slice of an array of ``size`` values."""
+    return np.frombuffer(pa.decompress(part, size // SLICES * np.dtype(kind).itemsize, "zstd"), kind)
+
+
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of each slice of the counters."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist(), strict=True):
-            counts = np.frombuffer(counts, np.int32)
-            total[part] = total[part] + counts if part in total else counts.astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
+            total[part] = total.get(part, 0) + _unpacked(counts, 1 << COUNTER_BITS, np.int32).astype(np.int64)
+    parts = [np.minimum(x, np.iinfo(np.int32).max).astype(np.int32).tobytes() for x in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array([pa.compress(x, "zstd", asbytes=True) for x in parts], pa.binary())],
                                      ["slice", "counts"])
 
 
-def prefix(tokens: np.ndarray, counts: np.ndarray, noise: float, percent: int) -> tuple[np.ndarray, int, int]:
-    """The tokens to join on, rarest first; how many of them a partner must share; how many of the set look rare."""
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of the token filter, the places that were taken more than once in all tasks together."""
+    total: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for part, *found in zip(*(batch[c].to_pylist() for c in ("slice", "once", "twice")), strict=True):
+            once, twice = (_unpacked(x, 1 << TOKEN_BITS - 3, np.uint8) for x in found)
+            if part in total:
+                before = total[part]
+                once, twice = before[0] | once, before[1] | twice | before[0] & once
+            total[part] = once, twice
+    parts = [pa.compress(twice.tobytes(), "zstd", asbytes=True) for _, twice in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(parts, pa.binary())], ["slice", "twice"])
+
+
+def prefix(tokens: np.ndarray, counts: np.ndarray, noise: float, percent: int) -> tuple[np.ndarray, int]:
+    """The tokens to join on, rarest first, and how many of the set look rare."""
     frequency = counts[tokens >> np.uint64(64 - COUNTER_BITS)]
     order = np.argsort(frequency, kind="stable")
     shortest = len(tokens) + (-percent * len(tokens) // 100) + 1
     levels = np.arange(1, min(MOST_LEVELS, len(tokens) - shortest + 1) + 1)
     met = np.cumsum(np.maximum(frequency[order] - noise, 0))[shortest + levels - 2]
     level = int(levels[np.argmin(shortest + levels + met + CHECK_COST * met / levels)])
-    return tokens[order[:shortest + level - 1]], level, int((frequency <= 1.5 * noise + 3).sum())
+    return tokens[order[:shortest + level - 1]], int((frequency <= 1.5 * noise + 3).sum())
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray) -> Iterator[tuple]:
-    """(row, size of the set, level, share of rare tokens, prefix) of each document with tokens, a list for each batch."""
+    """(row, size of the set, share of rare tokens, prefix) of each document with tokens, a list for each batch."""
     noise = float(np.median(counts))
     for batch in batches:
         out = []
         for row, found in zip(batch["row"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
             if len(found):
-                tokens, level, rare = prefix(found, counts, noise, percent)
-                out.append((row, len(found), level, rare / len(found), tokens))
+                tokens, rare = prefix(found, counts, noise, percent)
+                out.append((row, len(found), rare / len(found), tokens))
         if out:
             yield tuple(zip(*out, strict=True))
 
 
-def _first_keys(batches, words: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A few tokens of each prefix, chosen by hash, and the places of all its tokens in the token filter."""
+def _first_keys(batches, words: int, percent: int, counts: np.ndarray, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A few tokens of each prefix, chosen by hash; at the end, where the task's prefix tokens fall in the token filter."""
     seeds = np.arange(1, FIRST_KEYS + 1, dtype=np.uint64)[:, None] * np.uint64(0xD6E8FEB86659FD93)
-    for row, n, _, rare, tokens in _prefixes(batches, words, percent, counts):
+    once, twice = np.zeros((2, 1 << TOKEN_BITS - 3), np.uint8)
+    for row, n, rare, tokens in _prefixes(batches, words, percent, counts):
         first = [np.unique(t[np.argmin(tb.mixed(t ^ seeds), 1)]).view(np.int64) for t in tokens]
-        places = [(t >> np.uint64(64 - TOKEN_BITS)).astype(np.int32) for t in tokens]
+        places, times = np.unique(np.concatenate(tokens) >> np.uint64(64 - TOKEN_BITS), return_counts=True)
+        places <<= np.uint64(64 - TOKEN_BITS)
+        add_members(twice, places[(times > 1) | are_members(once, places)])
+        add_members(once, places)
         yield pa.RecordBatch.from_arrays(
             [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array(rare, pa.float64()), pa.array(first, pa.list_(pa.int64())),
-             pa.array(places, pa.list_(pa.int32()))], ["row", "n", "rare", "first", "places"])
+             *(pa.nulls(len(row), field.type) for field in list(schema)[4:])], schema=schema)
+    yield pa.RecordBatch.from_arrays(
+        [*(pa.nulls(SLICES, field.type) for field in list(schema)[:4]), pa.array(range(SLICES), pa.int32()),
+         pa.array(_packed(once), pa.binary()), pa.array(_packed(twice), pa.binary())], schema=schema)
 
 
 def _met_tokens(batches, words: int, percent: int, counts: np.ndarray, met: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Prefix tokens, with their positions, that may occur in another prefix."""
-    for row, n, level, _, tokens in _prefixes(batches, words, percent, counts):
+    """Prefix tokens, with their positions, that may occur in another prefix; ``rest`` counts the set's tokens after the prefix."""
+    for row, n, _, tokens in _prefixes(batches, words, percent, counts):
         at = [np.flatnonzero(are_members(met, t)) for t in tokens]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array(level, pa.int32()),
+            [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array([m - len(t) for m, t in zip(n, tokens, strict=True)], pa.int32()),
              pa.array([t[i].view(np.int64) for t, i in zip(tokens, at, strict=True)], pa.list_(pa.int64())),
-             pa.array([i.astype(np.int32) for i in at], pa.list_(pa.int32()))], ["row", "n", "level", "tokens", "at"])
+             pa.array([i.astype(np.int32) for i in at], pa.list_(pa.int32()))], ["row", "n", "rest", "tokens", "at"])
 
 
 def _linked(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -129,8 +162,8 @@ def _linked(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> Dat
     members = member_filter(pairs.select(F.explode(F.array("a", "b")).alias("row")), "row")
     if not members:
         return pairs.select("a", "b")
+    # Both joins read the texts as this step deals them out, so they are shuffled once.
     texts = texts.where(passes(members, F.col("row"), texts.sparkSession)).dropDuplicates(["row"])
-    texts = materialize(texts)
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -167,16 +200,17 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     parts = (profiles.where("slice is not null").select("slice", "counts").repartition("slice")
              .mapInArrow(_added, "slice int, counts binary").orderBy("slice").collect())
     profiles = profiles.where("slice is null").select("row", "doc_id", "n", "set")
-    counts = spark.sparkContext.broadcast(np.concatenate([np.frombuffer(r.counts, np.int64) for r in parts]))
+    counts = spark.sparkContext.broadcast(np.concatenate([_unpacked(r.counts, 1 << COUNTER_BITS, np.int32) for r in parts]))
     texts = texts.select("row", "text")
     # One document stands for all with the same set.
     sets = materialize(profiles.where("n > 0").groupBy("n", "set").agg(F.min("row").alias("row"), F.min("doc_id").alias("least")))
 
     # Written once, as splitting and hashing the texts costs more than all that follows.
-    first = "row long, n int, rare double, first array<long>, places array<int>"
-    texts.mapInArrow(lambda b: _first_keys(b, words, percent, counts.value), first).write.parquet(f"{folder}/prefixes")
+    first = "row long, n int, rare double, first array<long>, slice int, once binary, twice binary"
+    kinds = to_arrow_schema(spark.createDataFrame([], first).schema)
+    texts.mapInArrow(lambda b: _first_keys(b, words, percent, counts.value, kinds), first).write.parquet(f"{folder}/prefixes")
     prefixes = spark.read.schema(first).parquet(f"{folder}/prefixes")
-    keys = (prefixes.select("row", "n", "rare", "first")
+    keys = (prefixes.where("slice is null").select("row", "n", "rare", "first")
             .join(sets.select("row"), "row", "left_semi").select("row", "n", "rare", F.explode("first").alias("token")))
     typical = materialize(keys.groupBy("token").agg(F.min(F.struct("rare", "row", "n")).alias("other"), F.count("*").alias("times"))
                           .where("times > 1").select("token", F.col("other.row").alias("b"), F.col("other.n").alias("m")))
@@ -185,23 +219,24 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     links = materialize(_linked(texts, pairs, words, percent))
     groups = connected_components(links)
 
-    met = (prefixes.select(F.explode("places").alias("place")).groupBy("place").count().where("count > 1")
-           .select(F.shiftleft(F.col("place").cast("long"), 64 - TOKEN_BITS).alias("token")))
-    met = spark.sparkContext.broadcast(filter_bits(member_filter(met, "token", TOKEN_BITS), TOKEN_BITS))
+    parts = (prefixes.where("slice is not null").select("slice", "once", "twice").repartition("slice")
+             .mapInArrow(_met, "slice int, twice binary").orderBy("slice").collect())
+    met = spark.sparkContext.broadcast(np.concatenate([_unpacked(r.twice, 1 << TOKEN_BITS - 3, np.uint8) for r in parts]))
     tokens = (texts.mapInArrow(lambda b: _met_tokens(b, words, percent, counts.value, met.value),
-                               "row long, n int, level int, tokens array<long>, at array<int>").where("size(tokens) > 0")
+                               "row long, n int, rest int, tokens array<long>, at array<int>").where("size(tokens) > 0")
               .join(sets.select("row"), "row", "left_semi").join(groups.withColumnRenamed("node", "row"), "row", "left")
-              .select("row", "n", "level", F.coalesce("component", "row").alias("group"), F.explode(F.arrays_zip("tokens", "at")).alias("of"))
-              .select("row", "n", "level", "group", F.col("of.tokens").alias("token"), F.col("of.at").alias("at")))
+              .select("row", "n", "rest", F.coalesce("component", "row").alias("group"), F.explode(F.arrays_zip("tokens", "at")).alias("of"))
+              .select("row", "n", "rest", "group", F.col("of.tokens").alias("token"), F.col("of.at").alias("at")))
     a, b = tokens.alias("a"), tokens.alias("b")
-    level = F.least("a.level", "b.level")
     needed = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-9)
-    # The first tokens that two similar sets share leave enough of both sets behind them.
-    near_enough = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= needed - level + 1
+    # Similar sets have few tokens of their own, so a shared one stands at nearly the same place in both.
+    apart = F.col("a.at") - F.col("b.at")
+    near = (apart <= F.col("a.n") - needed) & (-apart <= F.col("b.n") - needed)
     pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.row") < F.col("b.row"))
-                    & (F.col("a.group") != F.col("b.group")) & near_enough)
+                    & (F.col("a.group") != F.col("b.group")) & near)
              .groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b"))
-             .agg(F.count("*").alias("shared"), F.first(level).alias("level")).where("shared >= level").select("a", "b"))
+             .agg(F.count("*").alias("shared"), F.first(needed - F.greatest("a.rest", "b.rest")).alias("least"))
+             .where("shared >= least").select("a", "b"))
     links = links.unionByName(_linked(texts, pairs, words, percent))
     groups = connected_components(links)
 
