@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -37,6 +37,9 @@ FIRST_KEYS = 8
 # Bits of the filter for prefix tokens that may occur twice (16 MB, whatever the input).
 TOKEN_BITS = 27
 
+# Bits of a set's parity (see :func:`parity`).
+PARITY_BITS = 512
+
 SKETCH = "row long, doc_id {id}, n int, set long, slice int, counts binary"
 
 
@@ -116,14 +119,14 @@ def prefix(tokens: np.ndarray, counts: np.ndarray, noise: float, percent: int) -
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray) -> Iterator[tuple]:
-    """(row, size of the set, share of rare tokens, prefix) of each document with tokens, a list for each batch."""
+    """(row, size of the set, share of rare tokens, prefix, all tokens) of each document with tokens, a list for each batch."""
     noise = float(np.median(counts))
     for batch in batches:
         out = []
         for row, found in zip(batch["row"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
             if len(found):
                 tokens, rare = prefix(found, counts, noise, percent)
-                out.append((row, len(found), rare / len(found), tokens))
+                out.append((row, len(found), rare / len(found), tokens, found))
         if out:
             yield tuple(zip(*out, strict=True))
 
@@ -132,7 +135,7 @@ def _first_keys(batches, words: int, percent: int, counts: np.ndarray, schema: p
     """A few tokens of each prefix, chosen by hash; at the end, where the task's prefix tokens fall in the token filter."""
     seeds = np.arange(1, FIRST_KEYS + 1, dtype=np.uint64)[:, None] * np.uint64(0xD6E8FEB86659FD93)
     once, twice = np.zeros((2, 1 << TOKEN_BITS - 3), np.uint8)
-    for row, n, rare, tokens in _prefixes(batches, words, percent, counts):
+    for row, n, rare, tokens, found in _prefixes(batches, words, percent, counts):
         first = [np.unique(t[np.argmin(tb.mixed(t ^ seeds), 1)]).view(np.int64) for t in tokens]
         places, times = np.unique(np.concatenate(tokens) >> np.uint64(64 - TOKEN_BITS), return_counts=True)
         places <<= np.uint64(64 - TOKEN_BITS)
@@ -140,15 +143,15 @@ def _first_keys(batches, words: int, percent: int, counts: np.ndarray, schema: p
         add_members(once, places)
         yield pa.RecordBatch.from_arrays(
             [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array(rare, pa.float64()), pa.array(first, pa.list_(pa.int64())),
-             *(pa.nulls(len(row), field.type) for field in list(schema)[4:])], schema=schema)
+             pa.array([parity(t) for t in found], pa.list_(pa.int64())), *(pa.nulls(len(row), field.type) for field in list(schema)[5:])], schema=schema)
     yield pa.RecordBatch.from_arrays(
-        [*(pa.nulls(SLICES, field.type) for field in list(schema)[:4]), pa.array(range(SLICES), pa.int32()),
+        [*(pa.nulls(SLICES, field.type) for field in list(schema)[:5]), pa.array(range(SLICES), pa.int32()),
          pa.array(_packed(once), pa.binary()), pa.array(_packed(twice), pa.binary())], schema=schema)
 
 
 def _met_tokens(batches, words: int, percent: int, counts: np.ndarray, met: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Prefix tokens, with their positions, that may occur in another prefix; ``rest`` counts the set's tokens after the prefix."""
-    for row, n, _, tokens in _prefixes(batches, words, percent, counts):
+    for row, n, _, tokens, _ in _prefixes(batches, words, percent, counts):
         at = [np.flatnonzero(are_members(met, t)) for t in tokens]
         yield pa.RecordBatch.from_arrays(
             [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array([m - len(t) for m, t in zip(n, tokens, strict=True)], pa.int32()),
@@ -156,9 +159,24 @@ def _met_tokens(batches, words: int, percent: int, counts: np.ndarray, met: np.n
              pa.array([i.astype(np.int32) for i in at], pa.list_(pa.int32()))], ["row", "n", "rest", "tokens", "at"])
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
+def parity(tokens: np.ndarray) -> np.ndarray:
+    """For each of PARITY_BITS bins, whether an odd number of the tokens falls in it.
+
+    Two sets differ in at least as many tokens as their parities differ in bits.
+    """
+    bins = tb.mixed(tokens) % np.uint64(PARITY_BITS)
+    odd = np.bincount(bins.astype(np.int64), minlength=PARITY_BITS) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _linked(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are similar enough; texts are read only where ``sketches`` allow it."""
     pairs = materialize(pairs)
+    for side in "ab":
+        pairs = pairs.join(sketches.select(F.col("row").alias(side), F.struct("n", "parity").alias(f"of_{side}")), side)
+    differ = F.aggregate(F.zip_with("of_a.parity", "of_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    both = F.col("of_a.n") + F.col("of_b.n")
+    pairs = materialize(pairs.where(differ <= both - 2 * _needed(both, percent)).select("a", "b"))
     members = member_filter(pairs.select(F.explode(F.array("a", "b")).alias("row")), "row")
     if not members:
         return pairs.select("a", "b")
@@ -178,6 +196,11 @@ def _linked(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> Dat
             .where(similar("left", "right")).select("a", "b"))
 
 
+def _needed(both: Column, percent: int) -> Column:
+    """How many tokens two similar sets share, from the sum of their sizes."""
+    return F.ceil(both * percent / (100 + percent) - 1e-9)
+
+
 def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                  percent: int = 75) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
@@ -206,17 +229,18 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     sets = materialize(profiles.where("n > 0").groupBy("n", "set").agg(F.min("row").alias("row"), F.min("doc_id").alias("least")))
 
     # Written once, as splitting and hashing the texts costs more than all that follows.
-    first = "row long, n int, rare double, first array<long>, slice int, once binary, twice binary"
+    first = "row long, n int, rare double, first array<long>, parity array<long>, slice int, once binary, twice binary"
     kinds = to_arrow_schema(spark.createDataFrame([], first).schema)
     texts.mapInArrow(lambda b: _first_keys(b, words, percent, counts.value, kinds), first).write.parquet(f"{folder}/prefixes")
     prefixes = spark.read.schema(first).parquet(f"{folder}/prefixes")
+    sketches = prefixes.where("slice is null").select("row", "n", "parity").dropDuplicates(["row"])
     keys = (prefixes.where("slice is null").select("row", "n", "rare", "first")
             .join(sets.select("row"), "row", "left_semi").select("row", "n", "rare", F.explode("first").alias("token")))
     typical = materialize(keys.groupBy("token").agg(F.min(F.struct("rare", "row", "n")).alias("other"), F.count("*").alias("times"))
                           .where("times > 1").select("token", F.col("other.row").alias("b"), F.col("other.n").alias("m")))
     pairs = (keys.join(typical, "token").where(F.col("row") != F.col("b"))
              .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent).select(F.col("row").alias("a"), "b").distinct())
-    links = materialize(_linked(texts, pairs, words, percent))
+    links = materialize(_linked(texts, sketches, pairs, words, percent))
     groups = connected_components(links)
 
     parts = (prefixes.where("slice is not null").select("slice", "once", "twice").repartition("slice")
@@ -228,7 +252,7 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
               .select("row", "n", "rest", F.coalesce("component", "row").alias("group"), F.explode(F.arrays_zip("tokens", "at")).alias("of"))
               .select("row", "n", "rest", "group", F.col("of.tokens").alias("token"), F.col("of.at").alias("at")))
     a, b = tokens.alias("a"), tokens.alias("b")
-    needed = F.ceil((F.col("a.n") + F.col("b.n")) * percent / (100 + percent) - 1e-9)
+    needed = _needed(F.col("a.n") + F.col("b.n"), percent)
     # Similar sets have few tokens of their own, so a shared one stands at nearly the same place in both.
     apart = F.col("a.at") - F.col("b.at")
     near = (apart <= F.col("a.n") - needed) & (-apart <= F.col("b.n") - needed)
@@ -237,7 +261,7 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
              .groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b"))
              .agg(F.count("*").alias("shared"), F.first(needed - F.greatest("a.rest", "b.rest")).alias("least"))
              .where("shared >= least").select("a", "b"))
-    links = links.unionByName(_linked(texts, pairs, words, percent))
+    links = links.unionByName(_linked(texts, sketches, pairs, words, percent))
     groups = connected_components(links)
 
     named = sets.join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))

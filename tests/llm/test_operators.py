@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from starmart.llm import decontamination, html, jaccard, licenses, lines, mixing, repeats, roles, topk, toxicity
@@ -128,6 +129,17 @@ def test_ngram_groups(both, nothing):
     assert jaccard.ngram_groups(nothing).count() == 0
 
 
+def test_parities_differ_in_no_more_bits_than_the_sets_in_tokens():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 3000):
+        tokens = np.unique(rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64))
+        for own in (0, 1, size // 2):
+            left, right = tokens[own:], tokens[:len(tokens) - own]
+            bits = np.bitwise_count((jaccard.parity(left) ^ jaccard.parity(right)).view(np.uint64)).sum()
+            assert bits <= len(np.setxor1d(left, right))
+            assert own or bits == 0
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_lines(both, nothing, keep_first):
     df, texts = both
@@ -263,7 +275,6 @@ def test_toxicity_on_held_out_documents(spark, sf001, nothing):
 
 def test_terms_count_together():
     """Neither of two invented words is toxic, but both together are."""
-    import numpy as np
     rows = [np.array(x, int) for x in ([0], [1], [0, 1], [])] * 50
     model = toxicity._fit(np.arange(2, dtype=np.uint64), rows, np.array([0, 0, 1, 0] * 50, float), rounds=1500, shrink=0)
     v = model.factors
