@@ -18,16 +18,16 @@ from starmart.plans import marts
 from starmart.plans.warehouse import (Warehouse, build_candidate, fact_row_counts as _fact_row_counts, load_warehouse,
                                       publish_candidate, run_checks, table_totals)
 from starmart.schemas import FEEDS, LOAD_FEEDS
-from starmart.session import materialize, shared_dir
+from starmart.session import file_system, materialize, shared_dir
 from starmart.sources.feeds import Feeds, row_counts
 
 _LOCK = threading.RLock()
-_CANDIDATES: dict[tuple[str, str], tuple[Warehouse, dict[str, DataFrame]]] = {}
-_NETWORK: set[tuple[str, str]] = set()
+_CANDIDATES: dict[tuple, tuple[Warehouse, dict[str, DataFrame]]] = {}
+_NETWORK: set[tuple] = set()
 # What the network reports and the calendar read, and the feeds behind it.
 NETWORK_TABLES = ("dim_date", "dim_time", "dim_geo", "dim_cell_site", "fact_network_kpi")
 NETWORK_FEEDS = ("cell_sites", "network_kpi")
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple, Warehouse] = {}
 
 
 def warehouse_target(spark: SparkSession, feed_dir: str) -> str:
@@ -35,9 +35,21 @@ def warehouse_target(spark: SparkSession, feed_dir: str) -> str:
     return f"{shared_dir(spark)}/warehouse/{digest}"
 
 
+def session_key(spark: SparkSession, feed_dir: str) -> tuple:
+    """Identifies the feeds as they are now, so that changed ones are loaded again."""
+    fs, folder = file_system(spark, feed_dir)
+    state = []
+    for found in fs.listStatus(folder) if fs.exists(folder) else ():
+        name = found.getPath().getName()
+        if name.split(".")[0] in LOAD_FEEDS:
+            inside = fs.getContentSummary(found.getPath())
+            state.append((name, found.getModificationTime(), inside.getLength(), inside.getFileCount()))
+    return spark.sparkContext.applicationId, feed_dir, tuple(sorted(state))
+
+
 def warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
     """The warehouse loaded from ``feed_dir`` in this session (loaded on first use)."""
-    key = (spark.sparkContext.applicationId, feed_dir)
+    key = session_key(spark, feed_dir)
     with _LOCK:
         if key not in _WAREHOUSES:
             _WAREHOUSES[key] = publish_candidate(*candidate(spark, feed_dir))
@@ -46,7 +58,7 @@ def warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
 
 def candidate(spark: SparkSession, feed_dir: str) -> tuple[Warehouse, dict[str, DataFrame]]:
     """The warehouse built from ``feed_dir`` in this session before any check, and its feeds."""
-    key = (spark.sparkContext.applicationId, feed_dir)
+    key = session_key(spark, feed_dir)
     with _LOCK:
         if key not in _CANDIDATES:
             _CANDIDATES[key] = build_candidate(spark, feed_dir, warehouse_target(spark, feed_dir))
@@ -55,7 +67,7 @@ def candidate(spark: SparkSession, feed_dir: str) -> tuple[Warehouse, dict[str,
 
 def network_warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
     """The warehouse for network reports: only their own tables must pass the checks."""
-    key = (spark.sparkContext.applicationId, feed_dir)
+    key = session_key(spark, feed_dir)
     with _LOCK:
         built, staged = candidate(spark, feed_dir)
         if key not in _NETWORK:
@@ -66,9 +78,10 @@ def network_warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
 
 def warehouse_full_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run a fresh full load and return its audit (rows per fact)."""
+    key = session_key(spark, feed_dir)
     wh = load_warehouse(spark, feed_dir, warehouse_target(spark, feed_dir))
     with _LOCK:
-        _WAREHOUSES[(spark.sparkContext.applicationId, feed_dir)] = wh
+        _WAREHOUSES[key] = wh
     return _fact_row_counts(wh)
 
 

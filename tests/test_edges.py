@@ -8,7 +8,8 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import analytics as an, dimensions as dims, enrich, facts
+from starmart.jobs import load
+from starmart.operators import analytics as an, approx, dimensions as dims, enrich, facts, quality
 from starmart.plans import marts
 from starmart.plans.subscriber_merge import apply_subscriber_batch
 from starmart.schemas import ALL_FEEDS
@@ -410,3 +411,36 @@ def test_zone_free_under_a_daylight_saving_session(spark, scratch):
         assert hours == {times[1]: True}
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_changed_feeds_are_loaded_again(spark, scratch):
+    empty = load.session_key(spark, scratch)
+    frame(spark, "tariffs", []).write.parquet(f"{scratch}/tariffs.parquet")
+    first = load.session_key(spark, scratch)
+    assert first != empty and first == load.session_key(spark, scratch)
+    spark.range(1).write.parquet(f"{scratch}/other.parquet")
+    assert first == load.session_key(spark, scratch)
+    frame(spark, "tariffs", []).write.mode("append").parquet(f"{scratch}/tariffs.parquet")
+    assert first != load.session_key(spark, scratch)
+
+
+def test_busiest_cells_against_counts(spark):
+    usage = [(None if i % 11 == 0 else f"C{i * i % 17:02d}", ts(2024, 1 + i % 2, 1 + i % 28)) for i in range(900)]
+    counts = {}
+    for cell, at in usage:
+        if cell:
+            month = counts.setdefault((at.year, at.month), {})
+            month[cell] = month.get(cell, 0) + 1
+    want = {(*month, rank, cell, n) for month, cells in counts.items()
+            for rank, (cell, n) in enumerate(sorted(cells.items(), key=lambda x: (-x[1], x[0]))[:4], 1)}
+    got = approx.approx_top_cells_by_events(spark.createDataFrame(usage, "cell_id string, event_ts timestamp_ntz"), 4)
+    assert {tuple(r) for r in got.collect()} == want
+
+
+def test_spellings_of_one_place(spark):
+    """Made-up places: composed and decomposed accents, letter case, outer blanks, and NULL beside an empty name."""
+    schema = "country string, region string, city string"
+    one = spark.createDataFrame([("Peru", "Ancash", "Caf\u00e9"), ("Peru", "Ancash", "Cafe\u0301"), ("Peru", "Lima", None)], schema)
+    two = spark.createDataFrame([("PERU ", "ancash", "CAF\u00c9"), ("Peru", "Lima", ""), ("Peru", "Lima", ""), ("Chile", "Maule", "Talca")], schema)
+    got = {tuple(r) for r in quality.geo_spelling_variants([one, two]).collect()}
+    assert got == {("peru", "ancash", "caf\u00e9", 3, 3), ("peru", "lima", "", 2, 3)}
