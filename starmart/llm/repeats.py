@@ -3,11 +3,15 @@
 A passage counts as repeated from ``window`` words on. In each such window, the run
 of PREFIX words with the smallest hash is its anchor; equal windows have equal
 anchors. Anchors whose words occur once in the corpus are dropped at once. The rest
-are grouped by these words, as the prefix of their suffixes; where a group would not
-fit in memory, the prefix is made longer. Each task builds the suffix order of its
-groups level by level; a node that lies ``window`` words deep or deeper and has two
-suffixes is a repeat. A text piece is sent at most twice by each task, however often
-it occurs, so a passage that fills much of the corpus makes no large group.
+are grouped by these words, as the prefix of their suffixes. Each task builds the
+suffix order of its groups level by level; a node that lies ``window`` words deep or
+deeper and has two suffixes is a repeat. A text piece is sent at most twice by each
+task, however often it occurs.
+
+A passage that many documents hold between words of their own still gives many
+different pieces with one prefix. Where a group would not fit in memory, its windows
+are halved and the prefix grows to all words that the windows of a half share, again
+and again until the group fits. Prefixes that grew to a whole window are only counted.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ from starmart.llm import textbytes as tb
 from starmart.llm.graph import are_members, filter_bits, member_filter, passes
 from starmart.session import materialize, new_run_dir
 
-# Words of an anchor, and of a longer prefix.
-PREFIX, LONG_PREFIX = 16, 20
+# Words of an anchor.
+PREFIX = 16
 # Bits of the filter for anchors that occur twice (16 MB, whatever the input).
 ANCHOR_BITS = 27
 # Text pieces under one prefix before it is made longer.
@@ -86,6 +90,70 @@ def _pieces(batches: Iterator[pa.RecordBatch], window: int, repeated: np.ndarray
                 ["row", "prefix", "piece", "at", "anchor", "text"])
 
 
+def _parts(batches: Iterator[pa.RecordBatch], window: int, large: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Windows of pieces by longer prefixes: (prefix, piece, low, high, halved, text), for windows low to high of the piece.
+
+    All windows of a piece are halved as often as their prefix passes the next filter in ``large``.
+    Halves are cut by distance from the anchor, so equal windows always have equal prefixes.
+    """
+    for batch in batches:
+        anchors_at = batch["anchor"].to_numpy().astype(np.int64)
+        for first, last, data, offsets in tb.blocks(batch["text"]):
+            starts, ends, first_word = tb.words(data, offsets, tb.WHITE_SPACE)
+            hashes = tb.word_hashes(data, starts, ends)
+            anchor, windows = anchors_at[first:last], np.diff(first_word) - window + 1
+            # Parts: row, and the least and greatest distance from the start of a window to the anchor.
+            row = np.arange(last - first)
+            near, far = np.zeros_like(row), np.full_like(row, window - PREFIX)
+            for halved in range(len(large) + 1):
+                origin = first_word[row] + anchor[row]
+                prefix = tb.span_hashes(hashes, origin - near, origin - far + window)
+                grows = are_members(large[halved], prefix) if halved < len(large) else np.zeros(len(row), bool)
+                ready = ~grows
+                at = pa.array(first + row[ready])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(prefix[ready].view(np.int64)), batch["piece"].take(at),
+                     pa.array((anchor[row] - far)[ready].astype(np.int32)), pa.array((anchor[row] - near)[ready].astype(np.int32)),
+                     pa.array(np.full(len(at), halved, np.int32)), batch["text"].take(at)],
+                    ["prefix", "piece", "low", "high", "halved", "text"])
+                row, near, far = row[grows], near[grows], far[grows]
+                middle = (near + far) // 2
+                row, near, far = np.tile(row, 2), np.concatenate([near, middle + 1]), np.concatenate([middle, far])
+                some = (near <= far) & (anchor[row] >= near) & (anchor[row] - far < windows[row])
+                row, near, far = row[some], near[some], far[some]
+
+
+def prefix_groups(pieces: DataFrame, window: int) -> tuple[DataFrame, DataFrame | None]:
+    """Groups for the suffix trees (prefix, piece, low, high, text), none above GROUP_PIECES, and single windows to count.
+
+    ``pieces`` has prefix, piece, anchor and text. The single windows (prefix, piece, low) have all their words as prefix.
+    """
+    spark = pieces.sparkSession
+
+    def large_among(parts: DataFrame) -> tuple:
+        return member_filter(parts.groupBy("prefix").count().where(F.col("count") > GROUP_PIECES), "prefix")
+
+    whole = pieces.select("prefix", "piece", F.lit(0).alias("low"), F.lit(window).alias("high"), "text")
+    large = large_among(pieces)
+    if not large:
+        return whole, None
+    # A prefix that only looks large to a filter grows too, which changes no result.
+    crowded = passes(large, F.col("prefix"), spark)
+    filters, halvings = [filter_bits(large)], (window - PREFIX).bit_length()
+    while True:
+        shared = spark.sparkContext.broadcast(filters)
+        parts = pieces.where(crowded).mapInArrow(lambda b, shared=shared: _parts(b, window, shared.value),
+                                                 "prefix long, piece long, low int, high int, halved int, text string")
+        if len(filters) == halvings:
+            break
+        large = large_among(parts.where(F.col("halved") == len(filters)))
+        if not large:
+            break
+        filters.append(filter_bits(large))
+    groups = whole.where(~crowded).unionByName(parts.where(F.col("halved") < halvings).drop("halved"))
+    return groups, parts.where(F.col("halved") == halvings).select("prefix", "piece", "low")
+
+
 def repeated_windows(words: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     """Which of the suffixes at ``starts`` share their first ``window`` words with another of them.
 
@@ -153,7 +221,7 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     Bit i of windows says that the ``window`` words from word at + i on occur elsewhere too,
     in the same document or another. Words are split at white space and compared as they
     are. A row given twice repeats itself; shorter and null texts have no windows.
-    ``window`` is at least 2 * LONG_PREFIX - PREFIX and at most 62 + PREFIX.
+    ``window`` is more than PREFIX and at most 62 + PREFIX.
     """
     spark = documents.sparkSession
     texts = documents.select(tb.row_key(id_column, text_column).alias("row"), F.col(text_column).alias("text"))
@@ -165,26 +233,14 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
                       "row long, prefix long, piece long, at int, anchor int, text string")
      .write.option("compression", "zstd").parquet(folder))
     pieces = spark.read.parquet(folder)
-    kept = pieces.where("text is not null").select("prefix", "piece", "anchor", "text")
-    # A prefix that only looks large to the filter is made longer too, which changes no result.
-    large = member_filter(kept.groupBy("prefix").count().where(F.col("count") > GROUP_PIECES), "prefix")
-    # Windows reach over at least LONG_PREFIX words from the anchor's start, or back from its end.
-    half = window - LONG_PREFIX
-    words = F.split(F.trim(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " ")), " ")
-    ahead = F.struct(F.xxhash64(F.lit(1), F.slice(words, F.col("anchor") + 1, LONG_PREFIX)).alias("prefix"),
-                     (F.col("anchor") - half).alias("low"), F.col("anchor").alias("high"))
-    behind = F.struct(F.xxhash64(F.lit(2), F.slice(words, F.greatest(F.lit(1), F.col("anchor") + 1 + PREFIX - LONG_PREFIX),
-                                                   LONG_PREFIX)).alias("prefix"),
-                      F.lit(0).alias("low"), (F.col("anchor") - half - 1).alias("high"))
-    whole = F.struct("prefix", F.lit(0).alias("low"), F.lit(window).alias("high"))
-    groups = kept.select(whole.alias("part"), "piece", "text")
-    if large:
-        parts = F.when(F.col("large"), F.array(ahead, behind)).otherwise(F.array(whole))
-        groups = (kept.withColumn("large", passes(large, F.col("prefix"), spark))
-                  .select(F.explode(parts).alias("part"), "piece", "text"))
-    groups = groups.select("part.*", "piece", "text").where("high >= 0")
-    marks = (groups.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(lambda b: _trees(b, window), "piece long, windows long")
-             .groupBy("piece").agg(F.bit_or("windows").alias("windows")))
+    groups, single = prefix_groups(pieces.where("text is not null").select("prefix", "piece", "anchor", "text"), window)
+    marks = (groups.repartition("prefix").sortWithinPartitions("prefix")
+             .mapInArrow(lambda b: _trees(b, window), "piece long, windows long"))
+    if single is not None:
+        single = materialize(single)
+        often = materialize(single.groupBy("prefix").count().where("count > 1").select("prefix"))
+        marks = marks.unionByName(single.join(often, "prefix").select("piece", F.expr("shiftleft(1L, low)").alias("windows")))
+    marks = marks.groupBy("piece").agg(F.bit_or("windows").alias("windows"))
     return (pieces.select("row", "piece", "at").join(materialize(marks), "piece").groupBy("row")
             .agg(F.collect_set(F.struct("at", "windows")).alias("spans")))
 

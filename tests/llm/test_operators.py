@@ -186,6 +186,25 @@ def test_long_prefixes_find_the_same_passages(documents, monkeypatch):
     assert {r.row: sorted(r.spans) for r in repeats.repeated_passages(documents).collect()} == plain
 
 
+def test_a_passage_between_different_words_makes_no_large_group(spark, monkeypatch):
+    """Each text has words of its own on both sides of one passage."""
+    monkeypatch.setattr(repeats, "GROUP_PIECES", 20)
+    sizes, dealt = [], repeats.prefix_groups
+
+    def measured(pieces, window):
+        groups, single = dealt(pieces, window)
+        sizes.append(groups.groupBy("prefix").count().agg({"count": "max"}).first()[0])
+        return groups, single
+
+    monkeypatch.setattr(repeats, "prefix_groups", measured)
+    passage = [f"p{k}" for k in range(45)]
+    texts = [" ".join([*(f"a{i}.{k}" for k in range(40)), *passage, *(f"b{i}.{k}" for k in range(40))]) for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = repeats.remove_repeats(df, repeats.repeated_passages(df)).select("doc_id", "kept.*").collect()
+    assert all(r.n_removed == 45 and r.text == texts[r.doc_id].replace(" ".join(passage) + " ", "") for r in got)
+    assert max(sizes) <= 20
+
+
 def test_license_phrases(spark, both, nothing):
     df, texts = both
     notice = licenses.NOTICES["gpl"].replace("redistribute", "now redistribute")
