@@ -4,7 +4,8 @@ All runs of three words of every text are joined, by hash, to their positions in
 the known notices. Hits of one copy have the same distance between both positions:
 they lie on one diagonal. Each diagonal gathers the notice's positions that it
 covers; neighbouring diagonals are merged, as a word more or less moves a copy to
-the next one. A span counts when it covers enough of the notice.
+the next one. A span counts when it covers enough of the notice. Notices that differ
+in the license's name only also need that name within the span.
 """
 
 from __future__ import annotations
@@ -33,8 +34,30 @@ NOTICES = {
            "the following conditions are met",
     "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
            "public license as published by the free software foundation",
+    "lgpl": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+            "public license as published by the free software foundation",
+    "agpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general "
+            "public license as published by the free software foundation",
+    "cc-by": "this work is licensed under a creative commons attribution license",
+    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike license",
+    "cc-by-nd": "this work is licensed under a creative commons attribution noderivatives license",
     "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial license",
+    "cc-by-nc-sa": "this work is licensed under a creative commons attribution noncommercial sharealike license",
+    "cc-by-nc-nd": "this work is licensed under a creative commons attribution noncommercial noderivatives license",
 }
+# Names that tell similar notices apart; the first pattern that fits decides. They have up to NAME_WORDS words.
+NAMES = {
+    "gpl": "^gnu general public",
+    "lgpl": "^gnu (lesser|library) general public",
+    "agpl": "^gnu affero general public",
+    "cc-by-nc-sa": "^creative commons attribution non ?commercial share ?alike",
+    "cc-by-nc-nd": "^creative commons attribution non ?commercial no ?deriv",
+    "cc-by-nc": "^creative commons attribution non ?commercial",
+    "cc-by-sa": "^creative commons attribution share ?alike",
+    "cc-by-nd": "^creative commons attribution no ?deriv",
+    "cc-by": "^creative commons attribution",
+}
+NAME_STARTS, NAME_WORDS = ("gnu", "creative"), 7
 # Share of a notice's runs that a span must cover, and how far apart the diagonals of one copy may lie.
 LEAST_SHARE, NEIGHBOURS = 0.6, 2
 
@@ -56,6 +79,21 @@ def run_hashes(words: Column) -> Column:
     return F.flatten(F.transform(F.array(words), of))
 
 
+def license_names(text: Column) -> Column:
+    """Where NAMES stand in a text: an array of (at, label)."""
+
+    def of(found: Column) -> Column:
+        def named(word: Column, i: Column) -> Column:
+            name = F.array_join(F.slice(found, i + 1, NAME_WORDS), " ")
+            label = F.coalesce(*(F.when(name.rlike(pattern), label) for label, pattern in NAMES.items()))
+            return F.when(word.isin(*NAME_STARTS), F.struct(i.alias("at"), label.alias("label")))
+
+        return F.filter(F.transform(found, named), lambda x: x["label"].isNotNull())
+
+    # Few texts have any of the words that names start with.
+    return F.when(text.rlike(f"(?i){'|'.join(NAME_STARTS)}"), F.flatten(F.transform(F.array(words_of(text)), of)))
+
+
 def _templates(spark) -> DataFrame:
     """(run, label, exact, runs, position): a row for each run of words of the phrases and notices."""
     rows = [(label, text, exact) for texts, exact in ((PHRASES, True), (NOTICES, False)) for label, text in texts.items()]
@@ -70,7 +108,7 @@ def license_scan(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
     n_base counts the places of PHRASES, first_word and last_word are the smallest and
     largest word they start at (null without any). labels adds those of NOTICES found
-    at least in part; both lists are sorted and comma-joined, empty if nothing is
+    at least in part, with their name if NAMES has one; both lists are sorted and comma-joined, empty if nothing is
     found. score is the largest share of a phrase or notice covered, 0 without hits that
     count. Null and empty texts have no words. Rows given twice are returned twice.
     """
@@ -88,21 +126,27 @@ def license_scan(documents: DataFrame, id_column: str = "doc_id", text_column: s
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > NEIGHBOURS)
     spans = (diagonals.withColumn("span", F.sum(F.coalesce(apart.cast("int"), F.lit(1))).over(by_diagonal))
              .groupBy("row", "label", "exact", "runs", "span")
-             .agg(F.least(F.lit(1.0), F.sum("covered") / F.col("runs")).alias("share"), F.min("diagonal").alias("start"))
+             .agg(F.least(F.lit(1.0), F.sum("covered") / F.col("runs")).alias("share"), F.min("diagonal").alias("start"),
+                  (F.max("diagonal") + F.col("runs") + RUN - 1).alias("end"))
              .where(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") >= LEAST_SHARE)))
     found = spans.groupBy("row").agg(
         F.count_if("exact").alias("n_base"), F.min(F.when(F.col("exact"), F.col("start"))).alias("first_word"),
         F.max(F.when(F.col("exact"), F.col("start"))).alias("last_word"),
-        F.collect_set(F.when(F.col("exact"), F.col("label"))).alias("base_labels"), F.collect_set("label").alias("labels"),
-        F.max("share").alias("score"))
+        F.collect_set(F.when(F.col("exact"), F.col("label"))).alias("base_labels"),
+        F.collect_list(F.when(~F.col("exact"), F.struct("label", "share", "start", "end"))).alias("notices"))
+
+    def is_named(notice: Column) -> Column:
+        return ~notice["label"].isin(*NAMES) | F.coalesce(F.exists("names", lambda name: (
+            (name["label"] == notice["label"]) & name["at"].between(notice["start"], notice["end"] - 1))), F.lit(False))
 
-    def joined(labels: str) -> Column:
-        return F.coalesce(F.array_join(F.array_sort(labels), ","), F.lit("")).alias(labels)
+    def joined(labels: Column) -> Column:
+        return F.coalesce(F.array_join(F.array_sort(labels), ","), F.lit(""))
 
-    return (documents.select(F.col(id_column).alias("doc_id"), row.alias("row"),
+    return (documents.select(F.col(id_column).alias("doc_id"), row.alias("row"), license_names(text).alias("names"),
                              F.coalesce(F.regexp_count(text, F.lit(WORD.replace("\\x60", "\\x40\\x5B-\\x60"))), F.lit(0))
                              .cast("long").alias("n_words"))
-            .join(found, "row", "left")
+            .join(found, "row", "left").withColumn("notices", F.filter("notices", is_named))
             .select("doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
-                    F.col("first_word").cast("long"), F.col("last_word").cast("long"), joined("base_labels"), joined("labels"),
-                    F.coalesce("score", F.lit(0.0)).alias("score")))
+                    F.col("first_word").cast("long"), F.col("last_word").cast("long"), joined(F.col("base_labels")).alias("base_labels"),
+                    joined(F.array_union("base_labels", "notices.label")).alias("labels"),
+                    F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.share"), F.lit(0.0))).alias("score")))

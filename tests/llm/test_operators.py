@@ -226,6 +226,20 @@ def test_license_phrases(spark, both, nothing):
     assert licenses.license_scan(nothing).count() == 0
 
 
+def test_similar_licenses_are_told_apart(spark):
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    gnu = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+           "as published by the Free Software Foundation")
+    texts = {
+        "cc-by": commons.format("Attribution"), "cc-by-sa": commons.format("Attribution-ShareAlike"),
+        "cc-by-nc": commons.format("Attribution-NonCommercial"), "cc-by-nd": commons.format("Attribution-NoDerivatives"),
+        "cc-by-nc-sa": commons.format("Attribution-NonCommercial-ShareAlike"), "gpl": gnu.format("program", "General"),
+        "lgpl": gnu.format("library", "Lesser General"), "agpl": gnu.format("program", "Affero General")}
+    texts["cc-by,gpl"] = f"{texts['gpl']}. Not the GNU Lesser General Public License. {texts['cc-by']}"
+    df = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {r.doc_id: r.labels for r in licenses.license_scan(df).collect()} == {label: label for label in texts}
+
+
 def edit_distance_to_part(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
