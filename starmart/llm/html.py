@@ -2,15 +2,16 @@
 
 Pages of one host share a layout. Each page scores its containers by the prose in
 them; the scores vote for the containers' paths, tags and classes without numbers, in
-Spark. Then every page's text is taken from the host's winning path, or from its own
-best container where it has no such path.
+Spark. Every page's text starts at the host's winning path, or at its own best
+container where it has no such path, and widens to the container that holds all
+prose and headings of the page which aren't marked as menus, adverts and the like.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -20,51 +21,72 @@ from pyspark.sql import functions as F
 from starmart.session import new_run_dir
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL)
-CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+CLASS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 # Elements whose content is markup or code, elements around the main text, and those that hold blocks of text.
 RAW = {"script", "style", "template", "noscript", "svg", "iframe", "textarea", "title", "math", "object", "canvas"}
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "select", "button"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"}
-BLOCKS = CONTAINERS | ASIDE | {
-    "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "table", "tr", "th", "thead", "tbody", "tfoot",
+BLOCKS = CONTAINERS | ASIDE | HEADINGS | {
+    "p", "li", "ul", "ol", "dl", "dt", "dd", "table", "tr", "th", "thead", "tbody", "tfoot",
     "caption", "blockquote", "pre", "figure", "figcaption", "header", "hr", "html", "head", "address", "fieldset", "details", "summary"}
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
-# Words in a class, id or role that mark what isn't main text.
-BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side-?bar|menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|consent|"
-    r"notices?|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|replies|disqus|login|search)(?=$|[\s_\d-])",
-    re.IGNORECASE)
+# Whole names in a class, id or role that mark what isn't main text, with parts that only say where it is or what it holds.
+MARK = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|footer|masthead|cookies?|consent|"
+        r"notices?|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|replies|disqus|login|search)")
+PLACE = r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|header|post|article|widget|wp|js)"
+HELD = (r"(?:area|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|section|slot|thread|unit|widget|wrap(?:per)?|"
+        r"articles|posts|stories|top|bottom|left|right|\d+)")
+BESIDE = re.compile(rf"(?:{PLACE}[_-])*{MARK}(?:[_-]*(?:{MARK}|{HELD}))*", re.IGNORECASE)
+# Shares of a page's prose from which a marked element is the page's layout: with the first article in it, and without.
+WITH_ARTICLE, WITHOUT_ARTICLE = 0.5, 0.9
 SPACE = re.compile(r"\s+")
 
 
-@dataclass
-class Container:
-    path: str
+@dataclass(eq=False)
+class Element:
+    """An open or closed block element. path is that of the innermost container; prose counts characters outside links."""
+
+    tag: str
+    above: Element | None = None
+    path: str = ""
+    # Never main text; main text only if it holds most of the page.
+    aside: bool = False
+    marked: bool = False
+    depth: int = 0
+    prose: int = 0
     score: float = 0.0
-    blocks: list[str] = field(default_factory=list)
+    has_article: bool = False
 
+    def line(self) -> Iterator[Element]:
+        """The element and all around it, from the inside out."""
+        at: Element | None = self
+        while at:
+            yield at
+            at = at.above
 
-def containers(html: str | None) -> list[Container]:
-    """Every container of a page with the blocks of text inside it, in page order, menus and the like left out."""
-    page = Container("")
-    found, text = [page], []
-    # Open block elements: tag, container or None, whether the text in it counts.
-    stack: list[tuple[str, Container | None, bool]] = [("", page, True)]
+
+@dataclass
+class Block:
+    text: str
+    prose: int
+    within: Element
+
+
+def parsed(html: str | None) -> tuple[list[Element], list[Block]]:
+    """The containers of a page with their scores, and its blocks of text in page order, menus and the like left out."""
+    page = Element("")
+    elements, blocks, text, stack = [page], [], [], [page]
     links = linked = 0
+    article = False
 
     def end_block() -> None:
         nonlocal linked
         block = SPACE.sub(" ", unescape("".join(text))).strip()
         text.clear()
-        if block and stack[-1][2]:
-            # Prose counts, links and short labels hardly do. A container gets less from blocks deeper inside it.
-            worth = max(0, len(block) - 2 * linked) + 1
-            for _, holder, _ in reversed(stack):
-                if holder:
-                    holder.blocks.append(block)
-                    holder.score += worth
-                    worth *= 0.9
+        if block:
+            blocks.append(Block(block, max(0, len(block) - 2 * linked), stack[-1]))
         linked = 0
 
     at, html = 0, html or ""
@@ -85,25 +107,63 @@ def containers(html: str | None) -> list[Container]:
         elif tag in BLOCKS:
             end_block()
             if closing:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
                 del stack[depth or len(stack):]
             elif tag not in EMPTY and tag not in ("p", "html", "head"):
-                if tag in ("li", "td", "th", "tr", "dt", "dd") and stack[-1][0] == tag:
+                if tag in ("li", "td", "th", "tr", "dt", "dd") and stack[-1].tag == tag:
                     stack.pop()
-                names = " ".join(next(filter(None, m), "") for m in CLASS.findall(attributes))
-                within = stack[-1][2]
-                inner = any(x[0] in ("article", "main") for x in stack)
-                shown = within and tag not in ASIDE and not (tag == "header" and not inner) and not (
-                    tag not in ("body", "main", "article") and BESIDE.search(names))
-                holder = None
-                if tag in CONTAINERS and shown:
-                    above = next(c for _, c, _ in reversed(stack) if c)
-                    holder = Container(f"{above.path}/{tag}" + "".join(f".{n}" for n in re.sub(r"\d+", "", names).lower().split()))
-                    found.append(holder)
-                stack.append((tag, holder, shown))
+                above = stack[-1]
+                names = [(kind.lower(), name) for kind, *values in CLASS.findall(attributes) for name in "".join(values).split()]
+                # The id of a heading is often made from its words.
+                marked = tag == "form" or tag not in ("body", "main", "article") and any(
+                    BESIDE.fullmatch(name) for kind, name in names if kind != "id" or tag not in HEADINGS)
+                aside = tag in ASIDE - {"form"} or tag == "header" and not any(x.tag in ("article", "main") for x in stack)
+                path = above.path
+                if tag in CONTAINERS:
+                    path += f"/{tag}" + "".join(f".{n}" for n in re.sub(r"\d+", "", " ".join(n for _, n in names)).lower().split())
+                element = Element(tag, above, path, aside, marked, above.depth + 1)
+                if tag in ("article", "main") and not article:
+                    article = True
+                    for x in element.line():
+                        x.has_article = True
+                elements.append(element)
+                stack.append(element)
     text.append(html[at:])
     end_block()
-    return found
+
+    for block in blocks:
+        for x in block.within.line():
+            x.prose += block.prose
+    # Elements come after those around them.
+    for x in elements:
+        layout = page.prose and x.prose >= (WITH_ARTICLE if x.has_article else WITHOUT_ARTICLE) * page.prose
+        x.aside = x.aside or x.marked and not layout or bool(x.above and x.above.aside)
+    blocks = [b for b in blocks if not b.within.aside]
+    for block in blocks:
+        # Prose counts, links and short labels hardly do. A container gets less from blocks deeper inside it.
+        worth = block.prose + 1.0
+        for x in block.within.line():
+            if x.tag in CONTAINERS or x is page:
+                x.score += worth
+                worth *= 0.9
+    return [x for x in elements if x.score], blocks
+
+
+def main_text(html: str | None, path: str | None) -> str:
+    """The blocks of the least element that holds the containers at ``path`` and all prose and headings."""
+    found, blocks = parsed(html)
+    if not blocks:
+        return ""
+    inside = [x for x in found if x.path == path] or [max(found, key=lambda x: x.score)]
+    inside += [b.within for b in blocks if b.prose or any(x.tag in HEADINGS for x in b.within.line())]
+    top = inside[0]
+    for x in inside[1:]:
+        while top is not x:
+            if top.depth >= x.depth:
+                top = top.above
+            else:
+                x = x.above
+    return "\n".join(b.text for b in blocks if any(x is top for x in b.within.line()))
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +172,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple, float] = {}
         for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
             by_path: dict[str, float] = {}
-            for c in containers(html.as_py()):
+            for c in parsed(html.as_py())[0]:
                 by_path[c.path] = max(c.score, by_path.get(c.path, 0))
             whole = sum(by_path.values())
             for path, score in by_path.items():
@@ -123,22 +183,13 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts(pages: pa.Array, paths: pa.Array) -> pa.Array:
-    out = []
-    for html, path in zip(pages, paths.to_pylist(), strict=True):
-        found = containers(html.as_py())
-        chosen = [c for c in found if c.path == path and c.blocks]
-        best = max(found, key=lambda c: c.score)
-        # A page whose prose lies elsewhere than the host's usual place goes by its own container.
-        if sum(c.score for c in chosen) < 0.5 * best.score:
-            chosen = [best]
-        out.append("\n".join(b for c in chosen for b in c.blocks))
-    return pa.array(out, pa.string())
+    return pa.array([main_text(html.as_py(), path) for html, path in zip(pages, paths.to_pylist(), strict=True)], pa.string())
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """One row per page: page_id, url, text, n_chars.
 
-    text has the blocks of the main container, each with single spaces, joined by line
+    text has all blocks of the page but menus, adverts and the like, each with single spaces, joined by line
     ends; character references are decoded. It is empty for null and empty pages and
     those without text. Pages without a host in their url vote together. Rows given
     twice are returned twice.

@@ -333,6 +333,21 @@ def test_main_text(spark):
     assert html.main_texts(df.limit(0)).count() == 0
 
 
+def test_all_parts_of_an_article_are_kept(spark):
+    long = "A sentence of the article that goes on for a while. " * 20
+    body = f"<div class=entry-content><p>{long}</p></div>"
+    pages = {
+        f"<article><h1>Head</h1><p>Lead</p>{body}</article>": f"Head\nLead\n{long.strip()}",
+        f"{body}<div class=more><p>{long}</p></div>": f"{long.strip()}\n{long.strip()}",
+        f"<div class='content has-sidebar'>{body}<div class=sidebar>Beside</div></div>": long.strip(),
+        f"<div class='layout no-sidebar'>{body}<h2 id='related-work'>Related work</h2><h2 id=search>Search</h2></div>":
+            f"{long.strip()}\nRelated work\nSearch",
+        f"<div class=search><article>{body}</article></div><div class='related-posts'>Others</div>": long.strip(),
+        f"<form><nav>Menu</nav>{body}</form>": long.strip()}
+    df = spark.createDataFrame([(i, "http://a.example/", f"<body>{p}</body>") for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html.main_texts(df).collect()} == dict(enumerate(pages.values()))
+
+
 def test_roles_are_repaired_at_the_lowest_cost(spark):
     """Conversations invented for the test."""
     rng = random.Random(4)
