@@ -1,7 +1,7 @@
 """From raw documents to a training mix: toxicity, repeated lines, near duplicates, benchmark leaks, mixing.
 
 Each stage takes (spark, docs, folder) and returns the documents that are left. The
-last one adds what the mix takes of each document. :func:`run` writes every stage's
+last one keeps what the mix takes and says how much of each document that is. :func:`run` writes every stage's
 result to the shared folder and reads it again, so a lost executor costs at most a part
 of one stage.
 """
@@ -45,9 +45,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with the number of words that the mix takes of each, repeats counted."""
+    """The documents that the mix takes words of, with size, target and taken (see :func:`mixing.mix_sources`).
+
+    A document stands for taken words: its whole text ``taken div size`` times, then its first
+    ``taken % size`` words. Only the document at the cut of its source has such a rest.
+    """
     taken = mixing.mix_sources(docs.withColumn("__row", row_key("doc_id", "text")), id_column="__row")
-    taken = taken.select(F.col("doc_id").alias("__row"), "size", "target", "taken").dropDuplicates(["__row"])
+    taken = taken.where("taken > 0").select(F.col("doc_id").alias("__row"), "size", "target", "taken").dropDuplicates(["__row"])
     return docs.withColumn("__row", row_key("doc_id", "text")).join(taken, "__row").drop("__row")
 
 

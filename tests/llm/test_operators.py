@@ -102,6 +102,15 @@ def test_mix_meets_every_target(spark, both, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_the_corpus_holds_only_what_the_mix_takes(spark):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(i, f"word{i} " * 10, "a" if i < 100 else "b") for i in range(180)], "doc_id long, text string, source string")
+    taken = {r.doc_id: r.taken for r in mixing.mix_sources(docs).collect()}
+    assert 0 in taken.values()
+    got = [r.taken for r in corpus_pipeline.mix(spark, docs, "").collect()]
+    assert 0 not in got and sum(got) == sum(taken.values())
+
+
 def test_ngram_groups(both, nothing):
     df, texts = both
     sets = {}
