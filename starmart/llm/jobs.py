@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, html, jaccard, licenses, lines, mixing, repeats, roles, topk, toxicity
+from starmart.llm import decontamination, html, jaccard, licenses, lines, mixing, packing, repeats, roles, spelling, topk, toxicity, tries
 
 # Share of documents (one in so many, by checksum of the id) that toxicity models never learn from.
 FOLDS, HELD_OUT = 3, 1
@@ -79,3 +81,22 @@ def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of each vector whose id is divisible by 50."""
     vectors = _table(spark, folder, "embeddings")
     return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents, each with the more frequent word it may be a misspelling of."""
+    return spelling.spelling_variants(_table(spark, folder, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Beginnings that conversations have in common."""
+    return tries.prefix_trie(_table(spark, folder, "conversations"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Places of all documents in training sequences of 4,096 tokens.
+
+    ``tokenizer``: path of the tokenizer file, by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return packing.pack(_table(spark, folder, "documents"), file.read())
