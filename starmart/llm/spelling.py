@@ -25,7 +25,7 @@ from starmart.session import materialize
 # Words that one acceptor may hold.
 GROUP_WORDS = 20_000
 # Distinct words that a task collects before it hands on their counts.
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 18
 
 # Letters, once A-Z are lower-cased: a-z and U+00C0 to U+00FF, which start with one byte that starts nothing else.
 LATIN_LEAD = 0xC3
@@ -139,7 +139,7 @@ class Acceptor:
 
 
 def _near_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
         found: list[tuple[str, str, int]] = []
         for group in batch.to_pylist():
             counts = {m["middle"]: m["n"] for m in group["middles"]}
