@@ -12,13 +12,39 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators import analytics as an, approx, enrich, models, quality
+from starmart.operators import analytics as an, approx, enrich, history, models, quality
 from starmart.schemas import ALL_FEEDS
 from starmart.sources.feeds import Feeds
 
 FEE_RUN_FROM, FEE_RUN_TO = dt.date(2024, 1, 1), dt.date(2026, 12, 1)
 
 
+# ---------------------------------------------------------------- history
+
+def dim_subscriber_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every version of every subscriber record."""
+    f = Feeds(spark, feed_dir)
+    return history.subscriber_versions(f.subscribers, f["subscriber_changes"], f.subscriber_updates).select(
+        "subscriber_id", "valid_from", "valid_to", "is_current", *history.ATTRIBUTES)
+
+
+def receivables_aging(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Unpaid charges by age at the end of 2026."""
+    f = Feeds(spark, feed_dir)
+    return history.receivables_aging(f.subscribers, f.billing, f.payments)
+
+
+def tariff_validity_lookup(spark: SparkSession, feed_dir: str) -> DataFrame:
+    f = Feeds(spark, feed_dir)
+    return history.tariff_validity(f.usage, f.tariffs)
+
+
+def network_sla_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Service levels of all cells from 2024 to 2026."""
+    f = Feeds(spark, feed_dir)
+    return history.network_sla_monthly(f.cell_sites, f.outage_windows, f.network_kpi)
+
+
 # ---------------------------------------------------------------- enrichment
 
 def weighted_assign(spark: SparkSession, feed_dir: str) -> DataFrame:

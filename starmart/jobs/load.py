@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import contracts, dimensions as dims, facts
 from starmart.plans import marts
+from starmart.plans.additions import add_delivery, fact_gains
 from starmart.plans.warehouse import (Warehouse, build_candidate, fact_row_counts as _fact_row_counts, load_warehouse,
                                       publish_candidate, run_checks, table_totals)
 from starmart.schemas import FEEDS, LOAD_FEEDS
@@ -23,10 +24,15 @@ from starmart.sources.feeds import Feeds, row_counts
 
 _LOCK = threading.RLock()
 _CANDIDATES: dict[tuple, tuple[Warehouse, dict[str, DataFrame]]] = {}
-_NETWORK: set[tuple] = set()
-# What the network reports and the calendar read, and the feeds behind it.
-NETWORK_TABLES = ("dim_date", "dim_time", "dim_geo", "dim_cell_site", "fact_network_kpi")
-NETWORK_FEEDS = ("cell_sites", "network_kpi")
+_PASSED: set[tuple] = set()
+# What reports on a subject read: warehouse tables, and the feeds whose values end up there.
+SUBJECTS = {
+    "network": (("dim_date", "dim_time", "dim_geo", "dim_cell_site", "fact_network_kpi"), ("cell_sites", "network_kpi")),
+    "subscribers": (("dim_date", "dim_geo", "dim_subscriber"), ("subscribers",)),
+    "usage": (("dim_date", "dim_time", "dim_geo", "dim_subscriber", "dim_tariff", "dim_service", "dim_cell_site", "fact_usage"),
+              ("subscribers", "tariffs", "services", "cell_sites", "usage_events")),
+    "payments": (("dim_date", "dim_geo", "dim_subscriber", "dim_channel", "fact_payment"), ("subscribers", "channels", "payments")),
+}
 _WAREHOUSES: dict[tuple, Warehouse] = {}
 
 
@@ -65,14 +71,20 @@ def candidate(spark: SparkSession, feed_dir: str) -> tuple[Warehouse, dict[str,
         return _CANDIDATES[key]
 
 
-def network_warehouse(spark: SparkSession, feed_dir: str) -> Warehouse:
-    """The warehouse for network reports: only their own tables must pass the checks."""
+def warehouse_for(spark: SparkSession, feed_dir: str, *subjects: str) -> Warehouse:
+    """The warehouse for reports on ``subjects`` (see SUBJECTS): only the tables they read must pass the checks.
+
+    A warehouse that is already published has passed them all.
+    """
     key = session_key(spark, feed_dir)
     with _LOCK:
+        if key in _WAREHOUSES:
+            return _WAREHOUSES[key]
         built, staged = candidate(spark, feed_dir)
-        if key not in _NETWORK:
-            run_checks({n: built[n] for n in NETWORK_TABLES}, {n: staged[n] for n in NETWORK_FEEDS})
-            _NETWORK.add(key)
+        if (key, subjects) not in _PASSED:
+            tables, feeds = ({n for s in subjects for n in SUBJECTS[s][part]} for part in (0, 1))
+            run_checks({n: built[n] for n in tables}, {n: staged[n] for n in feeds})
+            _PASSED.add((key, subjects))
         return built
 
 
@@ -81,6 +93,7 @@ def warehouse_full_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     key = session_key(spark, feed_dir)
     wh = load_warehouse(spark, feed_dir, warehouse_target(spark, feed_dir))
     with _LOCK:
+        # Later reports read what this load has published.
         _WAREHOUSES[key] = wh
     return _fact_row_counts(wh)
 
@@ -91,6 +104,24 @@ def stage_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
     return row_counts({n: feeds[n] for n in LOAD_FEEDS})
 
 
+def december_delivery(spark: SparkSession, feed_dir: str, since: str = "2026-12-01") -> tuple[Warehouse, dict[str, DataFrame]]:
+    """A published warehouse of the events before a date, and the delivery of all later ones and of the subscriber updates."""
+    from starmart.session import new_run_dir
+    feeds = Feeds(spark, feed_dir)
+    early, late = {}, {"subscribers": feeds.subscriber_updates}
+    for name, (ts, _) in dims.EVENT_CLOCKS.items():
+        is_late = F.col(ts) >= F.lit(since).cast("timestamp_ntz")
+        early[name], late[name] = feeds[name].filter(~is_late), feeds[name].filter(is_late)
+    target = f"{new_run_dir(spark, 'incremental_load')}/warehouse"
+    return load_warehouse(spark, feed_dir, target, feeds=feeds.with_overrides(**early), publish_views=False), late
+
+
+def warehouse_incremental_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Add a month's delivery to a warehouse of the months before, and report what each fact gained."""
+    before, delivery = december_delivery(spark, feed_dir)
+    return fact_gains(before, add_delivery(before, delivery))
+
+
 # ---------------------------------------------------------------- dimensions
 
 def date_bounds(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -103,7 +134,7 @@ def dim_date(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def calendar_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.calendar_coverage(network_warehouse(spark, feed_dir))
+    return marts.calendar_coverage(warehouse_for(spark, feed_dir, "network"))
 
 
 def dim_time(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -167,7 +198,7 @@ def subscriber_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- facts
 
 def fact_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
-    wh = warehouse(spark, feed_dir)
+    wh = warehouse_for(spark, feed_dir, "usage")
     return facts.with_codes_usage(wh["fact_usage"], wh.dims())
 
 
@@ -177,17 +208,17 @@ def fact_billing(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def fact_payment(spark: SparkSession, feed_dir: str) -> DataFrame:
-    wh = warehouse(spark, feed_dir)
+    wh = warehouse_for(spark, feed_dir, "payments")
     return facts.with_codes_payment(wh["fact_payment"], wh.dims())
 
 
 def fact_network_kpi(spark: SparkSession, feed_dir: str) -> DataFrame:
-    wh = network_warehouse(spark, feed_dir)
+    wh = warehouse_for(spark, feed_dir, "network")
     return facts.with_codes_network(wh["fact_network_kpi"], wh.dims())
 
 
 def usage_lookup_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return warehouse(spark, feed_dir).quarantine()
+    return warehouse_for(spark, feed_dir, "usage").quarantine()
 
 
 def fact_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -216,31 +247,31 @@ def check_type_bounds(spark: SparkSession, feed_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def kpi_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.kpi_monthly(warehouse(spark, feed_dir))
+    return marts.kpi_monthly(warehouse_for(spark, feed_dir, "usage"))
 
 
 def churn_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.churn_monthly(warehouse(spark, feed_dir))
+    return marts.churn_monthly(warehouse_for(spark, feed_dir, "subscribers"))
 
 
 def network_daily(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.network_daily(network_warehouse(spark, feed_dir))
+    return marts.network_daily(warehouse_for(spark, feed_dir, "network"))
 
 
 def revenue_report(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.revenue_report(warehouse(spark, feed_dir), 2024, 2026)
+    return marts.revenue_report(warehouse_for(spark, feed_dir, "usage"), 2024, 2026)
 
 
 def churn_first_months(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.churn_first_months(warehouse(spark, feed_dir), 12)
+    return marts.churn_first_months(warehouse_for(spark, feed_dir, "subscribers"), 12)
 
 
 def network_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.network_latest(network_warehouse(spark, feed_dir), 20)
+    return marts.network_latest(warehouse_for(spark, feed_dir, "network"), 20)
 
 
 def mart_views(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.mart_view_counts(warehouse(spark, feed_dir))
+    return marts.mart_view_counts(warehouse_for(spark, feed_dir, "usage", "network"))
 
 
 def active_base_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -253,16 +284,25 @@ def active_base_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
             .select("month_start", F.col("active").alias("active_subscribers")))
 
 
+def active_subscribers_by_period(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store each day's subscribers once, and count those of every day, month, quarter and year from there."""
+    from starmart.plans import active_days
+    from starmart.session import new_run_dir
+    path = f"{new_run_dir(spark, 'active_days')}/days"
+    active_days.store_active_days(warehouse_for(spark, feed_dir, "usage"), path)
+    return active_days.active_subscribers_by_period(spark, path)
+
+
 def arpu_by_region_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.arpu_by_region_monthly(warehouse(spark, feed_dir))
+    return marts.arpu_by_region_monthly(warehouse_for(spark, feed_dir, "usage"))
 
 
 def arpu_month_over_month(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.arpu_month_over_month(marts.kpi_monthly(warehouse(spark, feed_dir)))
+    return marts.arpu_month_over_month(marts.kpi_monthly(warehouse_for(spark, feed_dir, "usage")))
 
 
 def network_traffic_rollup(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return marts.network_traffic_rollup(network_warehouse(spark, feed_dir))
+    return marts.network_traffic_rollup(warehouse_for(spark, feed_dir, "network"))
 
 
 def feed_csv_round_trip(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -88,8 +88,8 @@ def _anti_join_counts(tables: dict[str, DataFrame], refs) -> DataFrame:
     return _union(parts)
 
 
-def row_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """NOT NULL and foreign-key violations with one scan per table.
+def row_violations(tables: dict[str, DataFrame], children: set[str] | None = None) -> DataFrame:
+    """NOT NULL and foreign-key violations with one scan per table, or per table named in ``children``.
 
     Returns (check, table_name, column_name, detail, violations) with a row
     for every declared NOT NULL column (check ``not_null``) and every
@@ -103,6 +103,8 @@ def row_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for name, decl in _declared(tables):
+        if children is not None and name not in children:
+            continue
         df = tables[name]
         refs = [(c, parent, pc) for child, c, parent, pc in FOREIGN_KEYS if child == name and parent in tables]
         wide, probed, big = df, [], []

@@ -8,6 +8,7 @@ treats a NULL region or city as equal to ''.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,28 +37,39 @@ def require_unique(df: DataFrame, key: str, what: str) -> None:
 
 # ---------------------------------------------------------------- calendar
 
-def date_bounds(usage: DataFrame, billing: DataFrame, payments: DataFrame, network_kpi: DataFrame,
-                subscribers: DataFrame) -> DataFrame:
-    """(min_date, max_date) over event dates and subscriber lifetimes.
+# Event feeds: their timestamp, and the clock time that their facts refer to.
+EVENT_CLOCKS = {"usage_events": ("event_ts", minute_key), "billing": ("op_ts", minute_key), "payments": ("payment_ts", minute_key),
+                "network_kpi": ("kpi_ts", hour_key)}
+
 
-    Each feed is reduced to its own min and max first, so only a handful of
-    rows are combined. With no dates at all the default bounds apply.
+def clock_times(events: dict[str, DataFrame]) -> DataFrame:
+    """(time_key, lo, hi): clock times that occur in some event feeds, and the first and last date each occurs on.
+
+    One pass per feed serves both the calendar and the times of day.
     """
-    parts = [
-        usage.select(F.col("event_ts").cast("date").alias("d")),
-        billing.select(F.col("op_ts").cast("date").alias("d")),
-        payments.select(F.col("payment_ts").cast("date").alias("d")),
-        network_kpi.select(F.col("kpi_ts").cast("date").alias("d")),
-    ]
-    mins = [p.agg(F.min("d").alias("lo"), F.max("d").alias("hi")) for p in parts]
-    mins.append(subscribers.agg(
-        F.least(F.min("activation_date"), F.min("deactivation_date")).alias("lo"),
-        F.greatest(F.max("activation_date"), F.max("deactivation_date")).alias("hi")))
-    u = mins[0]
-    for m in mins[1:]:
-        u = u.unionByName(m)
-    return u.agg(F.coalesce(F.min("lo"), F.lit(DEFAULT_BOUNDS[0])).alias("min_date"),
-                 F.coalesce(F.max("hi"), F.lit(DEFAULT_BOUNDS[1])).alias("max_date"))
+    parts = [df.groupBy(EVENT_CLOCKS[name][1](EVENT_CLOCKS[name][0]).alias("time_key"))
+             .agg(F.min(F.col(EVENT_CLOCKS[name][0]).cast("date")).alias("lo"), F.max(F.col(EVENT_CLOCKS[name][0]).cast("date")).alias("hi"))
+             for name, df in events.items()]
+    return reduce(DataFrame.unionByName, parts).groupBy("time_key").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
+def calendar_bounds(clock: DataFrame, subscribers: DataFrame | None = None, calendar: DataFrame | None = None) -> DataFrame:
+    """(min_date, max_date) over clock times, subscriber lifetimes and an earlier calendar; default bounds if all are empty."""
+    parts = [clock.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))]
+    if subscribers is not None:
+        parts.append(subscribers.agg(F.least(F.min("activation_date"), F.min("deactivation_date")).alias("lo"),
+                                     F.greatest(F.max("activation_date"), F.max("deactivation_date")).alias("hi")))
+    if calendar is not None:
+        parts.append(calendar.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi")))
+    return reduce(DataFrame.unionByName, parts).agg(F.coalesce(F.min("lo"), F.lit(DEFAULT_BOUNDS[0])).alias("min_date"),
+                                                    F.coalesce(F.max("hi"), F.lit(DEFAULT_BOUNDS[1])).alias("max_date"))
+
+
+def date_bounds(usage: DataFrame, billing: DataFrame, payments: DataFrame, network_kpi: DataFrame,
+                subscribers: DataFrame) -> DataFrame:
+    """(min_date, max_date) over event dates and subscriber lifetimes."""
+    events = {"usage_events": usage, "billing": billing, "payments": payments, "network_kpi": network_kpi}
+    return calendar_bounds(clock_times(events), subscribers)
 
 
 def dim_date(bounds: DataFrame) -> DataFrame:
@@ -80,12 +92,12 @@ def dim_date(bounds: DataFrame) -> DataFrame:
 
 def dim_time(usage: DataFrame, billing: DataFrame, payments: DataFrame, network_kpi: DataFrame) -> DataFrame:
     """Clock times that occur: minutes of usage, billing and payments, hours of readings."""
-    keys = (usage.select(minute_key("event_ts").alias("time_key"))
-            .unionByName(billing.select(minute_key("op_ts").alias("time_key")))
-            .unionByName(payments.select(minute_key("payment_ts").alias("time_key")))
-            .unionByName(network_kpi.select(hour_key("kpi_ts").alias("time_key")))
-            .filter(F.col("time_key").isNotNull())
-            .distinct())
+    return time_parts(clock_times({"usage_events": usage, "billing": billing, "payments": payments, "network_kpi": network_kpi}))
+
+
+def time_parts(keys: DataFrame) -> DataFrame:
+    """The time-of-day dimension of the distinct ``time_key`` values given."""
+    keys = keys.filter(F.col("time_key").isNotNull())
     h = (F.col("time_key") / 10000).cast("int")
     m = ((F.col("time_key") % 10000) / 100).cast("int")
     return keys.select(

@@ -10,10 +10,12 @@ date within it so date filters prune folders and row groups.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 
 from starmart.operators import contracts, dimensions as dims, facts
 from starmart.schemas import FACTS, DIMENSIONS, FEEDS, LOAD_FEEDS
-from starmart.session import file_system, path_exists
+from starmart.session import file_system, materialize, path_exists
 from starmart.sources.feeds import Feeds
 
 # Folder of publish records: one small file per publish, named so that the
@@ -33,8 +35,12 @@ class CheckFailed(RuntimeError):
     """The new warehouse broke a data contract; nothing was published."""
 
 
-def publish_version(spark: SparkSession, root: str, version: str) -> None:
-    """Make ``version`` the current version under ``root``.
+class PublishConflict(RuntimeError):
+    """Another version was published while this one was built on the version before."""
+
+
+def publish_version(spark: SparkSession, root: str, version: str, after: str | None = None) -> None:
+    """Make ``version`` the current version under ``root``, if ``after`` (when given) still is.
 
     A new record file is written under a temporary name and renamed to its
     final, never used name, so readers see the whole record or none of it.
@@ -47,6 +53,8 @@ def publish_version(spark: SparkSession, root: str, version: str) -> None:
     out = fs.create(tmp, False)
     out.write(bytearray(version.encode("utf-8")))
     out.close()
+    if after is not None and current_version(spark, root) != after:
+        raise PublishConflict(f"{version} was built on {after}, which is no longer current under {root}")
     if not fs.rename(tmp, final):
         raise RuntimeError(f"could not publish {version} under {root}")
 
@@ -70,6 +78,25 @@ def stored_schema(name: str) -> T.StructType:
     return schema.add("month_key", T.IntegerType()) if name in FACTS else schema
 
 
+@dataclass
+class Snapshot:
+    """What a version is made of, if not just of the tables in its own folder.
+
+    tables: folders of whole tables. parts: rows added to a table, by name of the part. next_keys: the first free key
+    of each fact. deliveries: names of those that are in. streams: the last batch of each stream that is in.
+    """
+
+    tables: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    next_keys: dict[str, int] = field(default_factory=dict)
+    deliveries: list[str] = field(default_factory=list)
+    streams: dict[str, int] = field(default_factory=dict)
+
+
+# Folder of the parts that were added to tables, and the file that describes a version made of parts.
+ADDED, SNAPSHOT = "_added", "snapshot.json"
+
+
 class Warehouse:
     """A published warehouse version: eight dimensions and four facts as Parquet."""
 
@@ -78,10 +105,28 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._frames: dict[str, DataFrame] = {}
 
+    @cached_property
+    def snapshot(self) -> Snapshot:
+        path = f"{self.root}/{SNAPSHOT}"
+        if not path_exists(self.spark, path):
+            return Snapshot()
+        return Snapshot(**json.loads("".join(r.value for r in self.spark.read.text(path).collect())))
+
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        """A table with all parts added to it, as two scans however many parts there are."""
+        whole = self.spark.read.schema(schema).parquet(self.snapshot.tables.get(name, f"{self.root}/{name}"))
+        parts = self.snapshot.parts.get(name)
+        if not parts:
+            return whole
+        base = f"{self.root.rsplit('/', 1)[0]}/{ADDED}/{name}"
+        with_part = T.StructType([*schema.fields, T.StructField("part", T.StringType())])
+        added = self.spark.read.schema(with_part).option("basePath", base).parquet(*(f"{base}/part={p}" for p in parts))
+        return whole.unionByName(added.drop("part"))
+
     def table(self, name: str) -> DataFrame:
         """A stored table read under its declared schema (facts add their month_key partition)."""
         if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(stored_schema(name)).parquet(f"{self.root}/{name}")
+            self._frames[name] = self._read(name, stored_schema(name))
         return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -94,7 +139,7 @@ class Warehouse:
         return {n: self.table(n) for n in DIMENSIONS}
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(facts.usage_quarantine_schema()).parquet(f"{self.root}/usage_quarantine")
+        return self._read("usage_quarantine", T._parse_datatype_string(facts.usage_quarantine_schema()))
 
     @staticmethod
     def current(spark: SparkSession, target: str) -> "Warehouse | None":
@@ -117,7 +162,8 @@ def _write_fact(df: DataFrame, path: str, entity_key: str) -> DataFrame:
     (df.hint("rebalance", "month_key")
        .sortWithinPartitions("month_key", "date_key", entity_key)
        .write.mode("error").partitionBy("month_key").parquet(path))
-    return df.sparkSession.read.parquet(path)
+    # A fact without rows has no file to take the schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_concurrently(tasks: dict[str, callable]) -> dict:
@@ -153,12 +199,11 @@ def stage_feeds(feeds: Feeds, stage_dir: str | None = None) -> dict[str, DataFra
 def build_dimensions(staged: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
     """Write the eight dimensions. Repeated business keys are caught by the
     uniqueness check that gates publishing, so they are not checked twice here."""
-    bounds = dims.date_bounds(staged["usage_events"], staged["billing"], staged["payments"],
-                              staged["network_kpi"], staged["subscribers"])
+    clock = materialize(dims.clock_times({name: staged[name] for name in dims.EVENT_CLOCKS}))
+    bounds = dims.calendar_bounds(clock, staged["subscribers"])
     first = run_concurrently({
         "dim_date": lambda: _write(dims.dim_date(bounds), f"{out}/dim_date"),
-        "dim_time": lambda: _write(dims.dim_time(staged["usage_events"], staged["billing"], staged["payments"],
-                                                 staged["network_kpi"]), f"{out}/dim_time"),
+        "dim_time": lambda: _write(dims.time_parts(clock), f"{out}/dim_time"),
         "dim_geo": lambda: _write(dims.dim_geo(staged["subscribers"], staged["cell_sites"]), f"{out}/dim_geo"),
         "dim_tariff": lambda: _write(dims.dim_tariff(staged["tariffs"], check=False), f"{out}/dim_tariff"),
         "dim_service": lambda: _write(dims.dim_service(staged["services"], check=False), f"{out}/dim_service"),
@@ -200,7 +245,8 @@ def build_facts(staged: dict[str, DataFrame], d: dict[str, DataFrame], out: str)
     return written
 
 
-def violation_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def violation_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame],
+                     fresh: set[str] | None = None) -> dict[str, DataFrame]:
     """Each contract check as rows of (check, table_name, column_name, detail, violations).
 
     NOT NULL and reference checks share one scan per table
@@ -210,20 +256,20 @@ def violation_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame])
         "type_bounds": contracts.type_bound_violations(staged, FEEDS).filter("violations > 0").selectExpr(
             "'type_bounds' AS check", "feed_name AS table_name", "column_name", "CAST(NULL AS STRING) AS detail",
             "violations"),
-        "rows": contracts.row_violations(tables).filter("violations > 0"),
-        "unique": contracts.unique_violations(tables).selectExpr(
+        "rows": contracts.row_violations(tables, fresh).filter("violations > 0"),
+        "unique": contracts.unique_violations({n: df for n, df in tables.items() if fresh is None or n in fresh}).selectExpr(
             "'unique' AS check", "table_name", "column_name", "key_value AS detail", "occurrences AS violations"),
     }
 
 
-def run_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame]) -> None:
-    """Fail with :class:`CheckFailed` when any contract is broken.
+def run_checks(tables: dict[str, DataFrame], staged: dict[str, DataFrame], fresh: set[str] | None = None) -> None:
+    """Fail with :class:`CheckFailed` when any contract is broken. With ``fresh``, only those tables are in question.
 
     Each check is summarised to at most one row per declared column or key
     (repeated keys become a count with the smallest example), so every summary
     is collected whole in a single job; the three jobs run concurrently.
     """
-    checks = violation_checks(tables, staged)
+    checks = violation_checks(tables, staged, fresh)
     checks["unique"] = (checks["unique"].groupBy("check", "table_name", "column_name")
                         .agg(F.min("detail").alias("detail"), F.count(F.lit(1)).alias("violations")))
     found = run_concurrently({k: (lambda df=df: df.collect()) for k, df in checks.items()})

@@ -97,6 +97,16 @@ SIDE_FEEDS: dict[str, Table] = {
 
 ALL_FEEDS: dict[str, Table] = {**FEEDS, **SIDE_FEEDS}
 
+# Feeds that record when something became known: dated subscriber records, and the day each usage row arrived.
+LOG_FEEDS: dict[str, Table] = {
+    "subscriber_changes": Table("subscriber_changes", (
+        _s("change_id", 64), _c("changed_at", T.TimestampNTZType()), _c("arrived_at", T.TimestampNTZType()),
+        *FEEDS["subscribers"].columns)),
+    "usage_arrivals": Table("usage_arrivals", (
+        _s("arrival_id", 64), _c("file_date", T.DateType()), _s("event_id", 64), _c("event_ts", T.TimestampNTZType()),
+        _c("revenue_amount", MONEY))),
+}
+
 # The nine feeds a warehouse load reads.
 LOAD_FEEDS = ("subscribers", "tariffs", "services", "channels", "cell_sites",
               "usage_events", "billing", "payments", "network_kpi")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schemas import ALL_FEEDS, Table
+from starmart.schemas import ALL_FEEDS, LOG_FEEDS, Table
 from starmart.session import path_exists
 
 
@@ -36,7 +36,7 @@ def _check_schema(df: DataFrame, table: Table, path: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one feed under its declared schema (lazy; only the footer is touched)."""
-    table = ALL_FEEDS[name]
+    table = ALL_FEEDS.get(name) or LOG_FEEDS[name]
     path = feed_path(feed_dir, name, fmt)
     if not path_exists(spark, path):
         raise FeedError(f"feed {name} is missing: {path}")

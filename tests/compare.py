@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("subscribers", "subscriber_updates", "subscriptions", "tariffs", "services", "channels", "cell_sites",
-          "outage_windows", "usage_events", "billing", "payments", "network_kpi")
+          "subscriber_changes", "usage_arrivals", "outage_windows", "usage_events", "billing", "payments", "network_kpi")
 
 
 def duck(feed_dir: str) -> duckdb.DuckDBPyConnection:
