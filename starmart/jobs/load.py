@@ -18,6 +18,7 @@ from starmart.plans import marts
 from starmart.plans.additions import add_delivery, fact_gains
 from starmart.plans.warehouse import (Warehouse, build_candidate, fact_row_counts as _fact_row_counts, load_warehouse,
                                       publish_candidate, run_checks, table_totals)
+from starmart.plans.stored_marts import mart_differences, refresh_marts
 from starmart.schemas import FEEDS, LOAD_FEEDS
 from starmart.session import file_system, materialize, shared_dir
 from starmart.sources.feeds import Feeds, row_counts
@@ -122,6 +123,15 @@ def warehouse_incremental_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     return fact_gains(before, add_delivery(before, delivery))
 
 
+def mart_incremental_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store the marts by month, refresh them after a month's delivery, and report the months that changed."""
+    before, delivery = december_delivery(spark, feed_dir)
+    old = refresh_marts(before)
+    new = refresh_marts(add_delivery(before, delivery))
+    new.publish_views()
+    return mart_differences(old, new)
+
+
 # ---------------------------------------------------------------- dimensions
 
 def date_bounds(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.expressions import as_decimal_int, div_round, pct
+from starmart.functions.expressions import as_decimal_int, div_round, month_key, pct
 from starmart.operators.keys import bounded_broadcast
 from starmart.plans.warehouse import Warehouse
 
@@ -19,11 +19,16 @@ VIEW_NAMES = {"v_kpi_monthly": "kpi_monthly", "v_churn_monthly": "churn_monthly"
               "v_network_daily": "network_daily"}
 
 
+def _of_months(fact: DataFrame, months: list[int] | None) -> DataFrame:
+    """The fact's rows of some months (yyyymm), or all. month_key is the storage partition, so whole folders are skipped."""
+    return fact if months is None else fact.filter(F.col("month_key").isin(months))
+
+
 def _subscriber_month_revenue(wh: Warehouse, year_range: tuple[int, int] | None = None,
-                              unknown_label: str | None = None) -> DataFrame:
+                              unknown_label: str | None = None, months: list[int] | None = None) -> DataFrame:
     """(year, month, tariff_name, segment, subscriber_key, revenue): one row per subscriber,
     month and tariff name, so counting rows per group later is the distinct subscriber count."""
-    fu = wh["fact_usage"]
+    fu = _of_months(wh["fact_usage"], months)
     if year_range:
         # month_key is the storage partition column, so this prunes whole folders.
         fu = fu.filter(F.col("month_key").between(year_range[0] * 100 + 1, year_range[1] * 100 + 12))
@@ -44,14 +49,14 @@ def _subscriber_month_revenue(wh: Warehouse, year_range: tuple[int, int] | None
     return per_sub.join(s, "subscriber_key")
 
 
-def kpi_monthly(wh: Warehouse) -> DataFrame:
+def kpi_monthly(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
     """Monthly usage revenue, distinct active subscribers and ARPU by tariff name and segment.
 
     Unknown tariffs, NULL names and NULL segments are labelled 'UNKNOWN'; codes
     sharing a name form one group, and a subscriber on two tariff names in a
     month counts in both.
     """
-    agg = (_subscriber_month_revenue(wh, unknown_label="UNKNOWN")
+    agg = (_subscriber_month_revenue(wh, unknown_label="UNKNOWN", months=months)
            .groupBy("year", "month", "tariff_name", "segment")
            .agg(F.count(F.lit(1)).alias("active_subscribers"),
                 F.sum("revenue").cast("decimal(28,4)").alias("total_revenue")))
@@ -106,7 +111,7 @@ def active_base(subscribers: DataFrame, months: DataFrame) -> DataFrame:
     return running.select("month_start", "active")
 
 
-def churn_monthly(wh: Warehouse) -> DataFrame:
+def churn_monthly(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
     """Monthly churn: base on the 1st, deactivations in the month, rate in percent.
 
     Only months with a positive base have a row; churn is not a subset of the
@@ -118,6 +123,8 @@ def churn_monthly(wh: Warehouse) -> DataFrame:
                .groupBy(F.trunc("deactivation_date", "month").alias("month_start"))
                .agg(F.count(F.lit(1)).alias("churned")))
     j = base.join(churned, "month_start", "left")
+    if months is not None:
+        j = j.filter(month_key("month_start").isin(months))
     return j.select(
         F.year("month_start").alias("year"),
         F.month("month_start").alias("month"),
@@ -127,14 +134,14 @@ def churn_monthly(wh: Warehouse) -> DataFrame:
     )
 
 
-def network_daily(wh: Warehouse) -> DataFrame:
+def network_daily(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
     """Daily traffic and unweighted mean of the stored ratios by technology and region.
 
     Readings are first reduced to (date, cell) sums and counts, so the cell
     join moves cell-days rather than readings. The mean is sum / count of the
     already rounded ratios, rounded once to 4 places.
     """
-    fk = wh["fact_network_kpi"]
+    fk = _of_months(wh["fact_network_kpi"], months)
     per_cell_day = fk.groupBy("date_key", "cell_key").agg(
         F.sum("traffic_mb").alias("traffic_mb"),
         F.sum("success_ratio").alias("s_sum"), F.count("success_ratio").alias("s_n"),
