@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import analytics as an, approx, enrich, history, models, quality
+from starmart.plans import ledger
 from starmart.schemas import ALL_FEEDS
+from starmart.session import materialize, new_run_dir
 from starmart.sources.feeds import Feeds
 
 FEE_RUN_FROM, FEE_RUN_TO = dt.date(2024, 1, 1), dt.date(2026, 12, 1)
@@ -34,6 +36,27 @@ def receivables_aging(spark: SparkSession, feed_dir: str) -> DataFrame:
     return history.receivables_aging(f.subscribers, f.billing, f.payments)
 
 
+def monthly_statements(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store the accounts by subscriber, and draw up their statements from there."""
+    f = Feeds(spark, feed_dir)
+    return ledger.monthly_statements(ledger.store_ledger(f.subscribers, f.billing, f.payments, f"{new_run_dir(spark, 'ledger')}/entries"))
+
+
+def segment_revenue_as_was(spark: SparkSession, feed_dir: str) -> DataFrame:
+    f = Feeds(spark, feed_dir)
+    versions = materialize(history.subscriber_versions(f.subscribers, f["subscriber_changes"], f.subscriber_updates))
+    return history.segment_revenue_as_was(f.usage, f.services, f.subscribers, versions)
+
+
+def revenue_as_known(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return history.revenue_as_known(Feeds(spark, feed_dir)["usage_arrivals"])
+
+
+def region_movements(spark: SparkSession, feed_dir: str) -> DataFrame:
+    f = Feeds(spark, feed_dir)
+    return history.region_movements(f.usage, f.cell_sites)
+
+
 def tariff_validity_lookup(spark: SparkSession, feed_dir: str) -> DataFrame:
     f = Feeds(spark, feed_dir)
     return history.tariff_validity(f.usage, f.tariffs)

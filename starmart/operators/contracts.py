@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.keys import bounded_broadcast
 from starmart.schemas import FOREIGN_KEYS, LOAD_FEEDS, WAREHOUSE, Table
+from starmart.session import materialize
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -41,15 +42,45 @@ def not_null_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _crowded(tables: dict[str, DataFrame], keys: list[tuple[str, str]]) -> DataFrame:
+    """(table_name, column_name, bucket): stretches of 32,768 numbers in which some key repeats.
+
+    Each stretch is a bitmap with a bit for each key that occurs, and repeats if it holds more rows than bits.
+    Facts number their rows file by file, so a task has few stretches, and 4 KB of each are shuffled instead of its keys.
+    """
+    parts = []
+    for name, key in keys:
+        parts.append(tables[name].groupBy(F.bitmap_bucket_number(key).alias("bucket"))
+                     .agg(F.count("*").alias("n"), F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("bits"))
+                     .filter(F.col("n") > F.bitmap_count("bits"))
+                     .select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"), "bucket"))
+    return _union(parts)
+
+
 def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, column_name, key_value, occurrences) for every repeated key value."""
+    """(table_name, column_name, key_value, occurrences) for every repeated key value.
+
+    Numeric keys are grouped by value only where :func:`_crowded` finds a repeat.
+    """
+    keys = [(name, key) for name, decl in _declared(tables) for key in (decl.primary_key, decl.business_key) if key]
+    numbers = [(name, key) for name, key in keys if isinstance(tables[name].schema[key].dataType, T.IntegralType)]
+    crowded = materialize(_crowded(tables, numbers)) if numbers else None
+    repeated = {tuple(r) for r in crowded.select("table_name", "column_name").distinct().collect()} if numbers else set()
     parts = []
-    for name, decl in _declared(tables):
-        for key in filter(None, (decl.primary_key, decl.business_key)):
-            parts.append(tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-                         .filter("occurrences > 1")
-                         .select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
-                                 F.col(key).cast("string").alias("key_value"), "occurrences"))
+    for name, key in keys:
+        df = tables[name].select(key)
+        if (name, key) in numbers:
+            if (name, key) not in repeated:
+                continue
+            here = crowded.filter((F.col("table_name") == name) & (F.col("column_name") == key))
+            df = df.join(here, F.bitmap_bucket_number(key).eqNullSafe(F.col("bucket")), "left_semi")
+        parts.append(df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+                     .filter("occurrences > 1")
+                     .select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
+                             F.col(key).cast("string").alias("key_value"), "occurrences"))
+    if not parts:
+        spark = next(iter(tables.values())).sparkSession
+        return spark.createDataFrame([], "table_name string, column_name string, key_value string, occurrences long")
     return _union(parts)
 
 

@@ -114,3 +114,81 @@ def network_sla_monthly(cell_sites: DataFrame, outages: DataFrame, readings: Dat
             .select("cell_id", "month_start", downtime.alias("downtime_seconds"),
                     pct(seconds - downtime, seconds, 4).cast("decimal(7,4)").alias("availability_pct"), attempts.alias("call_attempts"),
                     successes.alias("call_successes"), pct(successes, attempts, 4).cast("decimal(28,4)").alias("success_pct")))
+
+
+def segment_revenue_as_was(usage: DataFrame, services: DataFrame, subscribers: DataFrame, versions: DataFrame) -> DataFrame:
+    """Monthly usage revenue and subscribers by the segment held when the usage happened, and by the current one.
+
+    Usage is summed by subscriber and day first, so the join with ``versions`` (see :func:`subscriber_versions`) has few
+    rows even for the busiest account.
+    """
+    codes = services.filter(non_blank("service_code")).select("service_code").distinct()
+    known = subscribers.filter(non_blank("subscriber_id")).select("subscriber_id").distinct()
+    days = (usage.join(bounded_broadcast(codes), "service_code", "left_semi")
+            .groupBy("subscriber_id", F.col("event_ts").cast("date").alias("day")).agg(F.coalesce(F.sum("revenue_amount"), F.lit(0)).alias("revenue"))
+            .join(known, "subscriber_id", "left_semi"))
+    segment = F.coalesce("segment", F.lit("UNKNOWN"))
+    current = versions.filter("is_current").select("subscriber_id", segment.alias("now"))
+    then = versions.select("subscriber_id", "valid_from", F.coalesce("valid_to", F.lit(dt.date(9999, 12, 31))).alias("valid_to"), segment.alias("then"))
+    rows = (days.join(then, "subscriber_id").filter(F.col("day").between(F.col("valid_from"), F.col("valid_to"))).join(current, "subscriber_id")
+            .select("subscriber_id", F.trunc("day", "month").alias("month_start"), "revenue",
+                    F.explode(F.array(F.struct(F.col("then").alias("segment"), F.lit(True).alias("was")),
+                                      F.struct(F.col("now").alias("segment"), F.lit(False).alias("was")))).alias("s")))
+    each = rows.groupBy("month_start", "s.segment", "s.was", "subscriber_id").agg(F.sum("revenue").alias("revenue"))
+
+    def total(was: bool) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("was") == was, F.col("revenue"))), F.lit(0)).cast("decimal(28,4)")
+
+    return each.groupBy("month_start", "segment").agg(
+        total(True).alias("revenue_then"), total(False).alias("revenue_now"),
+        F.count_if("was").alias("subscribers_then"), F.count_if(~F.col("was")).alias("subscribers_now"))
+
+
+def revenue_as_known(arrivals: DataFrame) -> DataFrame:
+    """Monthly usage revenue as known at the end of each month in which files arrived.
+
+    A row counts from the end of the month it arrived in until a later one of its event replaces it. Each event thus adds to the
+    month where it becomes known and takes from the one where it is replaced, and running sums over the few report dates do the rest.
+    """
+    newest = F.max_by(F.struct("event_ts", "revenue_amount"), F.struct("file_date", "arrival_id"))
+    reported = arrivals.groupBy("event_id", F.last_day("file_date").alias("known_on")).agg(newest.alias("row"))
+    until = F.lead("known_on").over(Window.partitionBy("event_id").orderBy("known_on"))
+    amount = F.coalesce("row.revenue_amount", F.lit(0).cast("decimal(18,4)"))
+    spans = reported.select("known_on", until.alias("until"), F.trunc(F.col("row.event_ts").cast("date"), "month").alias("month_start"), amount.alias("amount"))
+    steps = (spans.select("known_on", "month_start", F.lit(1).alias("n"), "amount")
+             .unionByName(spans.filter("until IS NOT NULL").select(F.col("until").alias("known_on"), "month_start", F.lit(-1).alias("n"), (-F.col("amount")).alias("amount")))
+             .groupBy("known_on", "month_start").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")))
+    first, last = F.min(F.trunc("file_date", "month")), F.max(F.trunc("file_date", "month"))
+    dates = arrivals.agg(first.alias("a"), last.alias("b")).filter("a IS NOT NULL").select(
+        F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("m")).select(F.last_day("m").alias("known_on"))
+    # Report dates and months are few, whatever the number of rows.
+    grid = dates.join(F.broadcast(steps.select("month_start").distinct()))
+    so_far = Window.partitionBy("month_start").orderBy("known_on")
+    sums = grid.join(steps, ["known_on", "month_start"], "left").select(
+        "known_on", "month_start", F.sum(F.coalesce("n", F.lit(0))).over(so_far).cast("long").alias("events"),
+        F.sum(F.coalesce("amount", F.lit(0).cast("decimal(28,4)"))).over(so_far).cast("decimal(28,4)").alias("revenue"))
+    before = F.coalesce(F.lag("revenue").over(so_far), F.lit(0).cast("decimal(28,4)"))
+    return sums.withColumn("change", (F.col("revenue") - before).cast("decimal(29,4)")).filter("events > 0")
+
+
+def region_movements(usage: DataFrame, cell_sites: DataFrame) -> DataFrame:
+    """Monthly numbers of subscribers' moves between regions, from the cells that carried their successive usage.
+
+    Rows are put in order within each subscriber's day; days are then joined up by their first and last places. So the busiest
+    account spreads over as many tasks as it has days.
+    """
+    place = F.struct("country", "region")
+    cells = cell_sites.filter(non_blank("cell_id") & non_blank("country") & non_blank("region")).select("cell_id", place.alias("place"))
+    rows = usage.filter(non_blank("subscriber_id")).select("subscriber_id", F.col("event_ts").cast("date").alias("day"), "event_ts", "event_id", "cell_id")
+    rows = rows.join(bounded_broadcast(cells), "cell_id")
+    order = F.struct("event_ts", "event_id", "cell_id")
+    today = Window.partitionBy("subscriber_id", "day").orderBy(order)
+    inside = rows.withColumn("before", F.lag("place").over(today)).filter(F.col("before") != F.col("place"))
+    days = rows.groupBy("subscriber_id", "day").agg(F.min_by("place", order).alias("place"), F.max_by("place", order).alias("last"))
+    between = days.withColumn("before", F.lag("last").over(Window.partitionBy("subscriber_id").orderBy("day"))).filter(F.col("before") != F.col("place"))
+    columns = ("subscriber_id", "day", "before", "place")
+    moves = inside.select(*columns).unionByName(between.select(*columns))
+    each = moves.groupBy(F.trunc("day", "month").alias("month_start"), "before", "place", "subscriber_id").agg(F.count("*").alias("n"))
+    return each.groupBy("month_start", "before", "place").agg(F.sum("n").alias("movements"), F.count("*").alias("subscribers")).select(
+        "month_start", F.col("before.country").alias("from_country"), F.col("before.region").alias("from_region"),
+        F.col("place.country").alias("to_country"), F.col("place.region").alias("to_region"), "movements", "subscribers")

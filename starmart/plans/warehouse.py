@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators import contracts, dimensions as dims, facts
-from starmart.schemas import FACTS, DIMENSIONS, FEEDS, LOAD_FEEDS
+from starmart.schemas import DIMENSIONS, FACTS, FEEDS, LOAD_FEEDS, WAREHOUSE
 from starmart.session import file_system, materialize, path_exists
 from starmart.sources.feeds import Feeds
 
@@ -73,7 +73,6 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def stored_schema(name: str) -> T.StructType:
-    from starmart.schemas import WAREHOUSE
     schema = WAREHOUSE[name].schema
     return schema.add("month_key", T.IntegerType()) if name in FACTS else schema
 
@@ -152,18 +151,21 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _write_fact(df: DataFrame, path: str, entity_key: str) -> DataFrame:
-    """Month-partitioned, date-sorted fact files.
+def write_fact(name: str, df: DataFrame, path: str, first_key: int = 1) -> DataFrame:
+    """Month-partitioned, date-sorted fact files, with keys from ``first_key`` on.
 
     The rebalance hint groups rows by month_key so each writer task produces
     files for few months, while adaptive execution splits oversized months
     into evenly sized tasks and merges small ones; no sampling pass is needed.
+    Rows are numbered by the task that writes them, so each file has a range of keys to itself.
     """
-    (df.hint("rebalance", "month_key")
-       .sortWithinPartitions("month_key", "date_key", entity_key)
-       .write.mode("error").partitionBy("month_key").parquet(path))
+    key = WAREHOUSE[name].primary_key
+    entity = "cell_key" if name == "fact_network_kpi" else "subscriber_key"
+    placed = df.hint("rebalance", "month_key").sortWithinPartitions("month_key", "date_key", entity)
+    (placed.withColumn(key, F.monotonically_increasing_id() + first_key)
+     .write.mode("error").partitionBy("month_key").parquet(path))
     # A fact without rows has no file to take the schema from.
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(stored_schema(name)).parquet(path)
 
 
 def run_concurrently(tasks: dict[str, callable]) -> dict:
@@ -227,18 +229,15 @@ def build_facts(staged: dict[str, DataFrame], d: dict[str, DataFrame], out: str)
         q.write.mode("error").parquet(f"{out}/usage_quarantine")
 
     written = run_concurrently({
-        "fact_usage": lambda: _write_fact(
-            facts.fact_usage(staged["usage_events"], d["dim_subscriber"], d["dim_tariff"], d["dim_service"],
-                             d["dim_cell_site"]), f"{out}/fact_usage", "subscriber_key"),
-        "fact_billing": lambda: _write_fact(
-            facts.fact_billing(staged["billing"], d["dim_subscriber"], d["dim_tariff"]),
-            f"{out}/fact_billing", "subscriber_key"),
-        "fact_payment": lambda: _write_fact(
-            facts.fact_payment(staged["payments"], d["dim_subscriber"], d["dim_channel"]),
-            f"{out}/fact_payment", "subscriber_key"),
-        "fact_network_kpi": lambda: _write_fact(
-            facts.fact_network_kpi(staged["network_kpi"], d["dim_cell_site"]), f"{out}/fact_network_kpi",
-            "cell_key"),
+        "fact_usage": lambda: write_fact(
+            "fact_usage", facts.fact_usage(staged["usage_events"], d["dim_subscriber"], d["dim_tariff"], d["dim_service"],
+                                           d["dim_cell_site"]), f"{out}/fact_usage"),
+        "fact_billing": lambda: write_fact(
+            "fact_billing", facts.fact_billing(staged["billing"], d["dim_subscriber"], d["dim_tariff"]), f"{out}/fact_billing"),
+        "fact_payment": lambda: write_fact(
+            "fact_payment", facts.fact_payment(staged["payments"], d["dim_subscriber"], d["dim_channel"]), f"{out}/fact_payment"),
+        "fact_network_kpi": lambda: write_fact(
+            "fact_network_kpi", facts.fact_network_kpi(staged["network_kpi"], d["dim_cell_site"]), f"{out}/fact_network_kpi"),
         "usage_quarantine": quarantine,
     })
     written.pop("usage_quarantine")
@@ -287,7 +286,6 @@ def init_warehouse(spark: SparkSession, target: str) -> Warehouse:
     current = Warehouse.current(spark, target)
     if current is not None:
         return current
-    from starmart.schemas import WAREHOUSE
     version = f"v-{uuid.uuid4().hex}"
     for name in WAREHOUSE:
         schema = stored_schema(name)

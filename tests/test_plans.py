@@ -34,3 +34,10 @@ def test_revenue_report_prunes_month_partitions(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     p = plan(feed_jobs.daily_active_subscribers(spark, sf001))
     assert "ReadSchema: struct<event_ts:timestamp_ntz,subscriber_id:string>" in p
+
+
+def test_statements_read_the_ledger_where_it_lies(spark, sf001, monkeypatch):
+    """Accounts are stored in buckets of subscribers, so no step deals them out again."""
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "true")
+    p = plan(feed_jobs.monthly_statements(spark, sf001))
+    assert "Bucketed: true" in p and "Exchange" not in p

@@ -144,3 +144,21 @@ def test_checks_report_what_the_gate_refuses(spark, sf0001, scratch):
     with pytest.raises(CheckFailed):
         load.warehouse(spark, scratch)
     assert current_version(spark, load.warehouse_target(spark, scratch)) is None
+
+
+def test_reports_run_when_only_other_tables_are_faulty(spark, sf0001, scratch):
+    from starmart.schemas import LOAD_FEEDS
+    for name in LOAD_FEEDS:
+        feed = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "billing":
+            # A made-up fault: a known subscriber's charge without an amount.
+            feed = feed.unionByName(feed.filter("subscriber_id = 'SUB_0000000000'").limit(1).withColumn("amount", F.lit(None).cast("decimal(18,4)")))
+        feed.write.parquet(f"{scratch}/{name}.parquet")
+    for report in ("fact_usage", "fact_payment", "usage_lookup_quarantine", "arpu_by_region_monthly", "kpi_monthly", "revenue_report",
+                   "arpu_month_over_month", "churn_monthly", "churn_first_months", "mart_views"):
+        assert getattr(load_jobs, report)(spark, scratch).count() == getattr(load_jobs, report)(spark, sf0001).count()
+    for report in ("fact_billing", "fact_row_counts"):
+        with pytest.raises(CheckFailed):
+            getattr(load_jobs, report)(spark, scratch)
+    views = {r.view_name: r.row_count for r in load_jobs.mart_views(spark, sf0001).collect()}
+    assert views == {view: marts.MARTS[mart](load_jobs.warehouse(spark, sf0001)).count() for view, mart in marts.VIEW_NAMES.items()}
