@@ -34,6 +34,9 @@ MOST_LEVELS, CHECK_COST = 8, 40
 # Documents are compared first with others under so many of their prefix tokens.
 FIRST_KEYS = 8
 
+# Documents that a task splits and hashes at a time.
+ROWS = 500
+
 # Bits of the filter for prefix tokens that may occur twice (16 MB, whatever the input).
 TOKEN_BITS = 27
 
@@ -121,7 +124,7 @@ def prefix(tokens: np.ndarray, counts: np.ndarray, noise: float, percent: int) -
 def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray) -> Iterator[tuple]:
     """(row, size of the set, share of rare tokens, prefix, all tokens) of each document with tokens, a list for each batch."""
     noise = float(np.median(counts))
-    for batch in batches:
+    for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
         out = []
         for row, found in zip(batch["row"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
             if len(found):
@@ -267,6 +270,9 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     named = sets.join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     named = materialize(named.join(least, "component").select("n", "set", "component_id"))
+    # What is returned reads stored tables only.
+    counts.destroy()
+    met.destroy()
     return profiles.join(named, ["n", "set"], "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
