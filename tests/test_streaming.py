@@ -105,3 +105,15 @@ def test_paths_belong_to_the_default_file_system(spark, sf0001, scratch):
     assert path_exists(other, "/in/wh") and not path_exists(other, scratch)
     publish_version(other, "/in/wh", "v-1")
     assert current_version(other, "/in/wh") == "v-1" == current_version(spark, f"{scratch}/wh")
+
+
+def test_late_rows_do_not_depend_on_restarts_or_row_order(spark, sf0001, scratch):
+    arrivals = Feeds(spark, sf0001)["usage_arrivals"]
+    days = [r.file_date for r in arrivals.select("file_date").distinct().orderBy("file_date").collect()]
+    for number, part in enumerate((days[:300], days[300:301], days[301:])):
+        rows = arrivals.filter(F.col("file_date").isin(part)).orderBy(F.rand(number))
+        rows.withColumn("day", F.col("file_date")).repartition("file_date").write.mode("append").partitionBy("day").parquet(f"{scratch}/files")
+        sj.usage_late_rows(spark, f"{scratch}/files", f"{scratch}/out", f"{scratch}/checkpoint")
+    expected = stream_jobs.usage_stream_late_rows(spark, sf0001)
+    got = spark.read.parquet(f"{scratch}/out/late").select(*expected.columns)
+    assert got.count() > 0 and sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
