@@ -92,10 +92,11 @@ def warehouse_for(spark: SparkSession, feed_dir: str, *subjects: str) -> Warehou
 def warehouse_full_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run a fresh full load and return its audit (rows per fact)."""
     key = session_key(spark, feed_dir)
-    wh = load_warehouse(spark, feed_dir, warehouse_target(spark, feed_dir))
+    built = build_candidate(spark, feed_dir, warehouse_target(spark, feed_dir))
+    wh = publish_candidate(*built)
     with _LOCK:
-        # Later reports read what this load has published.
-        _WAREHOUSES[key] = wh
+        # Later reports and checks read what this load has built and published.
+        _CANDIDATES[key], _WAREHOUSES[key] = built, wh
     return _fact_row_counts(wh)
 
 
