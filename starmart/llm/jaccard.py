@@ -7,10 +7,13 @@ documents that meet by chance; each document takes the length with the lowest
 estimated cost, from the estimated frequencies of its tokens. What two prefixes leave
 over bounds what the sets can share beyond them; the prefixes must share the rest.
 
-Groups of copies never become all pairs. Equal sets count as one. A first, light
-round links each document to the most typical one that shares part of its prefix;
-the full join then only looks at pairs not yet in one group, as other links
-would not change the groups. Every pair is checked on the whole sets.
+Groups of copies never become all pairs. Equal sets count as one. First, each document
+is compared with the most typical one for each token of its prefix. The best of those
+is its home, which all versions of one text have in common. The joins that follow only
+look at pairs not yet in one group, as other links would not change the groups. Two
+documents of one home that share more than either shares with the home must have tokens
+in common that the home lacks, so they are joined on those few; all others are joined
+on their prefixes. Every pair is checked on the whole sets.
 """
 
 from __future__ import annotations
@@ -31,9 +34,6 @@ from starmart.session import materialize, new_run_dir
 COUNTER_BITS, SLICES = 22, 64
 # Longest extension of a prefix, and the cost of checking a pair against joining two tokens.
 MOST_LEVELS, CHECK_COST = 8, 40
-# Documents are compared first with others under so many of their prefix tokens.
-FIRST_KEYS = 8
-
 # Documents that a task splits and hashes at a time.
 ROWS = 500
 
@@ -110,56 +110,57 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(parts, pa.binary())], ["slice", "twice"])
 
 
-def prefix(tokens: np.ndarray, counts: np.ndarray, noise: float, percent: int) -> tuple[np.ndarray, int]:
-    """The tokens to join on, rarest first, and how many of the set look rare."""
+def prefix(tokens: np.ndarray, counts: np.ndarray, noise: float, percent: int) -> np.ndarray:
+    """The tokens to join on, rarest first."""
     frequency = counts[tokens >> np.uint64(64 - COUNTER_BITS)]
     order = np.argsort(frequency, kind="stable")
     shortest = len(tokens) + (-percent * len(tokens) // 100) + 1
     levels = np.arange(1, min(MOST_LEVELS, len(tokens) - shortest + 1) + 1)
     met = np.cumsum(np.maximum(frequency[order] - noise, 0))[shortest + levels - 2]
     level = int(levels[np.argmin(shortest + levels + met + CHECK_COST * met / levels)])
-    return tokens[order[:shortest + level - 1]], int((frequency <= 1.5 * noise + 3).sum())
+    return tokens[order[:shortest + level - 1]]
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray) -> Iterator[tuple]:
-    """(row, size of the set, share of rare tokens, prefix, all tokens) of each document with tokens, a list for each batch."""
+    """(row, size of the set, prefix, all tokens) of each document with tokens, a list for each batch."""
     noise = float(np.median(counts))
     for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
         out = []
         for row, found in zip(batch["row"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
             if len(found):
-                tokens, rare = prefix(found, counts, noise, percent)
-                out.append((row, len(found), rare / len(found), tokens, found))
+                out.append((row, len(found), prefix(found, counts, noise, percent), found))
         if out:
             yield tuple(zip(*out, strict=True))
 
 
-def _first_keys(batches, words: int, percent: int, counts: np.ndarray, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A few tokens of each prefix, chosen by hash; at the end, where the task's prefix tokens fall in the token filter."""
-    seeds = np.arange(1, FIRST_KEYS + 1, dtype=np.uint64)[:, None] * np.uint64(0xD6E8FEB86659FD93)
+def _sketches(batches, words: int, percent: int, counts: np.ndarray, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The parity of each set; at the end, where the task's prefix tokens fall in the token filter."""
     once, twice = np.zeros((2, 1 << TOKEN_BITS - 3), np.uint8)
-    for row, n, rare, tokens, found in _prefixes(batches, words, percent, counts):
-        first = [np.unique(t[np.argmin(tb.mixed(t ^ seeds), 1)]).view(np.int64) for t in tokens]
+    for row, n, tokens, found in _prefixes(batches, words, percent, counts):
         places, times = np.unique(np.concatenate(tokens) >> np.uint64(64 - TOKEN_BITS), return_counts=True)
         places <<= np.uint64(64 - TOKEN_BITS)
         add_members(twice, places[(times > 1) | are_members(once, places)])
         add_members(once, places)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array(rare, pa.float64()), pa.array(first, pa.list_(pa.int64())),
-             pa.array([parity(t) for t in found], pa.list_(pa.int64())), *(pa.nulls(len(row), field.type) for field in list(schema)[5:])], schema=schema)
+            [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array([parity(t) for t in found], pa.list_(pa.int64())),
+             *(pa.nulls(len(row), field.type) for field in list(schema)[3:])], schema=schema)
     yield pa.RecordBatch.from_arrays(
-        [*(pa.nulls(SLICES, field.type) for field in list(schema)[:5]), pa.array(range(SLICES), pa.int32()),
+        [*(pa.nulls(SLICES, field.type) for field in list(schema)[:3]), pa.array(range(SLICES), pa.int32()),
          pa.array(_packed(once), pa.binary()), pa.array(_packed(twice), pa.binary())], schema=schema)
 
 
 def _met_tokens(batches, words: int, percent: int, counts: np.ndarray, met: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Prefix tokens, with their positions, that may occur in another prefix; ``rest`` counts the set's tokens after the prefix."""
-    for row, n, _, tokens, _ in _prefixes(batches, words, percent, counts):
+    """Prefix tokens, with their positions, that may occur in another prefix.
+
+    ``rest`` counts the set's tokens after the prefix, ``own`` is the share of those that no other prefix has.
+    """
+    for row, n, tokens, _ in _prefixes(batches, words, percent, counts):
         at = [np.flatnonzero(are_members(met, t)) for t in tokens]
         yield pa.RecordBatch.from_arrays(
             [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array([m - len(t) for m, t in zip(n, tokens, strict=True)], pa.int32()),
+             pa.array([(len(t) - len(i)) / m for m, t, i in zip(n, tokens, at, strict=True)], pa.float32()),
              pa.array([t[i].view(np.int64) for t, i in zip(tokens, at, strict=True)], pa.list_(pa.int64())),
-             pa.array([i.astype(np.int32) for i in at], pa.list_(pa.int32()))], ["row", "n", "rest", "tokens", "at"])
+             pa.array([i.astype(np.int32) for i in at], pa.list_(pa.int32()))], ["row", "n", "rest", "own", "tokens", "at"])
 
 
 def parity(tokens: np.ndarray) -> np.ndarray:
@@ -172,31 +173,41 @@ def parity(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
-def _linked(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough; texts are read only where ``sketches`` allow it."""
-    pairs = materialize(pairs)
+def _sized(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) with the sizes of their sets, n and m, and whether their parities allow them to be similar."""
     for side in "ab":
         pairs = pairs.join(sketches.select(F.col("row").alias(side), F.struct("n", "parity").alias(f"of_{side}")), side)
     differ = F.aggregate(F.zip_with("of_a.parity", "of_b.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
     both = F.col("of_a.n") + F.col("of_b.n")
-    pairs = materialize(pairs.where(differ <= both - 2 * _needed(both, percent)).select("a", "b"))
+    return pairs.withColumns({"n": F.col("of_a.n"), "m": F.col("of_b.n"), "may": differ <= both - 2 * _needed(both, percent)}).drop("of_a", "of_b")
+
+
+def _compared(texts: DataFrame, pairs: DataFrame, words: int, least: int) -> DataFrame:
+    """The pairs with ``outside``, the tokens of a that b lacks; it is null where b has under ``least`` % of them."""
+    pairs = materialize(pairs)
     members = member_filter(pairs.select(F.explode(F.array("a", "b")).alias("row")), "row")
     if not members:
-        return pairs.select("a", "b")
+        return pairs.withColumn("outside", F.lit(None).cast("array<bigint>"))
     # Both joins read the texts as this step deals them out, so they are shuffled once.
     texts = texts.where(passes(members, F.col("row"), texts.sparkSession)).dropDuplicates(["row"])
 
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<bigint>")
+    def outside(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(shingle_sets(left, words), shingle_sets(right, words), strict=True):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        return pa.array(out, pa.bool_())
+            lacking = np.setdiff1d(a, b, assume_unique=True)
+            out.append(lacking.view(np.int64) if 100 * (len(a) - len(lacking)) >= least * len(a) else None)
+        return pa.array(out, pa.list_(pa.int64()))
 
     return (pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("row").alias("b"), F.col("text").alias("right")), "b")
-            .where(similar("left", "right")).select("a", "b"))
+            .withColumn("outside", outside("left", "right")).drop("left", "right"))
+
+
+def _links(compared: DataFrame, percent: int) -> DataFrame:
+    """Those of the compared pairs whose whole sets are similar enough."""
+    shared = F.col("n") - F.size("outside")
+    return compared.where(F.col("outside").isNotNull() & (100 * shared >= percent * (F.col("n") + F.col("m") - shared))).select("a", "b")
 
 
 def _needed(both: Column, percent: int) -> Column:
@@ -232,40 +243,59 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     sets = materialize(profiles.where("n > 0").groupBy("n", "set").agg(F.min("row").alias("row"), F.min("doc_id").alias("least")))
 
     # Written once, as splitting and hashing the texts costs more than all that follows.
-    first = "row long, n int, rare double, first array<long>, parity array<long>, slice int, once binary, twice binary"
-    kinds = to_arrow_schema(spark.createDataFrame([], first).schema)
-    texts.mapInArrow(lambda b: _first_keys(b, words, percent, counts.value, kinds), first).write.parquet(f"{folder}/prefixes")
-    prefixes = spark.read.schema(first).parquet(f"{folder}/prefixes")
-    sketches = prefixes.where("slice is null").select("row", "n", "parity").dropDuplicates(["row"])
-    keys = (prefixes.where("slice is null").select("row", "n", "rare", "first")
-            .join(sets.select("row"), "row", "left_semi").select("row", "n", "rare", F.explode("first").alias("token")))
-    typical = materialize(keys.groupBy("token").agg(F.min(F.struct("rare", "row", "n")).alias("other"), F.count("*").alias("times"))
-                          .where("times > 1").select("token", F.col("other.row").alias("b"), F.col("other.n").alias("m")))
-    pairs = (keys.join(typical, "token").where(F.col("row") != F.col("b"))
-             .where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent).select(F.col("row").alias("a"), "b").distinct())
-    links = materialize(_linked(texts, sketches, pairs, words, percent))
-    groups = connected_components(links)
-
-    parts = (prefixes.where("slice is not null").select("slice", "once", "twice").repartition("slice")
+    sketch = "row long, n int, parity array<long>, slice int, once binary, twice binary"
+    kinds = to_arrow_schema(spark.createDataFrame([], sketch).schema)
+    texts.mapInArrow(lambda b: _sketches(b, words, percent, counts.value, kinds), sketch).write.parquet(f"{folder}/sketches")
+    stored = spark.read.schema(sketch).parquet(f"{folder}/sketches")
+    sketches = stored.where("slice is null").select("row", "n", "parity").dropDuplicates(["row"])
+    parts = (stored.where("slice is not null").select("slice", "once", "twice").repartition("slice")
              .mapInArrow(_met, "slice int, twice binary").orderBy("slice").collect())
     met = spark.sparkContext.broadcast(np.concatenate([_unpacked(r.twice, 1 << TOKEN_BITS - 3, np.uint8) for r in parts]))
-    tokens = (texts.mapInArrow(lambda b: _met_tokens(b, words, percent, counts.value, met.value),
-                               "row long, n int, rest int, tokens array<long>, at array<int>").where("size(tokens) > 0")
-              .join(sets.select("row"), "row", "left_semi").join(groups.withColumnRenamed("node", "row"), "row", "left")
-              .select("row", "n", "rest", F.coalesce("component", "row").alias("group"), F.explode(F.arrays_zip("tokens", "at")).alias("of"))
-              .select("row", "n", "rest", "group", F.col("of.tokens").alias("token"), F.col("of.at").alias("at")))
-    a, b = tokens.alias("a"), tokens.alias("b")
+    prefixes = "row long, n int, rest int, own float, tokens array<long>, at array<int>"
+    (texts.mapInArrow(lambda b: _met_tokens(b, words, percent, counts.value, met.value), prefixes)
+     .where("size(tokens) > 0").write.parquet(f"{folder}/prefixes"))
+    tokens = (spark.read.schema(prefixes).parquet(f"{folder}/prefixes").join(sets.select("row"), "row", "left_semi")
+              .select("row", "n", "rest", "own", F.explode(F.arrays_zip("tokens", "at")).alias("of"))
+              .select("row", "n", "rest", "own", F.col("of.tokens").alias("token"), F.col("of.at").alias("at")))
+    typical = (tokens.groupBy("token").agg(F.min(F.struct("own", "row", "n")).alias("other"), F.count("*").alias("times"))
+               .where("times > 1").select("token", "other"))
+    tokens = materialize(tokens.drop("own").join(typical, "token"))
+
+    pairs = (tokens.where(F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent)
+             .select(F.col("row").alias("a"), "other").distinct())
+    pairs = (pairs.join(pairs.groupBy("a").agg(F.min("other").alias("home")), "a")
+             .select("a", F.col("other.row").alias("b"), (F.col("other") == F.col("home")).alias("home")))
+    compared = materialize(_compared(texts, _sized(sketches, pairs, percent).where("home or may"), words, min(percent, 50)))
+    links = _links(compared, percent)
+    groups = connected_components(links).withColumnRenamed("node", "row")
+    # ``held``: how much of a document its home has.
+    homes = compared.where("home and outside is not null").select(
+        F.col("a").alias("row"), F.col("b").alias("home"), "n", (F.col("n") - F.size("outside")).alias("held"), "outside")
+
+    def in_groups(rows: DataFrame) -> DataFrame:
+        return rows.join(groups, "row", "left").withColumn("group", F.coalesce("component", "row")).drop("component")
+
     needed = _needed(F.col("a.n") + F.col("b.n"), percent)
+    held = F.least("a.held", "b.held")
+    apart = (F.col("a.row") < F.col("b.row")) & (F.col("a.group") != F.col("b.group"))
+    both = F.col("a.row").alias("a"), F.col("b.row").alias("b")
+
+    beyond = in_groups(homes.select("row", "home", "n", "held", F.explode("outside").alias("token")))
+    a, b = beyond.alias("a"), beyond.alias("b")
+    pairs = (a.join(b, (F.col("a.home") == F.col("b.home")) & (F.col("a.token") == F.col("b.token")) & apart & (needed > held))
+             .groupBy(*both).agg(F.count("*").alias("shared"), F.first(needed - held).alias("least")))
+
+    tokens = in_groups(tokens.drop("other").join(homes.select("row", "home", "held"), "row", "left"))
+    a, b = tokens.alias("a"), tokens.alias("b")
     # Similar sets have few tokens of their own, so a shared one stands at nearly the same place in both.
-    apart = F.col("a.at") - F.col("b.at")
-    near = (apart <= F.col("a.n") - needed) & (-apart <= F.col("b.n") - needed)
-    pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.row") < F.col("b.row"))
-                    & (F.col("a.group") != F.col("b.group")) & near)
-             .groupBy(F.col("a.row").alias("a"), F.col("b.row").alias("b"))
-             .agg(F.count("*").alias("shared"), F.first(needed - F.greatest("a.rest", "b.rest")).alias("least"))
-             .where("shared >= least").select("a", "b"))
-    links = links.unionByName(_linked(texts, sketches, pairs, words, percent))
-    groups = connected_components(links)
+    shift = F.col("a.at") - F.col("b.at")
+    near = (shift <= F.col("a.n") - needed) & (-shift <= F.col("b.n") - needed)
+    at_home = F.coalesce((F.col("a.home") == F.col("b.home")) & (needed > held), F.lit(False))
+    pairs = pairs.unionByName(
+        a.join(b, (F.col("a.token") == F.col("b.token")) & apart & near & ~at_home)
+        .groupBy(*both).agg(F.count("*").alias("shared"), F.first(needed - F.greatest("a.rest", "b.rest")).alias("least")))
+    pairs = _sized(sketches, materialize(pairs.where("shared >= least").select("a", "b")), percent).where("may")
+    groups = connected_components(links.unionByName(_links(_compared(texts, pairs, words, percent), percent)))
 
     named = sets.join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -111,8 +111,8 @@ def test_the_corpus_holds_only_what_the_mix_takes(spark):
     assert 0 not in got and sum(got) == sum(taken.values())
 
 
-def test_ngram_groups(both, nothing):
-    df, texts = both
+def near_duplicates(texts):
+    """(set size, smallest id of the group) of each text by comparing all pairs."""
     sets = {}
     for i, t in texts:
         w = words((t or "").translate(LOWER))
@@ -133,11 +133,34 @@ def test_ngram_groups(both, nothing):
         if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n) and root(a) != root(b):
             a, b = sorted((root(a), root(b)))
             group[b] = a
+    return {i: (len(s), root(i)) for i, s in sets.items()}
+
+
+def test_ngram_groups(both, nothing):
+    df, texts = both
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.ngram_groups(df).collect()}
-    assert got == {i: (len(s), root(i)) for i, s in sets.items()}
+    assert got == near_duplicates(texts)
     assert jaccard.ngram_groups(nothing).count() == 0
 
 
+def test_versions_of_one_text_around_the_limit(spark):
+    rng = random.Random(3)
+    texts = []
+    for family in range(3):
+        # Half of the versions come from a second edition, and some lack their end.
+        first = [f"{family}x{rng.randrange(400)}" for _ in range(120)]
+        second = first[:70] + [f"{family}y{rng.randrange(400)}" for _ in range(50)]
+        for n in range(90):
+            version = list(rng.choice([first, second]))
+            for _ in range(rng.randrange(8)):
+                version[rng.randrange(120)] = f"edit{rng.randrange(3)}"
+            texts.append((len(texts), " ".join(version[:rng.choice([120, 120, 100, 92])])))
+    want = near_duplicates(texts)
+    assert 10 < len({group for _, group in want.values()}) < 200
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.ngram_groups(df).collect()} == want
+
+
 def test_parities_differ_in_no_more_bits_than_the_sets_in_tokens():
     rng = np.random.default_rng(5)
     for size in (1, 40, 3000):
