@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Queries scored in one pass, and bins of a histogram.
+# Queries scored in one pass, those of them multiplied at a time, and bins of a histogram.
 BLOCK_QUERIES = 4_096
+PART_QUERIES = 256
 BINS = 1_024
 # Stands for a query's score with its own row.
 OWN = np.iinfo(np.int64).min
@@ -47,27 +48,29 @@ def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries.astype(np.int64) @ vectors.astype(np.int64).T
 
 
-def _scored(batches: Iterator[pa.RecordBatch], queries: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(vector length, vector ids, scores by query and vector) for each batch; a query's own row has the lowest score."""
+def _scored(batches: Iterator[pa.RecordBatch], queries: dict) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+    """(vector length, part of the queries, vector ids, scores by query and vector); a query's own row has the lowest score."""
     for batch in batches:
         ids = batch["id"].to_numpy(zero_copy_only=False)
         for n, (places, matrix) in quantised(batch["vector"]).items():
             if n in queries and len(places):
                 query_ids, vectors = queries[n]
-                scores = products(vectors, matrix)
-                scores[query_ids[:, None] == ids[places][None, :]] = OWN
-                yield n, ids[places], scores
+                for at in range(0, len(query_ids), PART_QUERIES):
+                    part = slice(at, at + PART_QUERIES)
+                    scores = products(vectors[part], matrix)
+                    scores[query_ids[part, None] == ids[places][None, :]] = OWN
+                    yield n, part, ids[places], scores
 
 
 def _histogram(batches, queries: dict, bounds: dict, k: int) -> Iterator[pa.RecordBatch]:
     """Counts by query and bin of the scores inside each query's bounds; of a task's bins, those with its k highest."""
     counts = {n: np.zeros((len(ids), BINS), np.int64) for n, (ids, _) in queries.items()}
     limits = {n: np.array([bounds[i] for i in ids.tolist()], np.int64).T[:, :, None] for n, (ids, _) in queries.items()}
-    for n, _, scores in _scored(batches, queries):
-        low, end, width = limits[n]
+    for n, part, _, scores in _scored(batches, queries):
+        low, end, width = limits[n][:, part]
         row, column = np.nonzero((scores >= low) & (scores < end) & (scores != OWN))
         bins = (scores[row, column] - low[row, 0]) // width[row, 0]
-        counts[n] += np.bincount(row * BINS + bins, minlength=counts[n].size).reshape(counts[n].shape)
+        counts[n][part] += np.bincount(row * BINS + bins, minlength=counts[n][part].size).reshape(-1, BINS)
     for n, found in counts.items():
         above = found[:, ::-1].cumsum(1)[:, ::-1] - found
         row, column = np.nonzero((found > 0) & (above < k))
@@ -77,18 +80,19 @@ def _histogram(batches, queries: dict, bounds: dict, k: int) -> Iterator[pa.Reco
 
 def _best(batches, queries: dict, least: dict, k: int) -> Iterator[pa.RecordBatch]:
     """A task's k best vectors of each query among those that reach the query's kth score."""
-    kept = [np.zeros(0, np.int64)] * 3
+    best: dict[tuple[int, int], list[np.ndarray]] = {}
     floors = {n: np.array([least[i] for i in ids.tolist()])[:, None] for n, (ids, _) in queries.items()}
-    for n, ids, scores in _scored(batches, queries):
-        query_ids = queries[n][0]
-        row, column = np.nonzero((scores >= floors[n]) & (scores != OWN))
-        new = query_ids[row], ids[column], scores[row, column]
-        kept = [np.concatenate(x) for x in zip(kept, new, strict=True)]
+    for n, part, ids, scores in _scored(batches, queries):
+        row, column = np.nonzero((scores >= floors[n][part]) & (scores != OWN))
+        kept = queries[n][0][part][row], ids[column], scores[row, column]
+        if (n, part.start) in best:
+            kept = [np.concatenate(x) for x in zip(best[n, part.start], kept, strict=True)]
         order = np.lexsort((kept[1], -kept[2], kept[0]))
         kept = [x[order] for x in kept]
         rank = np.arange(len(order)) - np.searchsorted(kept[0], kept[0])
-        kept = [x[rank < k] for x in kept]
-    yield pa.RecordBatch.from_arrays(kept, ["query_id", "vec_id", "score"])
+        best[n, part.start] = [x[rank < k] for x in kept]
+    for kept in best.values():
+        yield pa.RecordBatch.from_arrays(kept, ["query_id", "vec_id", "score"])
 
 
 def _block(rows: list) -> dict[int, tuple[np.ndarray, np.ndarray]]:
