@@ -10,8 +10,10 @@ prose and headings of the page which aren't marked as menus, adverts and the lik
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -34,7 +36,7 @@ BLOCKS = CONTAINERS | ASIDE | HEADINGS | {
 EMPTY = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr", "param"}
 # Whole names in a class, id or role that mark what isn't main text, with parts that only say where it is or what it holds.
 MARK = (r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|footer|masthead|cookies?|consent|"
-        r"notices?|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|replies|disqus|login|search)")
+        r"notices?|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|comments?|replies|responses|discussions?|disqus|(?:top|quick)-?links|login|search)")
 PLACE = r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|header|post|article|widget|wp|js)"
 HELD = (r"(?:area|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|section|slot|thread|unit|widget|wrap(?:per)?|"
         r"articles|posts|stories|top|bottom|left|right|\d+)")
@@ -46,7 +48,11 @@ SPACE = re.compile(r"\s+")
 
 @dataclass(eq=False)
 class Element:
-    """An open or closed block element. path is that of the innermost container; prose counts characters outside links."""
+    """An open or closed block element.
+
+    path is a digest of the tags and classes down to the innermost container, so that
+    deep pages need no long ones. prose counts characters outside links.
+    """
 
     tag: str
     above: Element | None = None
@@ -54,7 +60,7 @@ class Element:
     # Never main text; main text only if it holds most of the page.
     aside: bool = False
     marked: bool = False
-    depth: int = 0
+    heading: bool = False
     prose: int = 0
     score: float = 0.0
     has_article: bool = False
@@ -79,7 +85,7 @@ def parsed(html: str | None) -> tuple[list[Element], list[Block]]:
     page = Element("")
     elements, blocks, text, stack = [page], [], [], [page]
     links = linked = 0
-    article = False
+    article = None
 
     def end_block() -> None:
         nonlocal linked
@@ -89,6 +95,8 @@ def parsed(html: str | None) -> tuple[list[Element], list[Block]]:
             blocks.append(Block(block, max(0, len(block) - 2 * linked), stack[-1]))
         linked = 0
 
+    # How many elements of each tag are open.
+    opened = Counter()
     at, html = 0, html or ""
     while token := TOKEN.search(html, at):
         piece = html[at:token.start()]
@@ -107,63 +115,71 @@ def parsed(html: str | None) -> tuple[list[Element], list[Block]]:
         elif tag in BLOCKS:
             end_block()
             if closing:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-                del stack[depth or len(stack):]
+                left = opened[tag] - 1
+                while opened[tag] > max(left, 0):
+                    opened[stack.pop().tag] -= 1
             elif tag not in EMPTY and tag not in ("p", "html", "head"):
                 if tag in ("li", "td", "th", "tr", "dt", "dd") and stack[-1].tag == tag:
-                    stack.pop()
+                    opened[stack.pop().tag] -= 1
                 above = stack[-1]
                 names = [(kind.lower(), name) for kind, *values in CLASS.findall(attributes) for name in "".join(values).split()]
                 # The id of a heading is often made from its words.
                 marked = tag == "form" or tag not in ("body", "main", "article") and any(
                     BESIDE.fullmatch(name) for kind, name in names if kind != "id" or tag not in HEADINGS)
-                aside = tag in ASIDE - {"form"} or tag == "header" and not any(x.tag in ("article", "main") for x in stack)
+                aside = tag in ASIDE - {"form"} or tag == "header" and not opened["article"] + opened["main"]
                 path = above.path
                 if tag in CONTAINERS:
                     path += f"/{tag}" + "".join(f".{n}" for n in re.sub(r"\d+", "", " ".join(n for _, n in names)).lower().split())
-                element = Element(tag, above, path, aside, marked, above.depth + 1)
+                    path = blake2b(path.encode("utf-8", "replace"), digest_size=12).hexdigest()
+                element = Element(tag, above, path, aside, marked, above.heading or tag in HEADINGS)
                 if tag in ("article", "main") and not article:
-                    article = True
+                    article = element
                     for x in element.line():
                         x.has_article = True
                 elements.append(element)
                 stack.append(element)
+                opened[tag] += 1
     text.append(html[at:])
     end_block()
 
     for block in blocks:
-        for x in block.within.line():
-            x.prose += block.prose
+        block.within.prose += block.prose
     # Elements come after those around them.
+    for x in reversed(elements[1:]):
+        x.above.prose += x.prose
     for x in elements:
-        layout = page.prose and x.prose >= (WITH_ARTICLE if x.has_article else WITHOUT_ARTICLE) * page.prose
+        # Beside an article, other elements are no layout however long they are.
+        least = WITH_ARTICLE if x.has_article else 2 if article and article.prose else WITHOUT_ARTICLE
+        layout = page.prose and x.prose >= least * page.prose
         x.aside = x.aside or x.marked and not layout or bool(x.above and x.above.aside)
     blocks = [b for b in blocks if not b.within.aside]
+    # Prose counts, links and short labels hardly do. A container gets less from blocks deeper inside it.
     for block in blocks:
-        # Prose counts, links and short labels hardly do. A container gets less from blocks deeper inside it.
-        worth = block.prose + 1.0
-        for x in block.within.line():
-            if x.tag in CONTAINERS or x is page:
-                x.score += worth
-                worth *= 0.9
-    return [x for x in elements if x.score], blocks
+        block.within.score += block.prose + 1.0
+    for x in reversed(elements[1:]):
+        x.above.score += x.score * (0.9 if x.tag in CONTAINERS else 1)
+        if x.tag not in CONTAINERS:
+            x.score = 0
+    return elements, blocks
 
 
 def main_text(html: str | None, path: str | None) -> str:
     """The blocks of the least element that holds the containers at ``path`` and all prose and headings."""
-    found, blocks = parsed(html)
+    elements, blocks = parsed(html)
     if not blocks:
         return ""
-    inside = [x for x in found if x.path == path] or [max(found, key=lambda x: x.score)]
-    inside += [b.within for b in blocks if b.prose or any(x.tag in HEADINGS for x in b.within.line())]
-    top = inside[0]
-    for x in inside[1:]:
-        while top is not x:
-            if top.depth >= x.depth:
-                top = top.above
-            else:
-                x = x.above
-    return "\n".join(b.text for b in blocks if any(x is top for x in b.within.line()))
+    inside = [x for x in elements if x.score and x.path == path] or [max(elements, key=lambda x: x.score)]
+    inside += [b.within for b in blocks if b.prose or b.within.heading]
+    # The last element that holds all of them is the innermost one.
+    held = Counter(inside)
+    for x in reversed(elements[1:]):
+        held[x.above] += held[x]
+    top = next(x for x in reversed(elements) if held[x] == len(inside))
+    within = {top}
+    for x in elements:
+        if x.above in within:
+            within.add(x)
+    return "\n".join(b.text for b in blocks if b.within in within)
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +188,7 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[tuple, float] = {}
         for host, html in zip(batch["host"].to_pylist(), batch["html"], strict=True):
             by_path: dict[str, float] = {}
-            for c in parsed(html.as_py())[0]:
+            for c in (x for x in parsed(html.as_py())[0] if x.score):
                 by_path[c.path] = max(c.score, by_path.get(c.path, 0))
             whole = sum(by_path.values())
             for path, score in by_path.items():

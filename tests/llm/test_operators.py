@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm import decontamination, html, jaccard, licenses, lines, mixing, repeats, roles, topk, toxicity
@@ -328,6 +330,21 @@ def test_top_k(spark):
     assert topk.top_k(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_queries_multiplied_in_parts_find_the_same(monkeypatch):
+    rng = np.random.default_rng(1)
+    queries = {4: (np.arange(23), np.floor(rng.normal(0, 9, (23, 4))))}
+    batch = pa.record_batch({"id": np.arange(60), "vector": pa.array(rng.normal(0, 1, (60, 4)).tolist())})
+    bounds, least = dict.fromkeys(range(23), (-40_000, 41_920, 80)), dict.fromkeys(range(23), -10 ** 9)
+
+    def found(part):
+        monkeypatch.setattr(topk, "PART_QUERIES", part)
+        counts = [b.to_pylist() for b in topk._histogram([batch, batch], queries, bounds, 5)]
+        return counts, [r for b in topk._best([batch], queries, least, 5) for r in b.to_pylist()]
+
+    assert found(5) == found(100)
+    assert len(found(5)[1]) == 23 * 5
+
+
 def test_toxicity_on_held_out_documents(spark, sf001, nothing):
     from starmart.llm import jobs
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
@@ -380,6 +397,21 @@ def test_all_parts_of_an_article_are_kept(spark):
     assert {r.page_id: r.text for r in html.main_texts(df).collect()} == dict(enumerate(pages.values()))
 
 
+def test_reader_comments_never_stand_for_a_short_article():
+    # Made-up pages.
+    remarks = "<p>I read this twice and still disagree.</p>" * 40
+    for attribute in ("class=comments", "class=discussion", "id=responses"):
+        page = f"<body><article><p>Short piece.</p></article><div {attribute}>{remarks}</div><div class=top-links>Hello</div></body>"
+        assert html.main_text(page, None) == "Short piece."
+
+
+def test_broken_pages_take_time_in_proportion():
+    start = time.process_time()
+    text = html.main_text("<div class=a>some words " * 100_000 + "</p>" * 100_000, None)
+    assert text.count("some words") == 100_000
+    assert time.process_time() - start < 60
+
+
 def test_roles_are_repaired_at_the_lowest_cost(spark):
     """Conversations invented for the test."""
     rng = random.Random(4)
