@@ -296,32 +296,45 @@ def outage_tagging(readings: DataFrame, windows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- as-of tariff
 
+def _tariff_spans(subscriptions: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """(_sid, _start, _end, subscription_id, _tariff): the subscription in force from day to day.
+
+    Spans of a subscriber don't overlap. Only days from ``first`` to ``last`` are covered.
+    """
+    lo = F.greatest(F.col("valid_from"), F.lit(first).cast("date"))
+    hi = F.least(F.coalesce(F.col("valid_to"), F.lit(last).cast("date")), F.lit(last).cast("date"))
+    subs = (subscriptions.filter(F.col("subscriber_id").isNotNull() & F.col("valid_from").isNotNull())
+            .select(F.col("subscriber_id").alias("_sid"), "subscription_id", F.col("tariff_code").alias("_tariff"),
+                    "valid_from", lo.alias("_lo"), hi.alias("_hi"))
+            .filter((F.col("_lo") <= F.col("_hi")) & (F.col("valid_from") <= F.col("_hi"))))
+    # The choice can only change where a subscription starts or has ended.
+    days = subs.select("_sid", F.explode(F.array("_lo", F.date_add("_hi", 1))).alias("_start")).distinct()
+    following = F.lead("_start").over(Window.partitionBy("_sid").orderBy("_start"))
+    spans = days.withColumn("_end", F.date_sub(following, 1)).filter(F.col("_end").isNotNull())
+    yearly = subs.withColumn("_year", F.explode(F.sequence(F.year("_lo"), F.year("_hi"))))
+    latest = F.struct((-F.unix_date("valid_from")).alias("age"), "subscription_id", "_tariff")
+    return (spans.withColumn("_year", F.year("_start")).join(yearly, ["_sid", "_year"])
+            .filter(F.col("_start").between(F.col("_lo"), F.col("_hi")))
+            .groupBy("_sid", "_start", "_end").agg(F.min(latest).alias("_best"))
+            .select("_sid", "_start", "_end", "_best.subscription_id", "_best._tariff"))
+
+
 def usage_tariff_asof(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """For each usage row, the subscription in force on its date (latest valid_from, then
     smallest subscription_id) and whether the recorded tariff agrees.
 
-    The choice depends only on (subscriber, date), so it is made once per
-    distinct pair: subscriptions are exploded into the months they cover and
-    met by an equi-join on (subscriber, month), the best candidate per pair is
-    ranked among the few that overlap, and the unique (subscriber, date)
-    mapping is joined back to the usage rows.
+    The choice is made once for each span of days in which it stays the same, from the
+    subscriptions alone. Spans are cut at month ends and met by an equi-join on
+    (subscriber, month), which holds the spans and streams the events past them: a
+    subscriber has at most 31 spans a month, so a busy account takes no more memory.
     """
     d = F.col("event_ts").cast("date")
-    latest = usage.agg(F.max(d)).first()[0]
-    keys = usage.filter(F.col("subscriber_id").isNotNull()).select("subscriber_id", d.alias("_d")).distinct()
-    subs = (subscriptions.filter(F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("valid_from")))
-            .select(F.col("subscriber_id").alias("_sid"), "subscription_id", F.col("tariff_code").alias("_tariff"),
-                    "valid_from", "valid_to",
-                    F.explode(_months_covered(F.col("valid_from"),
-                                              F.coalesce(F.col("valid_to"), F.lit(latest)))).alias("_m")))
-    cand = keys.join(subs, (keys.subscriber_id == subs._sid) & (F.trunc(keys._d, "month") == subs._m)
-                     & (subs.valid_from <= keys._d) & (subs.valid_to.isNull() | (keys._d <= subs.valid_to)))
-    w = Window.partitionBy("subscriber_id", "_d").orderBy(F.col("valid_from").desc(), F.col("subscription_id"))
-    best = (cand.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-            .select(F.col("subscriber_id").alias("_s"), F.col("_d").alias("_day"), "subscription_id", "_tariff"))
+    first, last = usage.agg(F.min(d), F.max(d)).first()
+    spans = _tariff_spans(subscriptions, first, last)
     # Stored, so that the join can split the events of a very busy account.
-    best = materialize(best)
-    j = usage.join(best, (usage.subscriber_id == best._s) & (d == best._day), "left")
+    spans = materialize(spans.withColumn("_month", F.explode(_months_covered(F.col("_start"), F.col("_end")))))
+    j = usage.join(spans.hint("shuffle_hash"), (usage.subscriber_id == spans._sid) & (F.trunc(d, "month") == spans._month)
+                   & d.between(spans._start, spans._end), "left")
     tariff = F.col("_tariff")
     matches = F.when(F.col("tariff_code").isNotNull() & tariff.isNotNull(), F.col("tariff_code") == tariff)
     return j.select("event_id", "event_ts", "subscriber_id", "tariff_code", "subscription_id",

@@ -283,6 +283,20 @@ def test_usage_tariff_asof_picks_latest_then_smallest_id(spark):
     assert got == {"u1": ("X2", "T03", False), "u2": (None, None, None)}
 
 
+def test_usage_tariff_asof_follows_overlapping_subscriptions_day_by_day(spark):
+    """Every day of two months against a plain search, over subscriptions that nest, touch and end before they start."""
+    terms = [("X1", "T01", d(2023, 12, 5), None), ("X2", "T02", d(2024, 1, 10), d(2024, 1, 20)), ("X3", "T03", d(2024, 1, 12), d(2024, 1, 14)),
+             ("X4", "T04", d(2024, 1, 21), d(2024, 2, 3)), ("X5", "T05", d(2024, 1, 25), d(2024, 1, 24)), ("X6", "T06", d(2024, 1, 12), d(9999, 12, 31))]
+    days = [d(2023, 12, 1) + dt.timedelta(n) for n in range(62)]
+    usage = frame(spark, "usage_events", [(day.isoformat(), ts(day.year, day.month, day.day, 23), "S1", "T01", "DATA", None, None, None, None, None)
+                                          for day in days])
+    subs = frame(spark, "subscriptions", [(i, "S1", t, lo, hi) for i, t, lo, hi in terms])
+    got = {r.event_id: r.subscription_id for r in enrich.usage_tariff_asof(usage, subs).collect()}
+    for day in days:
+        found = [(-lo.toordinal(), i) for i, _, lo, hi in terms if lo <= day and (hi is None or day <= hi)]
+        assert got[day.isoformat()] == (min(found)[1] if found else None)
+
+
 def test_rating_is_exact(spark):
     usage = frame(spark, "usage_events", [
         ("v", ts(2025, 12, 31, 20), "S1", "T06", "VOICE", None, 61, None, D("1"), None),

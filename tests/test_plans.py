@@ -41,3 +41,9 @@ def test_statements_read_the_ledger_where_it_lies(spark, sf001, monkeypatch):
     spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "true")
     p = plan(feed_jobs.monthly_statements(spark, sf001))
     assert "Bucketed: true" in p and "Exchange" not in p
+
+
+def test_tariff_lookup_sorts_no_events(spark, sf001):
+    """Events stream past the stored spans, so a task's memory doesn't grow with them."""
+    p = plan(feed_jobs.usage_tariff_asof(spark, sf001))
+    assert "ShuffledHashJoin" in p and "Sort " not in p and "Window" not in p
