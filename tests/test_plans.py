@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from starmart.jobs import feeds as feed_jobs, load as load_jobs
+from starmart.schemas import ALL_FEEDS
+from starmart.sources.csv import csv_round_trip
+from starmart.sources.feeds import Feeds
 
 
 def plan(df) -> str:
@@ -47,3 +50,9 @@ def test_tariff_lookup_sorts_no_events(spark, sf001):
     """Events stream past the stored spans, so a task's memory doesn't grow with them."""
     p = plan(feed_jobs.usage_tariff_asof(spark, sf001))
     assert "ShuffledHashJoin" in p and "Sort " not in p and "Window" not in p
+
+
+def test_csv_comparison_reads_each_side_once(spark, sf001, scratch):
+    feed = Feeds(spark, sf001)["tariffs"]
+    p = plan(csv_round_trip(spark, {"tariffs": feed}, ALL_FEEDS, scratch))
+    assert p.count("Scan parquet") == 1 and p.count("Scan csv") == 1
