@@ -210,13 +210,16 @@ def month_starts_between(lo: Column, hi: Column) -> Column:
         F.array().cast("array<date>"))
 
 
+def _lifetime(start: dt.date, end: dt.date) -> tuple[Column, Column]:
+    """First and last day of a subscriber record's lifetime inside [start, end]."""
+    return (F.greatest(F.col("activation_date"), F.lit(start)),
+            F.least(F.coalesce(F.col("deactivation_date"), F.lit(end)), F.lit(end)))
+
+
 def subscriber_months(subscribers: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """(subscriber_id, month_start) for month starts in [start, end] inside the lifetime."""
-    act, deact = F.col("activation_date"), F.col("deactivation_date")
-    lo = F.greatest(act, F.lit(start))
-    hi = F.least(F.coalesce(deact, F.lit(end)), F.lit(end))
-    subs = subscribers.filter(non_blank("subscriber_id") & act.isNotNull())
-    return (subs.select("subscriber_id", F.explode(month_starts_between(lo, hi)).alias("month_start"))
+    subs = subscribers.filter(non_blank("subscriber_id") & F.col("activation_date").isNotNull())
+    return (subs.select("subscriber_id", F.explode(month_starts_between(*_lifetime(start, end))).alias("month_start"))
             .distinct())
 
 
@@ -225,25 +228,32 @@ def monthly_fee_run(subscriptions: DataFrame, subscribers: DataFrame, start: dt.
     """The monthly fee of each subscription for each month it and its subscriber cover.
 
     amount = fee * segment multiplier * year trend, rounded to 4 places, with
-    no proration. Tariffs without a fee give no rows.
+    no proration. Tariffs without a fee give no rows. Each subscription meets its
+    subscriber once, before it is expanded into months, so what a join holds
+    doesn't grow with the number of months.
     """
     fee_map = _literal_map(fees or MONTHLY_FEES, "string", T.DecimalType(10, 4))
     mult = F.coalesce(F.try_element_at(_literal_map(multipliers or SEGMENT_FEE_MULTIPLIER, "string",
                                                 T.DecimalType(3, 1)), F.col("segment")), dec(1, 3, 1))
+    # Lifetimes in whole months: however often an ID repeats, few of them differ.
+    born, gone = _lifetime(start, end)
+    first, last = first_month_start_on_or_after(born), F.trunc(gone, "month")
+    lifetime = F.when(F.col("activation_date").isNotNull() & (first <= last), F.struct(first.alias("first"), last.alias("last")))
+    owners = (subscribers.filter(non_blank("subscriber_id")).groupBy("subscriber_id")
+              .agg(F.min(F.struct("segment")).alias("_one"), F.collect_set(lifetime).alias("lifetimes"))
+              .select("subscriber_id", "_one.segment", "lifetimes"))
     lo = F.greatest(F.col("valid_from"), F.lit(start))
     hi = F.least(F.coalesce(F.col("valid_to"), F.lit(end)), F.lit(end))
-    sub_months = (subscriptions
-                  .withColumn("fee", F.try_element_at(fee_map, F.col("tariff_code")))
-                  .filter(F.col("fee").isNotNull())
-                  .select("subscription_id", "subscriber_id", "tariff_code", "fee",
-                          F.explode(month_starts_between(lo, hi)).alias("month_start")))
-    covered = subscriber_months(subscribers, start, end)
-    segs = unique_subscribers(subscribers, "segment")
-    j = (sub_months.join(covered, ["subscriber_id", "month_start"], "left_semi")
-         .join(bounded_broadcast(segs), "subscriber_id", "left"))
+    months = (subscriptions
+              .withColumn("fee", F.try_element_at(fee_map, F.col("tariff_code")))
+              .filter(F.col("fee").isNotNull())
+              .join(owners.hint("merge"), "subscriber_id")
+              .select("subscription_id", "subscriber_id", "tariff_code", "fee", "segment", "lifetimes",
+                      F.explode(month_starts_between(lo, hi)).alias("month_start"))
+              .filter(F.exists("lifetimes", lambda x: F.col("month_start").between(x["first"], x["last"]))))
     amount = F.round(F.col("fee") * mult * year_trend(F.col("month_start")), 4).cast("decimal(18,4)")
-    return j.select("subscription_id", "subscriber_id", "tariff_code", "month_start",
-                    amount.alias("amount"), F.lit("monthly_fee").alias("charge_type"))
+    return months.select("subscription_id", "subscriber_id", "tariff_code", "month_start",
+                         amount.alias("amount"), F.lit("monthly_fee").alias("charge_type"))
 
 
 # ---------------------------------------------------------------- intervals

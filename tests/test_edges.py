@@ -297,6 +297,16 @@ def test_usage_tariff_asof_follows_overlapping_subscriptions_day_by_day(spark):
         assert got[day.isoformat()] == (min(found)[1] if found else None)
 
 
+def test_fee_run_unites_the_lifetimes_of_a_repeated_subscriber(spark):
+    subscribers = frame(spark, "subscribers", [sub("S1", d(2024, 1, 1), d(2024, 2, 15), "Youth"), sub("S1", d(2024, 2, 1), d(2024, 2, 20), "Mass"),
+                                               sub("S1", d(2024, 4, 2), None, "Mass"), sub("S2", None, None), sub("", d(2024, 1, 1))])
+    terms = frame(spark, "subscriptions", [("X1", "S1", "T01", d(2023, 1, 1), d(2024, 5, 31)), ("X2", "S2", "T01", d(2024, 1, 1), None),
+                                           ("X3", "", "T01", d(2024, 1, 1), None), ("X4", "S1", "T99", d(2024, 1, 1), None)])
+    rows = enrich.monthly_fee_run(terms, subscribers, d(2024, 1, 1), d(2024, 12, 1)).collect()
+    assert sorted((r.subscription_id, r.month_start, r.amount) for r in rows) == [
+        ("X1", d(2024, m, 1), D("361.2500")) for m in (1, 2, 5)]
+
+
 def test_rating_is_exact(spark):
     usage = frame(spark, "usage_events", [
         ("v", ts(2025, 12, 31, 20), "S1", "T06", "VOICE", None, 61, None, D("1"), None),

@@ -52,6 +52,12 @@ def test_tariff_lookup_sorts_no_events(spark, sf001):
     assert "ShuffledHashJoin" in p and "Sort " not in p and "Window" not in p
 
 
+def test_fee_run_expands_months_after_its_join(spark, sf001):
+    """No join holds a row per subscriber and month."""
+    above, _, below = plan(feed_jobs.monthly_fee_run(spark, sf001)).partition("Join")
+    assert "Generate explode" in above and "Generate" not in below and "Join" not in below
+
+
 def test_csv_comparison_reads_each_side_once(spark, sf001, scratch):
     feed = Feeds(spark, sf001)["tariffs"]
     p = plan(csv_round_trip(spark, {"tariffs": feed}, ALL_FEEDS, scratch))
