@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -182,19 +182,36 @@ def _sized(sketches: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.withColumns({"n": F.col("of_a.n"), "m": F.col("of_b.n"), "may": differ <= both - 2 * _needed(both, percent)}).drop("of_a", "of_b")
 
 
+def pack_texts(texts: pa.Array) -> pa.Array:
+    """Each text compressed by itself, after its length in bytes: a third less to shuffle than as text."""
+    return pa.array([None if x is None else len(x).to_bytes(4, "little") + pa.compress(x, "zstd", asbytes=True)
+                     for x in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def unpack_texts(packed: pa.Array) -> pa.Array:
+    return pa.array([None if x is None else pa.decompress(x[4:], int.from_bytes(x[:4], "little"), "zstd", asbytes=True)
+                     for x in packed.to_pylist()], pa.binary()).cast(pa.string())
+
+
 def _compared(texts: DataFrame, pairs: DataFrame, words: int, least: int) -> DataFrame:
     """The pairs with ``outside``, the tokens of a that b lacks; it is null where b has under ``least`` % of them."""
     pairs = materialize(pairs)
     members = member_filter(pairs.select(F.explode(F.array("a", "b")).alias("row")), "row")
     if not members:
         return pairs.withColumn("outside", F.lit(None).cast("array<bigint>"))
+
+    @F.arrow_udf("binary")
+    def packed(found: pa.Array) -> pa.Array:
+        return pack_texts(found)
+
     # Both joins read the texts as this step deals them out, so they are shuffled once.
-    texts = texts.where(passes(members, F.col("row"), texts.sparkSession)).dropDuplicates(["row"])
+    texts = (texts.where(passes(members, F.col("row"), texts.sparkSession)).select("row", packed("text").alias("text"))
+             .dropDuplicates(["row"]))
 
     @F.arrow_udf("array<bigint>")
     def outside(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for a, b in zip(shingle_sets(left, words), shingle_sets(right, words), strict=True):
+        for a, b in zip(shingle_sets(unpack_texts(left), words), shingle_sets(unpack_texts(right), words), strict=True):
             lacking = np.setdiff1d(a, b, assume_unique=True)
             out.append(lacking.view(np.int64) if 100 * (len(a) - len(lacking)) >= least * len(a) else None)
         return pa.array(out, pa.list_(pa.int64()))
@@ -239,27 +256,27 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     profiles = profiles.where("slice is null").select("row", "doc_id", "n", "set")
     counts = spark.sparkContext.broadcast(np.concatenate([_unpacked(r.counts, 1 << COUNTER_BITS, np.int32) for r in parts]))
     texts = texts.select("row", "text")
-    # One document stands for all with the same set.
+    # One document stands for all with the same set. The filter lets a few of the others pass, which changes no group.
     sets = materialize(profiles.where("n > 0").groupBy("n", "set").agg(F.min("row").alias("row"), F.min("doc_id").alias("least")))
+    different = texts.where(passes(member_filter(sets, "row"), F.col("row"), spark))
 
     # Written once, as splitting and hashing the texts costs more than all that follows.
     sketch = "row long, n int, parity array<long>, slice int, once binary, twice binary"
     kinds = to_arrow_schema(spark.createDataFrame([], sketch).schema)
-    texts.mapInArrow(lambda b: _sketches(b, words, percent, counts.value, kinds), sketch).write.parquet(f"{folder}/sketches")
+    different.mapInArrow(lambda b: _sketches(b, words, percent, counts.value, kinds), sketch).write.parquet(f"{folder}/sketches")
     stored = spark.read.schema(sketch).parquet(f"{folder}/sketches")
     sketches = stored.where("slice is null").select("row", "n", "parity").dropDuplicates(["row"])
     parts = (stored.where("slice is not null").select("slice", "once", "twice").repartition("slice")
              .mapInArrow(_met, "slice int, twice binary").orderBy("slice").collect())
     met = spark.sparkContext.broadcast(np.concatenate([_unpacked(r.twice, 1 << TOKEN_BITS - 3, np.uint8) for r in parts]))
     prefixes = "row long, n int, rest int, own float, tokens array<long>, at array<int>"
-    (texts.mapInArrow(lambda b: _met_tokens(b, words, percent, counts.value, met.value), prefixes)
-     .where("size(tokens) > 0").write.parquet(f"{folder}/prefixes"))
-    tokens = (spark.read.schema(prefixes).parquet(f"{folder}/prefixes").join(sets.select("row"), "row", "left_semi")
+    tokens = (different.mapInArrow(lambda b: _met_tokens(b, words, percent, counts.value, met.value), prefixes)
               .select("row", "n", "rest", "own", F.explode(F.arrays_zip("tokens", "at")).alias("of"))
               .select("row", "n", "rest", "own", F.col("of.tokens").alias("token"), F.col("of.at").alias("at")))
-    typical = (tokens.groupBy("token").agg(F.min(F.struct("own", "row", "n")).alias("other"), F.count("*").alias("times"))
-               .where("times > 1").select("token", "other"))
-    tokens = materialize(tokens.drop("own").join(typical, "token"))
+    # The largest table of all, so it is dealt out by token only once.
+    alike = Window.partitionBy("token")
+    tokens = materialize(tokens.withColumns({"other": F.min(F.struct("own", "row", "n")).over(alike), "times": F.count("*").over(alike)})
+                         .where("times > 1").drop("own", "times"))
 
     pairs = (tokens.where(F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent)
              .select(F.col("row").alias("a"), "other").distinct())

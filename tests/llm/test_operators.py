@@ -174,6 +174,24 @@ def test_parities_differ_in_no_more_bits_than_the_sets_in_tokens():
             assert own or bits == 0
 
 
+def test_compared_texts_are_shuffled_packed():
+    words = [f"w{n * n % 997}" for n in range(2000)]
+    texts = pa.array([" ".join(words), None, "", "Grüße, 東京\n"])
+    packed = jaccard.pack_texts(texts)
+    assert jaccard.unpack_texts(packed).equals(texts)
+    assert len(packed[0].as_py()) * 2 < len(texts[0].as_py())
+
+
+def test_tokens_are_dealt_out_once(spark, monkeypatch):
+    """The table of prefix tokens, the largest of the join, is shuffled a single time."""
+    plans = []
+    store = jaccard.materialize
+    monkeypatch.setattr(jaccard, "materialize", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    jaccard.ngram_groups(spark.createDataFrame([(n, f"a b c d e f g h i {n % 2}") for n in range(4)], "doc_id long, text string"))
+    found = [p for p in plans if "Generate" in p and "arrays_zip" in p]
+    assert len(found) == 1 and found[0].count("Exchange") == 1
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_lines(both, nothing, keep_first):
     df, texts = both
