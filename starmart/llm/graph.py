@@ -64,12 +64,6 @@ def are_members(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
-def add_members(bits: np.ndarray, keys: np.ndarray) -> None:
-    """Make the keys pass the filter."""
-    place = keys >> np.uint64(64 - len(bits).bit_length() - 2)
-    np.bitwise_or.at(bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
-
-
 def passes(found: tuple, key: Column, spark) -> Column:
     """Whether a long column passes a :func:`member_filter`."""
     shared = spark.sparkContext.broadcast(filter_bits(found))

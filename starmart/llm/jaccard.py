@@ -6,6 +6,8 @@ prefix that is a few tokens longer must share as many more, which spares checks
 documents that meet by chance; each document takes the length with the lowest
 estimated cost, from the estimated frequencies of its tokens. What two prefixes leave
 over bounds what the sets can share beyond them; the prefixes must share the rest.
+Most tokens of a prefix occur nowhere else. All prefixes are dealt out in packed blocks,
+by parts of the token space, and only the tokens that several sets hold become rows.
 
 Groups of copies never become all pairs. Equal sets count as one. First, each document
 is compared with the most typical one for each token of its prefix. The best of those
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart.llm import textbytes as tb
-from starmart.llm.graph import add_members, are_members, connected_components, member_filter, passes
+from starmart.llm.graph import are_members, connected_components, filter_bits, member_filter
 from starmart.session import materialize, new_run_dir
 
 # Counters of the frequency estimate (16 MB, whatever the input), and how they are cut up for adding.
@@ -37,13 +39,14 @@ MOST_LEVELS, CHECK_COST = 8, 40
 # Documents that a task splits and hashes at a time.
 ROWS = 500
 
-# Bits of the filter for prefix tokens that may occur twice (16 MB, whatever the input).
-TOKEN_BITS = 27
+# Prefix tokens that a task handles at a time; also how many a part of the token space holds, about, and the least bits that name a part.
+BLOCK, PART_BITS = 1 << 18, 10
 
 # Bits of a set's parity (see :func:`parity`).
 PARITY_BITS = 512
 
-SKETCH = "row long, doc_id {id}, n int, set long, slice int, counts binary"
+SKETCH = "row long, doc_id {id}, n int, set long, parity array<long>, slice int, counts binary"
+BLOCKS = "part int, rows array<long>, tokens array<int>, places array<int>"
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -60,16 +63,17 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int, schema: pa.Schema)
     """A row for each document, and at the end the task's token counts in slices."""
     counts = np.zeros(1 << COUNTER_BITS, np.int32)
     for batch in batches:
-        sizes, sets = [], []
+        sizes, sets, parities = [], [], []
         for found in shingle_sets(batch["text"], words):
             np.add.at(counts, found >> np.uint64(64 - COUNTER_BITS), 1)
             sizes.append(len(found))
             sets.append(tb.mixed(found + np.uint64(len(found))).sum(dtype=np.uint64))
+            parities.append(parity(found))
         n = len(sizes)
         yield pa.RecordBatch.from_arrays(
             [batch["row"], batch["doc_id"], pa.array(sizes, pa.int32()), np.array(sets, np.uint64).view(np.int64),
-             pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
-    nothing = [pa.nulls(SLICES, field.type) for field in schema][:4]
+             pa.array(parities, pa.list_(pa.int64())), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema)
+    nothing = [pa.nulls(SLICES, field.type) for field in schema][:5]
     parts = _packed(counts)
     yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())],
                                      schema=schema)
@@ -96,71 +100,96 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["slice", "counts"])
 
 
-def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each slice of the token filter, the places that were taken more than once in all tasks together."""
-    total: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for batch in batches:
-        for part, *found in zip(*(batch[c].to_pylist() for c in ("slice", "once", "twice")), strict=True):
-            once, twice = (_unpacked(x, 1 << TOKEN_BITS - 3, np.uint8) for x in found)
-            if part in total:
-                before = total[part]
-                once, twice = before[0] | once, before[1] | twice | before[0] & once
-            total[part] = once, twice
-    parts = [pa.compress(twice.tobytes(), "zstd", asbytes=True) for _, twice in total.values()]
-    yield pa.RecordBatch.from_arrays([pa.array(total, pa.int32()), pa.array(parts, pa.binary())], ["slice", "twice"])
+def _shortest(n, percent: int):
+    """How many tokens the prefix of a set of ``n`` must have."""
+    return n - (n * percent + 99) // 100 + 1
 
 
 def prefix(tokens: np.ndarray, counts: np.ndarray, noise: float, percent: int) -> np.ndarray:
     """The tokens to join on, rarest first."""
     frequency = counts[tokens >> np.uint64(64 - COUNTER_BITS)]
     order = np.argsort(frequency, kind="stable")
-    shortest = len(tokens) + (-percent * len(tokens) // 100) + 1
+    shortest = _shortest(len(tokens), percent)
     levels = np.arange(1, min(MOST_LEVELS, len(tokens) - shortest + 1) + 1)
     met = np.cumsum(np.maximum(frequency[order] - noise, 0))[shortest + levels - 2]
     level = int(levels[np.argmin(shortest + levels + met + CHECK_COST * met / levels)])
     return tokens[order[:shortest + level - 1]]
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray) -> Iterator[tuple]:
-    """(row, size of the set, prefix, all tokens) of each document with tokens, a list for each batch."""
+def _blocks(batches: Iterator[pa.RecordBatch], words: int, percent: int, counts: np.ndarray, members: np.ndarray,
+            bits: int) -> Iterator[pa.RecordBatch]:
+    """The prefixes of the documents that pass the filter ``members``, in blocks for each part of the token space.
+
+    A part has the tokens with the same first ``bits`` bits; the next 32 stand for the token. A place is MOST_LEVELS
+    times the token's position in the prefix, plus how many tokens the prefix is longer than it must be.
+    """
     noise = float(np.median(counts))
+    rows, tokens, places, held = [], [], [], 0
     for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
-        out = []
+        batch = _members(batch, members)
         for row, found in zip(batch["row"].to_pylist(), shingle_sets(batch["text"], words), strict=True):
             if len(found):
-                out.append((row, len(found), prefix(found, counts, noise, percent), found))
-        if out:
-            yield tuple(zip(*out, strict=True))
-
-
-def _sketches(batches, words: int, percent: int, counts: np.ndarray, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The parity of each set; at the end, where the task's prefix tokens fall in the token filter."""
-    once, twice = np.zeros((2, 1 << TOKEN_BITS - 3), np.uint8)
-    for row, n, tokens, found in _prefixes(batches, words, percent, counts):
-        places, times = np.unique(np.concatenate(tokens) >> np.uint64(64 - TOKEN_BITS), return_counts=True)
-        places <<= np.uint64(64 - TOKEN_BITS)
-        add_members(twice, places[(times > 1) | are_members(once, places)])
-        add_members(once, places)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array([parity(t) for t in found], pa.list_(pa.int64())),
-             *(pa.nulls(len(row), field.type) for field in list(schema)[3:])], schema=schema)
-    yield pa.RecordBatch.from_arrays(
-        [*(pa.nulls(SLICES, field.type) for field in list(schema)[:3]), pa.array(range(SLICES), pa.int32()),
-         pa.array(_packed(once), pa.binary()), pa.array(_packed(twice), pa.binary())], schema=schema)
-
-
-def _met_tokens(batches, words: int, percent: int, counts: np.ndarray, met: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Prefix tokens, with their positions, that may occur in another prefix.
-
-    ``rest`` counts the set's tokens after the prefix, ``own`` is the share of those that no other prefix has.
+                first = prefix(found, counts, noise, percent)
+                rows.append(np.full(len(first), row))
+                tokens.append(first)
+                places.append(np.arange(len(first), dtype=np.int32) * MOST_LEVELS + len(first) - _shortest(len(found), percent))
+                held += len(first)
+        if held >= BLOCK:
+            yield _by_part(*map(np.concatenate, (rows, tokens, places)), bits)
+            rows, tokens, places, held = [], [], [], 0
+    if held:
+        yield _by_part(*map(np.concatenate, (rows, tokens, places)), bits)
+
+
+def _members(batch: pa.RecordBatch, members: np.ndarray) -> pa.RecordBatch:
+    """The rows that pass a filter (see :func:`member_filter`)."""
+    return batch.filter(pa.array(are_members(members, batch["row"].to_numpy(zero_copy_only=False).view(np.uint64))))
+
+
+def _by_part(rows: np.ndarray, tokens: np.ndarray, places: np.ndarray, bits: int) -> pa.RecordBatch:
+    parts = (tokens >> np.uint64(64 - bits)).astype(np.int32)
+    order = np.argsort(parts, kind="stable")
+    found, starts = np.unique(parts[order], return_index=True)
+    starts = pa.array([*starts, len(parts)], pa.int32())
+    tokens = (tokens >> np.uint64(32 - bits)).astype(np.uint32).view(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(found), *(pa.ListArray.from_arrays(starts, x[order]) for x in (rows, tokens, places))],
+                                      ["part", "rows", "tokens", "places"])
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of one part that several documents hold, with all their rows and places.
+
+    Only the first holder of each token is kept, so memory doesn't grow with the number of holders.
+    A document given several times counts once, but may be returned again in a later block.
     """
-    for row, n, tokens, _ in _prefixes(batches, words, percent, counts):
-        at = [np.flatnonzero(are_members(met, t)) for t in tokens]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(row, pa.int64()), pa.array(n, pa.int32()), pa.array([m - len(t) for m, t in zip(n, tokens, strict=True)], pa.int32()),
-             pa.array([(len(t) - len(i)) / m for m, t, i in zip(n, tokens, at, strict=True)], pa.float32()),
-             pa.array([t[i].view(np.int64) for t, i in zip(tokens, at, strict=True)], pa.list_(pa.int64())),
-             pa.array([i.astype(np.int32) for i in at], pa.list_(pa.int32()))], ["row", "n", "rest", "own", "tokens", "at"])
+    seen = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool)
+    waiting, held = [], 0
+    for batch in batches:
+        for n in range(len(batch)):
+            rows, tokens, places = (batch[c][n].values.to_numpy() for c in ("rows", "tokens", "places"))
+            waiting.append((rows, (np.int64(batch["part"][n].as_py()) << 32) + tokens.view(np.uint32), places, np.ones(len(rows), bool)))
+            held += len(rows)
+            if held >= BLOCK:
+                found, seen = _met([seen, *waiting])
+                yield found
+                waiting, held = [], 0
+    yield _met([seen, *waiting])[0]
+
+
+def _met(blocks: list[tuple]) -> tuple[pa.RecordBatch, tuple]:
+    """What several rows hold and wasn't returned yet (the last array of a block), and the first holder of each token."""
+    rows, tokens, places, new = map(np.concatenate, zip(*blocks, strict=True))
+    # A holder that was returned stands before its own repetition.
+    order = np.lexsort((new, rows, tokens))
+    again = np.zeros(len(order), bool)
+    again[1:] = (np.diff(tokens[order]) == 0) & (np.diff(rows[order]) == 0)
+    order = order[~again]
+    rows, tokens, places, new = (x[order] for x in (rows, tokens, places, new))
+    _, starts, times = np.unique(tokens, return_index=True, return_counts=True)
+    out = new & np.repeat(times > 1, times)
+    ends = pa.array([*range(0, int(out.sum()), ROWS), int(out.sum())], pa.int32())
+    found = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, x[out]) for x in (rows, tokens, places)], ["rows", "tokens", "places"])
+    return found, (rows[starts], tokens[starts], places[starts], (new & ~out)[starts])
 
 
 def parity(tokens: np.ndarray) -> np.ndarray:
@@ -200,13 +229,15 @@ def _compared(texts: DataFrame, pairs: DataFrame, words: int, least: int) -> Dat
     if not members:
         return pairs.withColumn("outside", F.lit(None).cast("array<bigint>"))
 
-    @F.arrow_udf("binary")
-    def packed(found: pa.Array) -> pa.Array:
-        return pack_texts(found)
+    shared = texts.sparkSession.sparkContext.broadcast(filter_bits(members))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = _members(batch, shared.value)
+            yield pa.RecordBatch.from_arrays([batch["row"], pack_texts(batch["text"])], ["row", "text"])
 
     # Both joins read the texts as this step deals them out, so they are shuffled once.
-    texts = (texts.where(passes(members, F.col("row"), texts.sparkSession)).select("row", packed("text").alias("text"))
-             .dropDuplicates(["row"]))
+    texts = texts.mapInArrow(packed, "row long, text binary").dropDuplicates(["row"])
 
     @F.arrow_udf("array<bigint>")
     def outside(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -253,32 +284,31 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     profiles = spark.read.schema(schema).parquet(f"{folder}/profiles")
     parts = (profiles.where("slice is not null").select("slice", "counts").repartition("slice")
              .mapInArrow(_added, "slice int, counts binary").orderBy("slice").collect())
-    profiles = profiles.where("slice is null").select("row", "doc_id", "n", "set")
+    profiles = profiles.where("slice is null").drop("slice", "counts")
     counts = spark.sparkContext.broadcast(np.concatenate([_unpacked(r.counts, 1 << COUNTER_BITS, np.int32) for r in parts]))
     texts = texts.select("row", "text")
     # One document stands for all with the same set. The filter lets a few of the others pass, which changes no group.
     sets = materialize(profiles.where("n > 0").groupBy("n", "set").agg(F.min("row").alias("row"), F.min("doc_id").alias("least")))
-    different = texts.where(passes(member_filter(sets, "row"), F.col("row"), spark))
-
-    # Written once, as splitting and hashing the texts costs more than all that follows.
-    sketch = "row long, n int, parity array<long>, slice int, once binary, twice binary"
-    kinds = to_arrow_schema(spark.createDataFrame([], sketch).schema)
-    different.mapInArrow(lambda b: _sketches(b, words, percent, counts.value, kinds), sketch).write.parquet(f"{folder}/sketches")
-    stored = spark.read.schema(sketch).parquet(f"{folder}/sketches")
-    sketches = stored.where("slice is null").select("row", "n", "parity").dropDuplicates(["row"])
-    parts = (stored.where("slice is not null").select("slice", "once", "twice").repartition("slice")
-             .mapInArrow(_met, "slice int, twice binary").orderBy("slice").collect())
-    met = spark.sparkContext.broadcast(np.concatenate([_unpacked(r.twice, 1 << TOKEN_BITS - 3, np.uint8) for r in parts]))
-    prefixes = "row long, n int, rest int, own float, tokens array<long>, at array<int>"
-    tokens = (different.mapInArrow(lambda b: _met_tokens(b, words, percent, counts.value, met.value), prefixes)
-              .select("row", "n", "rest", "own", F.explode(F.arrays_zip("tokens", "at")).alias("of"))
-              .select("row", "n", "rest", "own", F.col("of.tokens").alias("token"), F.col("of.at").alias("at")))
-    # The largest table of all, so it is dealt out by token only once.
-    alike = Window.partitionBy("token")
-    tokens = materialize(tokens.withColumns({"other": F.min(F.struct("own", "row", "n")).over(alike), "times": F.count("*").over(alike)})
-                         .where("times > 1").drop("own", "times"))
-
-    pairs = (tokens.where(F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent)
+    members = spark.sparkContext.broadcast(filter_bits(member_filter(sets, "row")))
+    sketches = profiles.where("n > 0").select("row", "n", "parity").dropDuplicates(["row"])
+
+    # The largest table of all, so it is dealt out only once, and packed.
+    most = int(counts.value.sum(dtype=np.int64)) * (100 - percent) // 100
+    bits = min(max(PART_BITS, (most // BLOCK).bit_length()), 30)
+    blocks = texts.mapInArrow(lambda b: _blocks(b, words, percent, counts.value, members.value, bits), BLOCKS)
+    tokens = materialize(blocks.groupBy("part").applyInArrow(_shared, "rows array<long>, tokens array<long>, places array<int>")
+                         .select(F.explode(F.arrays_zip("rows", "tokens", "places")).alias("of"))
+                         .select(F.col("of.rows").alias("row"), F.col("of.tokens").alias("token"), F.col("of.places").alias("place")))
+    # ``rest`` counts a set's tokens after the prefix, ``own`` is the share of those in it that no other prefix has.
+    length = F.expr(f"n - (n * {percent}L + 99) div 100 + 1 + longer")
+    known = materialize(
+        tokens.groupBy("row").agg(F.count("*").alias("met"), F.first(F.col("place") % MOST_LEVELS).alias("longer"))
+        .join(sketches.select("row", "n"), "row")
+        .select("row", "n", (F.col("n") - length).cast("int").alias("rest"), ((length - F.col("met")) / F.col("n")).cast("float").alias("own")))
+    tokens = tokens.select("row", "token", F.expr(f"place div {MOST_LEVELS}").cast("int").alias("at")).join(known, "row")
+
+    pairs = (tokens.withColumn("other", F.min(F.struct("own", "row", "n")).over(Window.partitionBy("token")))
+             .where(F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent)
              .select(F.col("row").alias("a"), "other").distinct())
     pairs = (pairs.join(pairs.groupBy("a").agg(F.min("other").alias("home")), "a")
              .select("a", F.col("other.row").alias("b"), (F.col("other") == F.col("home")).alias("home")))
@@ -302,7 +332,7 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     pairs = (a.join(b, (F.col("a.home") == F.col("b.home")) & (F.col("a.token") == F.col("b.token")) & apart & (needed > held))
              .groupBy(*both).agg(F.count("*").alias("shared"), F.first(needed - held).alias("least")))
 
-    tokens = in_groups(tokens.drop("other").join(homes.select("row", "home", "held"), "row", "left"))
+    tokens = in_groups(tokens.drop("own").join(homes.select("row", "home", "held"), "row", "left"))
     a, b = tokens.alias("a"), tokens.alias("b")
     # Similar sets have few tokens of their own, so a shared one stands at nearly the same place in both.
     shift = F.col("a.at") - F.col("b.at")
@@ -319,7 +349,7 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     named = materialize(named.join(least, "component").select("n", "set", "component_id"))
     # What is returned reads stored tables only.
     counts.destroy()
-    met.destroy()
+    members.destroy()
     return profiles.join(named, ["n", "set"], "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

@@ -192,6 +192,40 @@ def test_tokens_are_dealt_out_once(spark, monkeypatch):
     assert len(found) == 1 and found[0].count("Exchange") == 1
 
 
+def test_only_shared_tokens_become_rows(spark, monkeypatch):
+    """What one document holds alone stays packed, even if the document is given twice."""
+    rows = []
+    store = jaccard.materialize
+
+    def counted(df):
+        out = store(df)
+        if "arrays_zip" in df._jdf.queryExecution().executedPlan().toString():
+            rows.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard, "materialize", counted)
+    alone = [(n, " ".join(f"{n}w{k}" for k in range(40))) for n in range(3)]
+    got = jaccard.ngram_groups(spark.createDataFrame(alone * 2, "doc_id long, text string")).collect()
+    assert sorted(r.component_id for r in got) == [0, 0, 1, 1, 2, 2]
+    assert rows == [0]
+
+
+def test_shared_tokens_of_many_blocks(monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 50)
+    rng = np.random.default_rng(7)
+    rows, tokens = rng.integers(-40, 40, 2000), rng.integers(0, 1 << 64, 1500, dtype=np.uint64)[rng.integers(0, 1500, 2000)]
+    holders = defaultdict(set)
+    for row, token in zip(rows.tolist(), (tokens >> np.uint64(30)).tolist(), strict=True):
+        holders[token].add(row)
+    blocks = [jaccard._by_part(rows[k:k + 20], tokens[k:k + 20], np.arange(k, k + 20, dtype=np.int32), 2) for k in range(0, 2000, 20)]
+    got = []
+    for part in range(4):
+        own = [b.filter(pa.array(b["part"].to_numpy() == part)) for b in blocks]
+        for found in jaccard._shared(iter(own)):
+            got += zip(*(np.concatenate([np.zeros(0, np.int64), *found[c].to_pylist()]).astype(int).tolist() for c in ("tokens", "rows")), strict=True)
+    assert set(got) == {(token, row) for token, found in holders.items() if len(found) > 1 for row in found}
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeated_lines(both, nothing, keep_first):
     df, texts = both
