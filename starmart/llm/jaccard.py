@@ -232,7 +232,7 @@ def _compared(texts: DataFrame, pairs: DataFrame, words: int, least: int) -> Dat
     shared = texts.sparkSession.sparkContext.broadcast(filter_bits(members))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, len(b), ROWS)):
             batch = _members(batch, shared.value)
             yield pa.RecordBatch.from_arrays([batch["row"], pack_texts(batch["text"])], ["row", "text"])
 
@@ -242,7 +242,8 @@ def _compared(texts: DataFrame, pairs: DataFrame, words: int, least: int) -> Dat
     @F.arrow_udf("array<bigint>")
     def outside(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for a, b in zip(shingle_sets(unpack_texts(left), words), shingle_sets(unpack_texts(right), words), strict=True):
+        sides = ((shingle_sets(unpack_texts(x.slice(at, ROWS)), words) for x in (left, right)) for at in range(0, len(left), ROWS))
+        for a, b in (pair for both in sides for pair in zip(*both, strict=True)):
             lacking = np.setdiff1d(a, b, assume_unique=True)
             out.append(lacking.view(np.int64) if 100 * (len(a) - len(lacking)) >= least * len(a) else None)
         return pa.array(out, pa.list_(pa.int64()))
@@ -299,12 +300,12 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     tokens = materialize(blocks.groupBy("part").applyInArrow(_shared, "rows array<long>, tokens array<long>, places array<int>")
                          .select(F.explode(F.arrays_zip("rows", "tokens", "places")).alias("of"))
                          .select(F.col("of.rows").alias("row"), F.col("of.tokens").alias("token"), F.col("of.places").alias("place")))
-    # ``rest`` counts a set's tokens after the prefix, ``own`` is the share of those in it that no other prefix has.
+    # ``rest`` counts a set's tokens after the prefix, ``met`` those in it that other prefixes have; ``own`` is the share of the others.
     length = F.expr(f"n - (n * {percent}L + 99) div 100 + 1 + longer")
     known = materialize(
         tokens.groupBy("row").agg(F.count("*").alias("met"), F.first(F.col("place") % MOST_LEVELS).alias("longer"))
         .join(sketches.select("row", "n"), "row")
-        .select("row", "n", (F.col("n") - length).cast("int").alias("rest"), ((length - F.col("met")) / F.col("n")).cast("float").alias("own")))
+        .select("row", "n", "met", (F.col("n") - length).cast("int").alias("rest"), ((length - F.col("met")) / F.col("n")).cast("float").alias("own")))
     tokens = tokens.select("row", "token", F.expr(f"place div {MOST_LEVELS}").cast("int").alias("at")).join(known, "row")
 
     pairs = (tokens.withColumn("other", F.min(F.struct("own", "row", "n")).over(Window.partitionBy("token")))
@@ -338,9 +339,12 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     shift = F.col("a.at") - F.col("b.at")
     near = (shift <= F.col("a.n") - needed) & (-shift <= F.col("b.n") - needed)
     at_home = F.coalesce((F.col("a.home") == F.col("b.home")) & (needed > held), F.lit(False))
+    least = needed - F.greatest("a.rest", "b.rest")
+    # Documents that meet others in fewer tokens than a pair must share need not be paired.
+    enough = F.least("a.met", "b.met") >= least
     pairs = pairs.unionByName(
-        a.join(b, (F.col("a.token") == F.col("b.token")) & apart & near & ~at_home)
-        .groupBy(*both).agg(F.count("*").alias("shared"), F.first(needed - F.greatest("a.rest", "b.rest")).alias("least")))
+        a.join(b, (F.col("a.token") == F.col("b.token")) & apart & near & enough & ~at_home)
+        .groupBy(*both).agg(F.count("*").alias("shared"), F.first(least).alias("least")))
     pairs = _sized(sketches, materialize(pairs.where("shared >= least").select("a", "b")), percent).where("may")
     groups = connected_components(links.unionByName(_links(_compared(texts, pairs, words, percent), percent)))
 

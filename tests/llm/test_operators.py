@@ -210,6 +210,19 @@ def test_only_shared_tokens_become_rows(spark, monkeypatch):
     assert rows == [0]
 
 
+def test_documents_that_share_one_passage_are_not_paired(spark, monkeypatch):
+    """They meet in too few tokens to be similar to anything, so no pair of them is looked at."""
+    plans = []
+    store = jaccard.materialize
+    monkeypatch.setattr(jaccard, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    passage = " ".join(f"p{k}" for k in range(6))
+    texts = [(n, f"{passage} " + " ".join(f"{n}w{k}" for k in range(60))) for n in range(30)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.ngram_groups(df).collect()} == near_duplicates(texts)
+    joins = [line for p in plans for line in p.splitlines() if "Join Inner" in line and "token" in line and "at#" in line]
+    assert joins and all("least(met#" in line for line in joins)
+
+
 def test_shared_tokens_of_many_blocks(monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK", 50)
     rng = np.random.default_rng(7)
