@@ -15,12 +15,16 @@ is its home, which all versions of one text have in common. The joins that follo
 look at pairs not yet in one group, as other links would not change the groups. Two
 documents of one home that share more than either shares with the home must have tokens
 in common that the home lacks, so they are joined on those few; all others are joined
-on their prefixes. Every pair is checked on the whole sets.
+on their prefixes. There the smaller set of a pair leaves out the tokens that most others
+hold, as many as still leave one in common with every similar set (see :func:`least_held`);
+so a passage that many documents quote doesn't pair them all. Every pair is checked on
+the whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappush, heappushpop
 
 import numpy as np
 import pyarrow as pa
@@ -192,6 +196,28 @@ def _met(blocks: list[tuple]) -> tuple[pa.RecordBatch, tuple]:
     return found, (rows[starts], tokens[starts], places[starts], (new & ~out)[starts])
 
 
+def least_held(n: int, places: np.ndarray, holders: np.ndarray, percent: int) -> np.ndarray:
+    """Which tokens of its prefix a set of ``n`` must be joined on to meet all similar sets that aren't smaller.
+
+    ``places`` are the positions, in ascending order, of the tokens that other sets hold, ``holders`` how many do.
+    Of its first n - q + 1 tokens, a set shares more than needed - q with the prefix of a similar one, where q is
+    ``percent`` % of the other's size, rounded up. So needed - q of them may be left out: those with the most holders.
+    """
+    q = n - np.arange(_shortest(n, percent))
+    other = np.maximum((q - 1) * 100 // percent + 1, n)
+    spare = -(-(n + other) * percent // (100 + percent)) - q
+    kept = np.zeros(len(places), bool)
+    left_out: list[tuple[int, int]] = []
+    for token, (place, held) in enumerate(zip(places.tolist(), holders.tolist(), strict=True)):
+        if place >= len(spare):
+            break
+        if len(left_out) < spare[place]:
+            heappush(left_out, (held, token))
+        else:
+            kept[heappushpop(left_out, (held, token))[1]] = True
+    return kept
+
+
 def parity(tokens: np.ndarray) -> np.ndarray:
     """For each of PARITY_BITS bins, whether an odd number of the tokens falls in it.
 
@@ -333,19 +359,38 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     pairs = (a.join(b, (F.col("a.home") == F.col("b.home")) & (F.col("a.token") == F.col("b.token")) & apart & (needed > held))
              .groupBy(*both).agg(F.count("*").alias("shared"), F.first(needed - held).alias("least")))
 
+    # Tokens that only one group holds lead to no other.
     tokens = in_groups(tokens.drop("own").join(homes.select("row", "home", "held"), "row", "left"))
-    a, b = tokens.alias("a"), tokens.alias("b")
+    holders = Window.partitionBy("token")
+    tokens = (tokens.withColumns({"holders": F.count("*").over(holders), "apart": F.min("group").over(holders) != F.max("group").over(holders)})
+              .where("apart").drop("apart"))
+
+    @F.arrow_udf("array<boolean>")
+    def joined(sizes: pa.Array, found: pa.Array) -> pa.Array:
+        out = []
+        for n, of in zip(sizes.to_pylist(), found, strict=True):
+            out.append(least_held(n, of.values.field("at").to_numpy(), of.values.field("holders").to_numpy(), percent))
+        return pa.array(out, pa.list_(pa.bool_()))
+
+    of_row = ["row", "n", "met", "rest", "home", "held", "group"]
+    few = (tokens.groupBy(of_row)
+           .agg(F.sort_array(F.collect_set(F.struct("at", "holders", "token"))).alias("found"))
+           .withColumn("joined", joined("n", "found"))
+           .select(*of_row, F.explode(F.arrays_zip("found", "joined")).alias("of")).where("of.joined")
+           .select(*of_row, F.col("of.found.at").alias("at"), F.col("of.found.token").alias("token")))
+    a, b = tokens.alias("a"), few.alias("b")
+    smaller = F.struct("b.n", "b.row") < F.struct("a.n", "a.row")
+    first = F.col("b.at") <= F.col("b.n") - F.expr(f"(a.n * {percent}L + 99) div 100")
     # Similar sets have few tokens of their own, so a shared one stands at nearly the same place in both.
     shift = F.col("a.at") - F.col("b.at")
     near = (shift <= F.col("a.n") - needed) & (-shift <= F.col("b.n") - needed)
-    at_home = F.coalesce((F.col("a.home") == F.col("b.home")) & (needed > held), F.lit(False))
-    least = needed - F.greatest("a.rest", "b.rest")
     # Documents that meet others in fewer tokens than a pair must share need not be paired.
-    enough = F.least("a.met", "b.met") >= least
-    pairs = pairs.unionByName(
-        a.join(b, (F.col("a.token") == F.col("b.token")) & apart & near & enough & ~at_home)
-        .groupBy(*both).agg(F.count("*").alias("shared"), F.first(least).alias("least")))
-    pairs = _sized(sketches, materialize(pairs.where("shared >= least").select("a", "b")), percent).where("may")
+    enough = F.least("a.met", "b.met") >= needed - F.greatest("a.rest", "b.rest")
+    at_home = F.coalesce((F.col("a.home") == F.col("b.home")) & (needed > held), F.lit(False))
+    met = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.group") != F.col("b.group"))
+                 & smaller & first & near & enough & ~at_home)
+    pairs = pairs.where("shared >= least").select("a", "b").unionByName(met.select(*both).distinct())
+    pairs = _sized(sketches, materialize(pairs), percent).where("may")
     groups = connected_components(links.unionByName(_links(_compared(texts, pairs, words, percent), percent)))
 
     named = sets.join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))

@@ -145,6 +145,31 @@ def test_ngram_groups(both, nothing):
     assert jaccard.ngram_groups(nothing).count() == 0
 
 
+def test_similar_sets_meet_in_the_tokens_that_few_hold():
+    rng = random.Random(5)
+    similar = 0
+    for _ in range(5000):
+        percent, core = rng.choice([50, 75, 90]), set(rng.sample(range(80), rng.randint(1, 60)))
+        small, large = sorted((sorted(core ^ set(rng.sample(range(80), rng.randint(0, 1 + len(core) // 6)))) for _ in "ab"), key=len)
+        shared = set(small) & set(large)
+        if not small or 100 * len(shared) < percent * len(set(small) | set(large)):
+            continue
+        similar += 1
+        # The worst case: what the two share is held by most.
+        places = np.array([k for k, token in enumerate(small) if token in shared or rng.random() < 0.5])
+        holders = np.array([1000 if small[k] in shared else 2 for k in places])
+        joined = places[jaccard.least_held(len(small), places, holders, percent)]
+        assert {small[k] for k in joined} & set(large[:jaccard._shortest(len(large), percent)])
+    assert similar > 1000
+
+
+def test_a_passage_that_many_quote_is_not_joined_on():
+    places = np.arange(76)
+    holders = np.where(places % 4 == 3, 500, 2)
+    joined = jaccard.least_held(300, places, holders, 75)
+    assert joined[holders == 2].sum() > 30 and joined[holders == 500].sum() <= 2
+
+
 def test_versions_of_one_text_around_the_limit(spark):
     rng = random.Random(3)
     texts = []
