@@ -11,6 +11,8 @@ from starmart.session import materialize
 
 # Bits of a membership filter: 4 MB, whatever the input.
 FILTER_BITS = 25
+# Links that a task handles, about. Few links in many tasks would take more disk for their files than for themselves.
+LINKS_A_TASK = 1 << 18
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,15 +23,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     aggregated, so a node with any number of links needs no more memory than others.
     """
     links = materialize(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    # No step makes more links than there were.
+    tasks = links.count() // LINKS_A_TASK + 1
+    links = links.coalesce(tasks)
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = large.coalesce(tasks).distinct().coalesce(tasks)
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = (large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-                 .unionByName(least.withColumnRenamed("least", "b")).where("a != b").distinct())
-        links = materialize(small)
+                 .unionByName(least.withColumnRenamed("least", "b")).where("a != b").coalesce(tasks).distinct())
+        links = materialize(small.coalesce(tasks))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

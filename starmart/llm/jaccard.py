@@ -15,10 +15,10 @@ is its home, which all versions of one text have in common. The joins that follo
 look at pairs not yet in one group, as other links would not change the groups. Two
 documents of one home that share more than either shares with the home must have tokens
 in common that the home lacks, so they are joined on those few; all others are joined
-on their prefixes. There the smaller set of a pair leaves out the tokens that most others
-hold, as many as still leave one in common with every similar set (see :func:`least_held`);
-so a passage that many documents quote doesn't pair them all. Every pair is checked on
-the whole sets.
+on their prefixes. Both joins leave out the tokens that most others hold, as many as
+still leave one in common with every similar set (see :func:`met_beyond_home` and
+:func:`least_held`); so a passage that many documents quote doesn't pair them all. Every
+pair is checked on the whole sets.
 """
 
 from __future__ import annotations
@@ -290,6 +290,33 @@ def _needed(both: Column, percent: int) -> Column:
     return F.ceil(both * percent / (100 + percent) - 1e-9)
 
 
+def _of_pair(percent: int) -> tuple[Column, Column, Column]:
+    """Of sets a and b: how many tokens they must share, how many of those their home can have, and whether b is the smaller, in another group."""
+    smaller = F.struct("b.n", "b.row") < F.struct("a.n", "a.row")
+    return _needed(F.col("a.n") + F.col("b.n"), percent), F.least("a.held", "b.held"), (F.col("a.group") != F.col("b.group")) & smaller
+
+
+def met_beyond_home(homes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one home that may be similar, among those that must share more than either shares with the home.
+
+    ``homes`` has row, group, home, n (the set's size), held (how many tokens the home has) and outside, those that it lacks.
+    Pairs inside a group are left out. ``most`` is how many tokens a set can share outside if this is the one that fewest sets
+    hold. Similar sets meet in a token for which that is enough on both sides; a passage that many documents quote seldom is.
+    """
+    tokens = homes.select("row", "home", "n", "held", "group", F.explode("outside").alias("token"))
+    # Tokens that only one group holds lead to no other.
+    holders = (tokens.groupBy("home", "token").agg(F.count("*").alias("holders"), F.min("group").alias("first"), F.max("group").alias("last"))
+               .where("first != last").drop("first", "last"))
+    most = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("holders"), "token"))
+    tokens = materialize(tokens.join(holders, ["home", "token"]).withColumn("most", most).drop("holders")
+                         .where(f"most >= (n * {percent}L + 99) div 100 - held"))
+    a, b = tokens.alias("a"), tokens.where(F.col("most") >= _needed(F.col("n") + F.col("n"), percent) - F.col("held")).alias("b")
+    needed, held, apart = _of_pair(percent)
+    enough = (needed > held) & (F.least("a.most", "b.most") >= needed - held)
+    return (a.join(b, (F.col("a.home") == F.col("b.home")) & (F.col("a.token") == F.col("b.token")) & apart & enough)
+            .select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct())
+
+
 def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5,
                  percent: int = 75) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
@@ -349,15 +376,7 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     def in_groups(rows: DataFrame) -> DataFrame:
         return rows.join(groups, "row", "left").withColumn("group", F.coalesce("component", "row")).drop("component")
 
-    needed = _needed(F.col("a.n") + F.col("b.n"), percent)
-    held = F.least("a.held", "b.held")
-    apart = (F.col("a.row") < F.col("b.row")) & (F.col("a.group") != F.col("b.group"))
-    both = F.col("a.row").alias("a"), F.col("b.row").alias("b")
-
-    beyond = in_groups(homes.select("row", "home", "n", "held", F.explode("outside").alias("token")))
-    a, b = beyond.alias("a"), beyond.alias("b")
-    pairs = (a.join(b, (F.col("a.home") == F.col("b.home")) & (F.col("a.token") == F.col("b.token")) & apart & (needed > held))
-             .groupBy(*both).agg(F.count("*").alias("shared"), F.first(needed - held).alias("least")))
+    pairs = met_beyond_home(in_groups(homes), percent)
 
     # Tokens that only one group holds lead to no other.
     tokens = in_groups(tokens.drop("own").join(homes.select("row", "home", "held"), "row", "left"))
@@ -376,10 +395,10 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     few = (tokens.groupBy(of_row)
            .agg(F.sort_array(F.collect_set(F.struct("at", "holders", "token"))).alias("found"))
            .withColumn("joined", joined("n", "found"))
-           .select(*of_row, F.explode(F.arrays_zip("found", "joined")).alias("of")).where("of.joined")
-           .select(*of_row, F.col("of.found.at").alias("at"), F.col("of.found.token").alias("token")))
+           .select(*of_row, F.explode(F.filter("found", lambda _, k: F.col("joined")[k])).alias("of"))
+           .select(*of_row, F.col("of.at").alias("at"), F.col("of.token").alias("token")))
     a, b = tokens.alias("a"), few.alias("b")
-    smaller = F.struct("b.n", "b.row") < F.struct("a.n", "a.row")
+    needed, held, apart = _of_pair(percent)
     first = F.col("b.at") <= F.col("b.n") - F.expr(f"(a.n * {percent}L + 99) div 100")
     # Similar sets have few tokens of their own, so a shared one stands at nearly the same place in both.
     shift = F.col("a.at") - F.col("b.at")
@@ -387,9 +406,8 @@ def ngram_groups(documents: DataFrame, id_column: str = "doc_id", text_column: s
     # Documents that meet others in fewer tokens than a pair must share need not be paired.
     enough = F.least("a.met", "b.met") >= needed - F.greatest("a.rest", "b.rest")
     at_home = F.coalesce((F.col("a.home") == F.col("b.home")) & (needed > held), F.lit(False))
-    met = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.group") != F.col("b.group"))
-                 & smaller & first & near & enough & ~at_home)
-    pairs = pairs.where("shared >= least").select("a", "b").unionByName(met.select(*both).distinct())
+    met = a.join(b, (F.col("a.token") == F.col("b.token")) & apart & first & near & enough & ~at_home)
+    pairs = pairs.unionByName(met.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct())
     pairs = _sized(sketches, materialize(pairs), percent).where("may")
     groups = connected_components(links.unionByName(_links(_compared(texts, pairs, words, percent), percent)))
 

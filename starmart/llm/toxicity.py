@@ -34,6 +34,8 @@ KEPT_TERMS = 2_000
 # Standard errors by which a term's shares in toxic and other documents must differ.
 LEAST_DIFFERENCE = 5
 FACTORS = 4
+# Terms of documents that the fit handles at a time, about.
+BLOCK = 1 << 17
 
 
 def terms(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -73,32 +75,39 @@ class ToxicityModel:
 
 def _fit(kept: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, rounds: int = 300, rate: float = 0.05,
          shrink: float = 2e-4) -> ToxicityModel:
-    """Full-batch Adam on log loss; ``rows`` hold places in ``kept``."""
-    lengths = np.array([len(r) for r in rows], int)
-    of_row, at = np.repeat(np.arange(len(rows)), lengths), np.concatenate([*rows, np.zeros(0, int)]).astype(int)
+    """Full-batch Adam on log loss; ``rows`` hold places in ``kept``.
+
+    A round goes through the rows in blocks, so beside the rows themselves it needs no more memory for longer texts.
+    """
     n, m = len(rows), len(kept)
+    ends = np.cumsum([0, *map(len, rows)])
+    cuts = np.unique([0, *np.searchsorted(ends, range(0, int(ends[-1]), BLOCK)), n])
+    blocks = [(first, last, np.repeat(np.arange(last - first), np.diff(ends[first:last + 1])).astype(np.int32),
+               np.concatenate(rows[first:last]).astype(np.int32)) for first, last in zip(cuts[:-1], cuts[1:], strict=True)]
     random = np.random.default_rng(7)
-    # One array: column 0 has the weights, the others the factors. The last row's weight is the bias.
-    model = np.concatenate([np.zeros((m + 1, 1)), random.normal(0, 0.01, (m + 1, FACTORS))], 1)
-    model[m, 0] = np.log((toxic.sum() + 1) / (n - toxic.sum() + 1))
+    # One array: row 0 has the weights, the others the factors. The last column's weight is the bias.
+    model = np.concatenate([np.zeros((m + 1, 1)), random.normal(0, 0.01, (m + 1, FACTORS))], 1).T.copy()
+    model[0, m] = np.log((toxic.sum() + 1) / (n - toxic.sum() + 1))
     mean, square = np.zeros_like(model), np.zeros_like(model)
 
-    def by(index, values, size):
-        return np.stack([np.bincount(index, values[:, k], size) for k in range(values.shape[1])], 1)
-
     for step in range(1, rounds + 1):
-        found = model[at]
-        sums = by(of_row, found, n)
-        squares = np.bincount(of_row, (found[:, 1:] ** 2).sum(1), n)
-        margin = model[m, 0] + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - squares)
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) / n
-        slope = np.concatenate([np.ones((len(at), 1)), sums[of_row, 1:] - found[:, 1:]], 1) * error[of_row, None]
-        gradient = by(at, slope, m + 1) + shrink * model / 10
-        gradient[m] = 0
-        gradient[m, 0] = error.sum()
+        gradient, error = np.zeros_like(model), np.zeros(n)
+        squares = (model[1:] ** 2).sum(0)
+        for first, last, of_row, at in blocks:
+            sums = np.stack([np.bincount(of_row, values[at], last - first) for values in model])
+            pairs = (sums[1:] ** 2).sum(0) - np.bincount(of_row, squares[at], last - first)
+            margin = model[0, m] + sums[0] + 0.5 * pairs
+            error[first:last] = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic[first:last]) / n
+            slope = error[first:last][of_row]
+            np.add.at(gradient[0], at, slope)
+            for k in range(1, FACTORS + 1):
+                np.add.at(gradient[k], at, (sums[k][of_row] - model[k][at]) * slope)
+        gradient += shrink * model / 10
+        gradient[:, m] = 0
+        gradient[0, m] = error.sum()
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         model = model - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return ToxicityModel(kept, float(model[m, 0]), model[:m, 0].copy(), model[:m, 1:].copy())
+    return ToxicityModel(kept, float(model[0, m]), model[0, :m].copy(), model[1:, :m].T.copy())
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -136,10 +145,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_
     blank = ToxicityModel(kept, 0.0, np.zeros(len(kept)), np.zeros((len(kept), FACTORS)))
 
     def places(found: pa.Array) -> pa.Array:
-        return pa.array([blank.present(np.asarray(x.values).astype(np.uint64)) for x in found], pa.list_(pa.int64()))
+        return pa.array([blank.present(np.asarray(x.values).astype(np.uint64)).astype(np.int32).tobytes() for x in found], pa.binary())
 
-    rows = sample.select("toxic", F.arrow_udf(places, "array<bigint>")("terms").alias("at")).collect()
-    return _fit(kept, [np.array(r.at, int) for r in rows], np.array([r.toxic for r in rows], float))
+    # At most sample_rows rows, each with 4 bytes for every kept term that it has.
+    rows = sample.select("toxic", F.arrow_udf(places, "binary")("terms").alias("at")).collect()
+    return _fit(kept, [np.frombuffer(r.at, np.int32) for r in rows], np.array([r.toxic for r in rows], float))
 
 
 def toxicity_score(model: ToxicityModel, text: Column, spark) -> Column:

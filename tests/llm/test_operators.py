@@ -6,13 +6,15 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import decontamination, html, jaccard, licenses, lines, mixing, repeats, roles, topk, toxicity
+from starmart.llm import decontamination, graph, html, jaccard, licenses, lines, mixing, repeats, roles, topk, toxicity
+from starmart.session import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -170,6 +172,47 @@ def test_a_passage_that_many_quote_is_not_joined_on():
     assert joined[holders == 2].sum() > 30 and joined[holders == 500].sum() <= 2
 
 
+def test_a_second_passage_that_many_of_one_home_quote_is_not_joined_on(spark):
+    """Each set has 20 tokens of its home, 30 that all have, and 50 of its own; two share 40 of these."""
+    rows = [(k, k, 0, 100, 20, [*range(30), *range(1000 * k, 1000 * k + 50)]) for k in range(1, 61)]
+    rows += [(k, k, 0, 100, 20, [*range(30), *range(100, 140), *range(1000 * k, 1000 * k + 10)]) for k in (70, 71)]
+    homes = spark.createDataFrame(rows, "row long, group long, home long, n int, held int, outside array<bigint>")
+    assert [tuple(r) for r in jaccard.met_beyond_home(homes, 75).collect()] == [(71, 70)]
+
+
+def test_similar_sets_of_one_home_meet_outside(spark):
+    rng = random.Random(8)
+    home, sets = set(range(40)), []
+    for _ in range(40):
+        core = set(rng.sample(range(40), rng.randint(5, 35))) | set(rng.sample(range(40, 90), rng.randint(5, 30)))
+        sets += [core ^ set(rng.sample(range(100), rng.randint(0, 1 + len(core) // 7))) for _ in range(4)]
+    rows = [(k, k, 0, len(x), len(x & home), sorted(x - home)) for k, x in enumerate(sets)]
+    homes = spark.createDataFrame(rows, "row long, group long, home long, n int, held int, outside array<bigint>")
+    similar = {frozenset((a, b)) for a, x in enumerate(sets) for b, y in enumerate(sets[:a])
+               if 100 * len(x & y) >= 75 * len(x | y) and len(x & y) > min(len(x & home), len(y & home))}
+    met = {frozenset(r) for r in jaccard.met_beyond_home(homes, 75).collect()}
+    assert len(similar) > 50 and similar <= met
+
+
+def test_few_links_are_grouped_in_few_files(spark):
+    """A chain of links takes several rounds; their results aren't spread over all shuffle partitions."""
+    links = spark.createDataFrame([(k, k + 1) for k in range(1, 30)], "a long, b long")
+    files = []
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(graph, "materialize", lambda df: files.append((out := materialize(df)).rdd.getNumPartitions()) or out)
+            groups = graph.connected_components(links).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {tuple(r) for r in groups} == {(k, 1) for k in range(1, 31)}
+    assert len(files) > 2 and set(files[1:]) == {1}
+
+
 def test_versions_of_one_text_around_the_limit(spark):
     rng = random.Random(3)
     texts = []
@@ -454,6 +497,16 @@ def test_terms_count_together():
     assert margin([0, 1]) > 0 > max(margin([0]), margin([1]), margin([]))
 
 
+def test_fitting_long_texts_needs_little_memory():
+    rng = np.random.default_rng(2)
+    rows = [np.flatnonzero(rng.random(1000) < 0.5) for _ in range(2000)]
+    tracemalloc.start()
+    toxicity._fit(np.arange(1000, dtype=np.uint64), rows, np.arange(2000) % 2.0, rounds=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * sum(map(len, rows))
+
+
 PAGE = """<html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href=/>Menu</a></ul></nav>
 <div class="ad">Buy</div><div class="post-{0}"><h1>Head &amp; {0}</h1><p>Some  long\n text of the page, quite long.<br><p>More &lt;b&gt; text
 <b>bold</b>, also long enough.</p><script>var x="</p>"</script></div><div class="comments"><p>A reader says something very long indeed,

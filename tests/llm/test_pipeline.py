@@ -38,3 +38,13 @@ def test_each_stage_takes_out_what_it_should(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, stored(spark, tmp_path, [], [], [])).count() == 0
+
+
+def test_only_texts_that_may_go_are_shuffled(spark):
+    """Copies made up for the test: of the ids 0 to 9, 5 repeats the text of 2."""
+    texts = [f"text {i if i != 5 else 2} has words enough for a shingle" for i in range(10)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], DOCUMENTS)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 3, 4, 6, 7, 8, 9]
+    kept, _, joined = left._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftAnti")
+    assert "Union" in kept and "Join" not in kept and joined
